@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortspark.session import ship_package
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +19,7 @@ def spark():
                .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
 
 
