@@ -34,17 +34,19 @@ def clean_labs(labs: DataFrame, censor: bool = True) -> DataFrame:
 
 def lab_runtime(labs: DataFrame, keys: Sequence[str] = ("pie_id", "lab"),
                 time_col: str = "lab_datetime", start_col: str | None = None,
-                units: str = "hours") -> DataFrame:
+                units: str = "hours", tiebreak: Sequence[str] = ("lab_result",)) -> DataFrame:
     """Add ``duration`` (time since the previous sample of the series, 0 for
     the first and between tied times) and ``run_time`` (time since the series
     start) to every sample.
 
     The start is ``start_col`` when given, else the series' earliest time,
-    added as ``lab_start``. Rows with NULL times are dropped.
+    added as ``lab_start``. Rows with NULL times are dropped. Samples at the
+    same time are taken in ``tiebreak`` order (NULLs first), so the first of
+    them carries the time since the previous sample.
     """
     keys = list(keys)
     x = labs.filter(F.col(time_col).isNotNull())
-    series = Series.by_time(keys, time_col)
+    series = Series.by_time(keys, time_col, [c for c in tiebreak if c in labs.columns])
     heads = {} if start_col else {"lab_start": time_col}
     x = scan(x, series, prev={"_prev_time": time_col}, head=heads)
     start = start_col or "lab_start"
