@@ -13,6 +13,7 @@ from cohortspark.operators.series import interval_join
 from cohortspark.plans import definitions as defs
 from cohortspark.plans import studies
 from cohortspark.session import new_output_dir
+from cohortspark.sources import extracts, snapshots
 from cohortspark.sources.tables import read_table
 
 
@@ -116,3 +117,41 @@ def anticoagulation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [c for c in flags.columns if c not in keys]
     flags = flags.groupBy(*keys).agg(*[F.bool_or(c).alias(c) for c in names])
     return write_table(goals.join(flags, keys, "full"), "anticoagulation_profile", "profile")
+
+
+def read_extract_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every extract layout found in a folder of CSV files into typed,
+    deduplicated, cleaned tables, write each as a table, and return one row
+    per layout with the rows written."""
+    out = new_output_dir(spark, "extracts")
+    parts = []
+    for name, df in extracts.read_extract_all(spark, data_dir).items():
+        df.write.parquet(f"{out}/{name}")
+        parts.append(spark.read.parquet(f"{out}/{name}").groupBy().agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("layout"), "rows"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+SNAPSHOT_TABLES = ["visits", "diagnoses", "lab_results", "infusion_rates", "scheduled_doses", "unit_transfers",
+                   "service_transfers", "vent_events", "warfarin_notes", "home_medications", "code_dictionary",
+                   "drug_classes"]
+
+
+def save_and_load_tables(spark: SparkSession, tables_dir: str, pattern: str = "visits|diagnoses|transfers",
+                         target_dir: str | None = None) -> DataFrame:
+    """Snapshot the tables whose names match ``pattern`` to a folder (each
+    replacing an earlier snapshot of its name), load every snapshot back by
+    name, and return ``table_name, rows`` per loaded table."""
+    target = target_dir or new_output_dir(spark, "snapshots")
+    tables = {n: read_table(spark, tables_dir, n) for n in SNAPSHOT_TABLES}
+    snapshots.save_tables(tables, target, pattern)
+    loaded = snapshots.load_tables(spark, target)
+    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, df in sorted(loaded.items())]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
