@@ -1,4 +1,5 @@
-"""Each study query with reference SQL equals DuckDB's answer at sf0.01."""
+"""Each study query with reference SQL equals DuckDB's answer at sf0.01 and on the
+small tables with nulls, repeated rows and repeated keys."""
 
 import os
 
@@ -13,9 +14,9 @@ TABLES = ["visits", "diagnoses", "lab_results", "infusion_rates", "scheduled_dos
           "drug_classes"]
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
