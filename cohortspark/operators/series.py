@@ -91,19 +91,22 @@ def scan(df: DataFrame, series: Series, *,
         local[out] = F.last(src, ignorenulls=True).over(upto)
     x = x.withColumns(local)
 
-    # One row per series and bucket: the values at its first and last rows.
+    # One row per series and bucket: the values at its first and last rows,
+    # its total and its last non-NULL value. These are partial aggregates, so
+    # only one row per map task, series and bucket is shuffled.
+    order = F.struct(*series.order)
     first_src = sorted(set(nxt.values()) | set(hd.values()))
     last_src = sorted(set(prev.values()))
     aggs: list[Column] = []
     if first_src:
-        aggs.append(F.first(F.when(F.col(_FIRST), F.struct(*first_src)), ignorenulls=True).alias("_fv"))
+        aggs.append(F.min_by(F.struct(*first_src), order).alias("_fv"))
     if last_src:
-        aggs.append(F.first(F.when(F.col(_LAST), F.struct(*last_src)), ignorenulls=True).alias("_lv"))
-    for out in csum:
-        aggs.append(F.max(F.when(F.col(_LAST), F.col(out))).alias(f"_tot_{out}"))
-    for out in fill:
-        aggs.append(F.max(F.when(F.col(_LAST), F.col(out))).alias(f"_ff_{out}"))
-    edges = x.filter(F.col(_FIRST) | F.col(_LAST)).groupBy(*keys, BUCKET).agg(*aggs)
+        aggs.append(F.max_by(F.struct(*last_src), order).alias("_lv"))
+    for out, src in csum.items():
+        aggs.append(F.sum(src).alias(f"_tot_{out}"))
+    for out, src in fill.items():
+        aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order)).alias(f"_ff_{out}"))
+    edges = df.withColumn(BUCKET, series.bucket).groupBy(*keys, BUCKET).agg(*aggs)
 
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from cohortspark.operators import stats as S
 from cohortspark.operators.series import interval_join
 from cohortspark.plans import definitions as defs
 from cohortspark.plans import studies
-from cohortspark.session import new_output_dir
+from cohortspark.session import materialize, new_output_dir
 from cohortspark.sources import extracts, snapshots
 from cohortspark.sources.tables import read_table
 
@@ -50,6 +50,7 @@ def lab_exposure(spark: SparkSession, tables_dir: str, labs: list[str] | None =
     cleaned = measures.clean_labs(read_table(spark, tables_dir, "lab_results")).filter(F.col("lab").isin(labs))
     cleaned = write_table(cleaned, "lab_exposure", "labs")
     rows = measures.lab_runtime(cleaned.filter(F.col("lab_datetime").isNotNull()))
+    rows = write_table(rows, "lab_exposure", "runtime")
     return write_table(measures.lab_summary(rows), "lab_exposure", "summary")
 
 
@@ -85,10 +86,12 @@ def icu_lab_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-weighted lab summaries of samples taken during intensive-care stays."""
     stays = episodes.unit_stays(read_table(spark, tables_dir, "unit_transfers"))
     icu = stays.filter(F.col("location").isin(defs.ICU_UNITS) & F.col("depart_datetime").isNotNull())
+    icu = materialize(icu.select("pie_id", "arrive_datetime", "depart_datetime"), "icu_stays")
     labs = studies.lab_series(spark, tables_dir)
-    kept = interval_join(labs, icu.select("pie_id", "arrive_datetime", "depart_datetime"), ["pie_id"],
-                         "lab_datetime", "arrive_datetime", "depart_datetime", how="left_semi")
-    return measures.lab_summary(measures.lab_runtime(kept))
+    kept = interval_join(labs, icu, ["pie_id"], "lab_datetime", "arrive_datetime", "depart_datetime",
+                         how="left_semi")
+    rows = materialize(measures.lab_runtime(kept), "icu_lab_runtime")
+    return measures.lab_summary(rows)
 
 
 def cohort_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from cohortspark.operators import batching, codes, cohort, episodes, measures, n
 from cohortspark.operators import stats as S
 from cohortspark.operators.tidy import tidy
 from cohortspark.plans import definitions as defs
+from cohortspark.session import materialize
 from cohortspark.sources.tables import read_table
 
 NUMERIC_VARIABLES = ["age", "weight_kg", "height_cm", "los_days"]
@@ -291,8 +292,14 @@ def trapezoid_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lab_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time-weighted summaries of every lab series."""
-    return measures.lab_summary(_lab_runtime_rows(spark, tables_dir))
+    """Time-weighted summaries of every lab series.
+
+    The per-sample rows are written once to the shared folder: the summary
+    reads them twice (statistics and area), and a written table keeps the
+    plan short and survives lost executors.
+    """
+    rows = materialize(_lab_runtime_rows(spark, tables_dir), "lab_runtime")
+    return measures.lab_summary(rows)
 
 
 def lab_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,8 +309,8 @@ def lab_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infusion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-infusion exposure of all infusion charting."""
-    return measures.infusion_summary(infusion_segments(spark, tables_dir))
+    """Per-infusion exposure of all infusion charting (segments written once)."""
+    return measures.infusion_summary(materialize(infusion_segments(spark, tables_dir), "infusion_segments"))
 
 
 def infusion_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
