@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.numeric import is_censored, parse_number
 from cohortspark.functions.time import DAY_MICROS, elapsed
-from cohortspark.operators.series import Series, scan, trailing, trapezoid
+from cohortspark.operators.series import Series, join_on_keys, scan, trailing, trapezoid
 
 
 def clean_labs(labs: DataFrame, censor: bool = True) -> DataFrame:
@@ -109,7 +109,7 @@ def lab_summary(series_rows: DataFrame, keys: Sequence[str] = ("pie_id", "lab"),
         F.min(value_col).alias("min_result"),
         F.max("run_time").alias("duration"))
     auc = trapezoid(series_rows, keys, "run_time", value_col)
-    return (stats.join(auc, keys, "left")
+    return (join_on_keys(stats, auc, keys, "left")
                  .withColumn("time_wt_avg", F.try_divide(F.col("auc"), F.col("duration")))
                  .select(*keys, "first_datetime", "last_datetime", "first_result", "last_result",
                          "median_result", "max_result", "min_result", "auc", "duration",
@@ -142,8 +142,7 @@ def infusion_summary(segments: DataFrame,
         F.sum(F.when(pos, F.col("duration"))).alias("run_time"),
         F.count(F.when(pos, F.lit(1))).alias("_positive"))
     auc = trapezoid(segments, keys, "run_time", "med_rate")
-    return (stats.filter(F.col("_positive") > 0)
-                 .join(auc, keys, "left")
+    return (join_on_keys(stats.filter(F.col("_positive") > 0), auc, keys, "left")
                  .withColumn("time_wt_avg", F.try_divide(F.col("auc"), F.col("duration")))
                  .select(*keys, "start_datetime", "stop_datetime", "cum_dose", "first_rate",
                          "last_rate", "min_rate", "max_rate", "auc", "duration", "run_time",

@@ -51,6 +51,31 @@ class Series:
         return Window.partitionBy(*self.keys, BUCKET).orderBy(*self.order)
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two per-series tables on their keys, NULL keys matching each other.
+
+    Meant for the small tables of one row per series (summaries, starts);
+    the key columns appear once, from the left side.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _null_key_split(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose series keys are all present, and the rest.
+
+    The bucketed path joins on the keys, so it needs them non-NULL; stating
+    that as a filter on both of its branches also lets Spark reuse one
+    shuffle of the data for both. Rows with a NULL key (rare, and never
+    dropped) take a plain window over their series instead.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.filter(present), df.filter(~present)
+
+
 def scan(df: DataFrame, series: Series, *,
          prev: Mapping[str, str] | None = None,
          next: Mapping[str, str] | None = None,
@@ -68,12 +93,25 @@ def scan(df: DataFrame, series: Series, *,
     - ``ffill``: the latest non-NULL source value up to and including the row.
     - ``head``: the source value of the series' first row.
 
-    Series keys must not be NULL. Rows whose order values tie exactly are
-    taken in an arbitrary but consistent order.
+    Rows whose order values tie exactly are taken in an arbitrary but
+    consistent order. Rows with a NULL series key form their own series
+    through a plain window.
     """
     prev, nxt, csum = dict(prev or {}), dict(next or {}), dict(cumsum or {})
     fill, hd = dict(ffill or {}), dict(head or {})
     keys = series.keys
+    df, odd = _null_key_split(df, keys)
+    plain = Window.partitionBy(*keys).orderBy(*series.order)
+    plain_upto = plain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain_all = plain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    odd_cols = {**{o: F.lag(c).over(plain) for o, c in prev.items()},
+                **{o: F.lead(c).over(plain) for o, c in nxt.items()},
+                **{o: F.sum(c).over(plain_upto) for o, c in csum.items()},
+                **{o: F.last(c, ignorenulls=True).over(plain_upto) for o, c in fill.items()},
+                **{o: F.first(c).over(plain_all) for o, c in hd.items()}}
+    odd = odd.withColumns(odd_cols)
+    if keep_bucket:
+        odd = odd.withColumn(BUCKET, series.bucket)
     x = df.withColumn(BUCKET, series.bucket)
     w = series.window()
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -137,7 +175,8 @@ def scan(df: DataFrame, series: Series, *,
     for out, src in hd.items():
         fixes[out] = F.col("_hd")[src]
     y = y.withColumns(fixes).drop(_FIRST, _LAST, *carry.keys())
-    return y if keep_bucket else y.drop(BUCKET)
+    y = y if keep_bucket else y.drop(BUCKET)
+    return y.unionByName(odd.select(*y.columns))
 
 
 def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
@@ -156,6 +195,13 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
         return ~cur.eqNullSafe(before)
 
     keys = series.keys
+    df, odd = _null_key_split(df, keys)
+    plain = Window.partitionBy(*keys).orderBy(*series.order)
+    odd_flag = F.when(F.lag(F.lit(1)).over(plain).isNull(), F.lit(1)).otherwise(
+        starts(F.col(label), F.lag(label).over(plain)).cast("int"))
+    odd = odd.withColumn("_chg", odd_flag).withColumn(
+        out, F.sum("_chg").over(plain.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
+    ).drop("_chg")
     x = df.withColumn(BUCKET, series.bucket)
     w = series.window()
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -180,7 +226,8 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
     edges = edges.select(*keys, BUCKET, "_ff", "_off")
     y = x.join(edges, [*keys, BUCKET], "left")
     y = y.withColumn(out, (F.col("_off") + F.col("_ff") + F.col("_inner")).cast("long"))
-    return y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", BUCKET)
+    y = y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", BUCKET)
+    return y.unionByName(odd.select(*y.columns))
 
 
 def trailing(df: DataFrame, keys: Sequence[str], time_col: str, span_micros: int,
@@ -222,8 +269,8 @@ def trapezoid(df: DataFrame, keys: Sequence[str], x: str, y: str,
     area = seg.groupBy(*keys).agg(
         F.sum((F.col(x) - F.col("_px")) * (F.col("_y") + F.col("_py")) / 2).alias("_area"))
     valid = F.col("_y_first").isNotNull() & F.col("_y_last").isNotNull() & (F.col("_nx") >= 2)
-    return (ends.join(area, list(keys), "left")
-                .select(*keys, F.when(valid, F.coalesce(F.col("_area"), F.lit(0.0))).alias(out)))
+    return (join_on_keys(ends, area, list(keys), "left")
+            .select(*keys, F.when(valid, F.coalesce(F.col("_area"), F.lit(0.0))).alias(out)))
 
 
 def interval_join(events: DataFrame, intervals: DataFrame, keys: Sequence[str],
