@@ -61,26 +61,66 @@ def poly(coefs: Sequence[float], x: Column) -> Column:
 
 # ----------------------------------------------------------- descriptives
 
+def _value_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_vb``, a bucket that never decreases with ``value`` within a key,
+    cut at approximate quantiles so one key's values spread over many tasks."""
+    probs = [i / 64 for i in range(1, 64)]
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
+    c = counts.join(F.broadcast(cuts), list(keys))
+    return c.withColumn("_vb", F.size(F.filter("_cuts", lambda q: q <= F.col("value")))).drop("_cuts")
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per key, interpolating linearly between
+    order statistics at ``(n - 1) p`` (R's type 7).
+
+    Values are reduced to counts per distinct value and ranked by a bucketed
+    running count, so no task holds all values of a key. Returns the keys and
+    one column per name in ``probs``.
+    """
+    keys = list(keys)
+    counts = (long.filter(F.col("value").isNotNull())
+                  .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")))
+    c = scan(_value_buckets(counts, keys), Series(keys, ["value"], F.col("_vb")), cumsum={"_cum": "_c"})
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    c = c.join(totals, keys)
+    aggs = []
+    for name, p in probs.items():
+        h = (F.col("_n") - 1) * p + 1
+        for tag, pos in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            holds = (F.col("_cum") - F.col("_c") < pos) & (pos <= F.col("_cum"))
+            aggs.append(F.max(F.when(holds, F.col("value"))).alias(f"_{name}_{tag}"))
+    out = c.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
+    cols = []
+    for name, p in probs.items():
+        h = (F.col("_n") - 1) * p + 1
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    return out.select(*keys, *cols)
+
+
 def numeric_summary(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
     """Per (variable, group): ``n`` (rows of the group), ``valid_n``, mean,
     sample sd, min, quartiles (linear interpolation between order statistics),
     max and ``perc_zero`` (percent of valid values equal to 0).
 
-    Exact quartiles keep one count per distinct value of a group.
+    Quartiles are exact and computed from distributed ranks
+    (:func:`exact_quantiles`).
     """
     long = numeric_long(df, variables, group_col)
     v = F.col("value")
-    return long.groupBy("variable", "group").agg(
+    base = long.groupBy("variable", "group").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("valid_n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q3"),
         F.max(v).alias("max"),
         F.try_divide(F.count(F.when(v == 0, 1)) * 100.0, F.count(v)).alias("perc_zero"))
+    q = exact_quantiles(long, ["variable", "group"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    out = base.join(q, ["variable", "group"], "left")
+    return out.select("variable", "group", "n", "valid_n", "mean", "sd", "min", "q1", "median", "q3", "max",
+                      "perc_zero")
 
 
 def crosstab(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
@@ -265,11 +305,7 @@ def midranks(values: DataFrame) -> DataFrame:
     """
     counts = (values.filter(F.col("value").isNotNull())
                     .groupBy("variable", "value").agg(F.count(F.lit(1)).alias("ties")))
-    probs = [i / 64 for i in range(1, 64)]
-    cuts = counts.groupBy("variable").agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
-    c = counts.join(F.broadcast(cuts), "variable")
-    c = c.withColumn("_vb", F.size(F.filter("_cuts", lambda q: q <= F.col("value")))).drop("_cuts")
-    c = scan(c, Series(["variable"], ["value"], F.col("_vb")), cumsum={"_cum": "ties"})
+    c = scan(_value_buckets(counts, ["variable"]), Series(["variable"], ["value"], F.col("_vb")), cumsum={"_cum": "ties"})
     return c.select("variable", "value", "ties",
                     (F.col("_cum") - (F.col("ties") - 1) / 2.0).alias("rank"))
 
@@ -524,8 +560,7 @@ def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "gr
         F.count(v).alias("n"), F.count(F.when(v.isNull(), 1)).alias("miss"),
         F.count(F.lit(1)).alias("_rows"),
         F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-        F.percentile(v, 0.5).alias("median"), F.percentile(v, 0.25).alias("p25"),
-        F.percentile(v, 0.75).alias("p75"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
         F.var_pop(v).alias("_vp"), F.skewness(v).alias("_sk"), F.kurtosis(v).alias("_ku"),
         F.var_samp(v).alias("_var"))
     n = F.col("n").cast("double")
@@ -535,6 +570,8 @@ def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "gr
                   ((n + 1) * F.col("_ku") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     base = base.withColumns({"skew": skew, "kurt": kurt,
                              "p_miss": F.try_divide(F.col("miss") * 100.0, F.col("_rows"))})
+    quant = exact_quantiles(long, ["variable", "group"], {"median": 0.5, "p25": 0.25, "p75": 0.75})
+    base = base.join(quant, ["variable", "group"], "left")
     a = base.select("variable", F.col("group").alias("_g1"), F.col("mean").alias("_m1"), F.col("_var").alias("_v1"))
     b = base.select("variable", F.col("group").alias("_g2"), F.col("mean").alias("_m2"), F.col("_var").alias("_v2"))
     pairs = a.join(b, "variable").filter(F.col("_g1") < F.col("_g2"))
@@ -566,7 +603,14 @@ def _fisher_2x2(cells: DataFrame) -> DataFrame:
 
     lo = F.greatest(F.lit(0), F.col("c1") - (F.col("N") - F.col("r1")))
     hi = F.least(F.col("r1"), F.col("c1"))
-    t = t.withColumn("_x", F.explode(F.sequence(lo, hi)))
+    # Enumerate the possible tables in chunks spread over tasks, so a large
+    # cohort's table does not expand inside one task.
+    chunk = 100_000
+    t = t.withColumns({"_lo": lo, "_hi": hi})
+    t = t.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_hi") - F.col("_lo")) / chunk))))
+    t = t.repartition("variable", "_chunk")
+    start = F.col("_lo") + F.col("_chunk") * chunk
+    t = t.withColumn("_x", F.explode(F.sequence(start, F.least(F.col("_hi"), start + chunk - 1))))
     logp = lambda v: (lchoose(F.col("r1"), v) + lchoose(F.col("N") - F.col("r1"), F.col("c1") - v)
                       - lchoose(F.col("N"), F.col("c1")))
     t = t.withColumns({"_lp": logp(F.col("_x")), "_lobs": logp(F.col("a"))})

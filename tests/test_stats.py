@@ -80,3 +80,23 @@ def test_crosstab_fills_empty_cells(spark):
     df = spark.createDataFrame(rows, "group string, v string")
     got = sorted((r.level, r.group, r["count"], r.percent) for r in S.crosstab(df, ["v"]).collect())
     assert got == [("a", "g1", 2, 100.0), ("a", "g2", 0, 0.0), ("b", "g1", 0, 0.0), ("b", "g2", 1, 100.0)]
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    values = np.round(rng.normal(10, 3, 500), 1)  # rounded, so values repeat
+    df = spark.createDataFrame([("g" + str(i % 3), float(v)) for i, v in enumerate(values)] + [("g0", None)],
+                               "group string, value double")
+    got = {r.group: r for r in S.exact_quantiles(df, ["group"], {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
+    for g in ("g0", "g1", "g2"):
+        vals = values[[i % 3 == int(g[1]) for i in range(len(values))]]
+        for name, p in {"q1": 0.25, "med": 0.5, "q9": 0.9}.items():
+            assert getattr(got[g], name) == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-9)
+
+
+def test_fisher_exact_two_by_two(spark):
+    rows = [("g1", "x")] * 3 + [("g1", "y")] * 1 + [("g2", "x")] * 1 + [("g2", "y")] * 3
+    df = spark.createDataFrame(rows, "group string, v string")
+    d = S.categorical_detail(df, ["v"]).collect()
+    assert d and all(r.p_exact == pytest.approx(0.4857143, abs=1e-6) for r in d)
