@@ -100,3 +100,33 @@ def test_fisher_exact_two_by_two(spark):
     df = spark.createDataFrame(rows, "group string, v string")
     d = S.categorical_detail(df, ["v"]).collect()
     assert d and all(r.p_exact == pytest.approx(0.4857143, abs=1e-6) for r in d)
+
+
+def test_logistic_regression_matches_newton_raphson(spark):
+    import numpy as np
+
+    from cohortspark.operators.reports import logistic_regression
+    rng = np.random.default_rng(3)
+    n = 300
+    age = rng.integers(20, 90, n).astype(float)
+    sex = rng.choice(["Female", "Male", "Unknown"], n)
+    logit = -4 + 0.05 * age + (sex == "Male") * 0.7
+    y = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(float)
+    df = spark.createDataFrame([(float(a), s, float(v)) for a, s, v in zip(age, sex, y)],
+                               "age double, sex string, expired double")
+    coef, fit = logistic_regression(df, "expired", ["age"], ["sex"], exponentiate=False)
+    x = np.column_stack([np.ones(n), age, sex == "Male", sex == "Unknown"]).astype(float)
+    beta = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p))
+    p = 1 / (1 + np.exp(-x @ beta))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))))
+    got = {r.term: r for r in coef.collect()}
+    for term, b, s in zip(["intercept", "age", "sex_Male", "sex_Unknown"], beta, se):
+        assert got[term].estimate == pytest.approx(b, abs=1e-4)
+        assert got[term].conf_high - got[term].estimate == pytest.approx(1.959964 * s, abs=1e-4)
+    stats = {r.statistic: r.value for r in fit.collect()}
+    deviance = -2 * np.sum(y * np.log(p) + (1 - y) * np.log(1 - p))
+    assert stats["residual_deviance"] == pytest.approx(deviance, abs=1e-4)
+    assert stats["aic"] == pytest.approx(deviance + 8, abs=1e-4)
