@@ -62,18 +62,27 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _null_key_split(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose series keys are all present, and the rest.
+#: Bucket of rows whose ordering value is NULL; they sort first, as NULLs do.
+_NULL_BUCKET = -(1 << 62)
 
-    The bucketed path joins on the keys, so it needs them non-NULL; stating
-    that as a filter on both of its branches also lets Spark reuse one
-    shuffle of the data for both. Rows with a NULL key (rare, and never
-    dropped) take a plain window over their series instead.
+
+def _surrogate_keys(df: DataFrame, series: Series) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL stand-ins for the series keys and the bucket.
+
+    Each key becomes its text form (empty for NULL) plus a NULL flag, so a
+    NULL key still forms its own series, and the bucket of a NULL ordering
+    value sorts first. Because these columns can never be NULL, joining on
+    them adds no inferred filters, and both sides of a scan share one shuffle
+    of the data.
     """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return df.filter(present), df.filter(~present)
+    cols: dict[str, Column] = {}
+    skeys: list[str] = []
+    for i, k in enumerate(series.keys):
+        cols[f"_sk{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        cols[f"_sn{i}"] = F.col(k).isNull()
+        skeys += [f"_sk{i}", f"_sn{i}"]
+    cols[BUCKET] = F.coalesce(series.bucket.cast("long"), F.lit(_NULL_BUCKET))
+    return df.withColumns(cols), skeys
 
 
 def scan(df: DataFrame, series: Series, *,
@@ -94,26 +103,12 @@ def scan(df: DataFrame, series: Series, *,
     - ``head``: the source value of the series' first row.
 
     Rows whose order values tie exactly are taken in an arbitrary but
-    consistent order. Rows with a NULL series key form their own series
-    through a plain window.
+    consistent order. Rows with a NULL series key form their own series.
     """
     prev, nxt, csum = dict(prev or {}), dict(next or {}), dict(cumsum or {})
     fill, hd = dict(ffill or {}), dict(head or {})
-    keys = series.keys
-    df, odd = _null_key_split(df, keys)
-    plain = Window.partitionBy(*keys).orderBy(*series.order)
-    plain_upto = plain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain_all = plain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    odd_cols = {**{o: F.lag(c).over(plain) for o, c in prev.items()},
-                **{o: F.lead(c).over(plain) for o, c in nxt.items()},
-                **{o: F.sum(c).over(plain_upto) for o, c in csum.items()},
-                **{o: F.last(c, ignorenulls=True).over(plain_upto) for o, c in fill.items()},
-                **{o: F.first(c).over(plain_all) for o, c in hd.items()}}
-    odd = odd.withColumns(odd_cols)
-    if keep_bucket:
-        odd = odd.withColumn(BUCKET, series.bucket)
-    x = df.withColumn(BUCKET, series.bucket)
-    w = series.window()
+    x, keys = _surrogate_keys(df, series)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*series.order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local: dict[str, Column] = {
         _FIRST: F.lag(F.lit(1)).over(w).isNull(),
@@ -144,7 +139,7 @@ def scan(df: DataFrame, series: Series, *,
         aggs.append(F.sum(src).alias(f"_tot_{out}"))
     for out, src in fill.items():
         aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order)).alias(f"_ff_{out}"))
-    edges = df.withColumn(BUCKET, series.bucket).groupBy(*keys, BUCKET).agg(*aggs)
+    edges = x.groupBy(*keys, BUCKET).agg(*aggs)
 
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -174,9 +169,8 @@ def scan(df: DataFrame, series: Series, *,
         fixes[out] = F.coalesce(F.col(out), F.col(f"_cf_{out}"))
     for out, src in hd.items():
         fixes[out] = F.col("_hd")[src]
-    y = y.withColumns(fixes).drop(_FIRST, _LAST, *carry.keys())
-    y = y if keep_bucket else y.drop(BUCKET)
-    return y.unionByName(odd.select(*y.columns))
+    y = y.withColumns(fixes).drop(_FIRST, _LAST, *carry.keys(), *keys)
+    return y if keep_bucket else y.drop(BUCKET)
 
 
 def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
@@ -194,16 +188,8 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
             return cur.isNull() | before.isNull() | (cur != before)
         return ~cur.eqNullSafe(before)
 
-    keys = series.keys
-    df, odd = _null_key_split(df, keys)
-    plain = Window.partitionBy(*keys).orderBy(*series.order)
-    odd_flag = F.when(F.lag(F.lit(1)).over(plain).isNull(), F.lit(1)).otherwise(
-        starts(F.col(label), F.lag(label).over(plain)).cast("int"))
-    odd = odd.withColumn("_chg", odd_flag).withColumn(
-        out, F.sum("_chg").over(plain.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
-    ).drop("_chg")
-    x = df.withColumn(BUCKET, series.bucket)
-    w = series.window()
+    x, keys = _surrogate_keys(df, series)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*series.order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.withColumns({
         _FIRST: F.lag(F.lit(1)).over(w).isNull(),
@@ -226,8 +212,7 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
     edges = edges.select(*keys, BUCKET, "_ff", "_off")
     y = x.join(edges, [*keys, BUCKET], "left")
     y = y.withColumn(out, (F.col("_off") + F.col("_ff") + F.col("_inner")).cast("long"))
-    y = y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", BUCKET)
-    return y.unionByName(odd.select(*y.columns))
+    return y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", BUCKET, *keys)
 
 
 def trailing(df: DataFrame, keys: Sequence[str], time_col: str, span_micros: int,
