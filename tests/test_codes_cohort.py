@@ -65,3 +65,19 @@ def test_indication_examples(spark):
     flags = [c for c in notes.indication_flags(df).columns if c not in ("pie_id", "warfarin_datetime")]
     got = {r.warfarin_datetime: {f for f in flags if r[f]} for r in notes.indication_flags(df).collect()}
     assert {text: got[at(i)] for i, text in enumerate(cases)} == cases
+
+
+def test_snapshots_round_trip_as_bags(spark, scratch):
+    from cohortspark.sources.snapshots import load_tables, save_tables
+    from tests.compare import assert_same_rows
+
+    # made-up rows for the test, with a repeated row and NULLs
+    visits = spark.createDataFrame([("e1", None), ("e1", None), ("e2", 3.5)], "pie_id string, weight double")
+    other = spark.createDataFrame([(1,)], "x int")
+    target = f"{scratch}/snap"
+    assert save_tables({"visits": visits, "other": other}, target, "visit") == ["visits"]
+    save_tables({"visits": visits}, target, "visit")  # replaces the earlier snapshot
+    loaded = load_tables(spark, target)
+    assert list(loaded) == ["visits"]
+    assert loaded["visits"].schema == visits.schema or loaded["visits"].dtypes == visits.dtypes
+    assert_same_rows(loaded["visits"].collect(), visits.collect(), visits.columns)
