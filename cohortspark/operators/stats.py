@@ -534,8 +534,10 @@ def compare_groups(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
                  .when(F.col("_pv") >= alpha, F.lit("pooled_t"))
                  .otherwise(F.lit("welch_t")))
         x = x.withColumn("test", test)
-        pick = lambda rs_, pt_, wt_: (F.when(F.col("test") == "rank_sum", F.col(rs_))
-                                       .when(F.col("test") == "pooled_t", F.col(pt_)).otherwise(F.col(wt_)))
+        def pick(rs_: str, pt_: str, wt_: str) -> Column:
+            return (F.when(F.col("test") == "rank_sum", F.col(rs_))
+                     .when(F.col("test") == "pooled_t", F.col(pt_)).otherwise(F.col(wt_)))
+
         parts.append(x.select("variable", F.lit("numeric").alias("kind"), "test",
                               pick("_rs", "_pt", "_wt").alias("statistic"),
                               pick("_rsp", "_pp", "_wp").alias("p_value"),
@@ -611,8 +613,10 @@ def _fisher_2x2(cells: DataFrame) -> DataFrame:
     t = t.repartition("variable", "_chunk")
     start = F.col("_lo") + F.col("_chunk") * chunk
     t = t.withColumn("_x", F.explode(F.sequence(start, F.least(F.col("_hi"), start + chunk - 1))))
-    logp = lambda v: (lchoose(F.col("r1"), v) + lchoose(F.col("N") - F.col("r1"), F.col("c1") - v)
-                      - lchoose(F.col("N"), F.col("c1")))
+    def logp(v: Column) -> Column:
+        return (lchoose(F.col("r1"), v) + lchoose(F.col("N") - F.col("r1"), F.col("c1") - v)
+                - lchoose(F.col("N"), F.col("c1")))
+
     t = t.withColumns({"_lp": logp(F.col("_x")), "_lobs": logp(F.col("a"))})
     return t.groupBy("variable").agg(F.least(F.lit(1.0), F.sum(
         F.when(F.col("_lp") <= F.col("_lobs") + 1e-7, F.exp("_lp")))).alias("p_exact"))

@@ -189,7 +189,9 @@ def within_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tidy_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every tidying route over its raw table; rows out per kind."""
-    t = lambda n: _t(spark, tables_dir, n)
+    def t(name: str) -> DataFrame:
+        return _t(spark, tables_dir, name)
+
     dx9 = icd9_dictionary(spark, tables_dir)
     dx10 = icd10_dictionary(spark, tables_dir)
     ids = t("visits").select("pie_id")

@@ -25,7 +25,10 @@ def _raw_rows(spark: SparkSession, path: str, code_header: str) -> DataFrame:
     opts = {"quote": "'", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
     lines = spark.read.text(path).filter(F.trim("value") != "")
     parsed = lines.select(F.from_csv("value", schema, opts).alias("r")).select("r.*")
-    clean = lambda c: F.trim(F.translate(F.col(c), "'", ""))
+
+    def clean(c: str) -> Column:
+        return F.trim(F.translate(F.col(c), "'", ""))
+
     rows = parsed.select(*[clean(c).alias(n) for c, n in zip("abcd", OUTPUT)])
     return rows.filter(F.col("ccs_description").isNotNull() & (F.col("icd_code") != code_header))
 

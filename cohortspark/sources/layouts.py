@@ -63,10 +63,12 @@ def _clean_surgeries(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c) == "1" for c in ("add_on", "primary_proc")})
 
 
-_EVENT = lambda prefix: [("pie_id", ID, "str"), (f"{prefix}_datetime", DT, "ts")]
+def _event(prefix: str) -> list[tuple[str, str, str]]:
+    """The id and time columns that open an event layout."""
+    return [("pie_id", ID, "str"), (f"{prefix}_datetime", DT, "ts")]
 
 LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
-    Layout("blood", [*_EVENT("blood"), ("blood_prod", EV, "str"), ("blood_type", RES, "str")],
+    Layout("blood", [*_event("blood"), ("blood_prod", EV, "str"), ("blood_type", RES, "str")],
            clean=_clean_blood),
     Layout("charges", [("pie_id", ID, "str"), ("cdm_code", "Cdm Code", "str"),
                        ("service_date", "Service Date", "ts"), ("institution", "Institution Desc", "str")]),
@@ -91,7 +93,7 @@ LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
                           ("pie_id", ID, "str"), ("visit_type", "Encounter Type", "str"),
                           ("facility", "Person Location- Facility (Curr)", "str"),
                           ("disposition", "Discharge Disposition", "str")], open=True),
-    Layout("events", [*_EVENT("event"), ("event", EV, "str"), ("event_result", RES, "str")],
+    Layout("events", [*_event("event"), ("event", EV, "str"), ("event_result", RES, "str")],
            clean=_lower("event")),
     Layout("home_meds", [("pie_id", ID, "str"), ("med", "Order Catalog Short Description", "str"),
                          ("order_name", "Order Catalog Mnemonic", "str"),
@@ -102,26 +104,26 @@ LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
     Layout("icd10", [("pie_id", ID, "str"), ("diag_code", "ICD10 Diagnosis Code", "str"),
                      ("diag_type", "Diagnosis Type", "str"), ("diag_seq", "Diagnosis Code Sequence", "str")],
            open=True),
-    Layout("icu_assess", [*_EVENT("assess"), ("assessment", EV, "str"), ("assess_result", RES, "str")],
+    Layout("icu_assess", [*_event("assess"), ("assessment", EV, "str"), ("assess_result", RES, "str")],
            clean=_lower("assessment")),
     Layout("id", [("pie_id", ID, "str"), ("fin", "Formatted Financial Nbr", "str"),
                   ("person_id", "Person ID", "str")], open=True),
-    Layout("labs", [*_EVENT("lab"), ("lab", EV, "str"), ("lab_result", RES, "str")], clean=_lower("lab")),
+    Layout("labs", [*_event("lab"), ("lab", EV, "str"), ("lab_result", RES, "str")], clean=_lower("lab")),
     Layout("locations", [("pie_id", ID, "str"), ("arrive_datetime", "Location Arrival Date & Time", "ts"),
                          ("depart_datetime", "Location Depart Date & Time", "ts"),
                          ("unit_to", "Person Location - Nurse Unit (To)", "str"),
                          ("unit_from", "Person Location - Nurse Unit (From)", "str")],
            open=True, clean=_blank_null("unit_to", "unit_from")),
-    Layout("measures", [*_EVENT("measure"), ("measure", EV, "str"), ("measure_result", RES, "dbl"),
+    Layout("measures", [*_event("measure"), ("measure", EV, "str"), ("measure_result", RES, "dbl"),
                         ("measure_units", "Clinical Event Result Units", "str")], open=True),
-    Layout("meds_continuous", [*_EVENT("med"), ("med", EV, "str"), ("med_rate", "Infusion Rate", "dbl"),
+    Layout("meds_continuous", [*_event("med"), ("med", EV, "str"), ("med_rate", "Infusion Rate", "dbl"),
                                ("med_rate_units", "Infusion Rate Unit", "str"), ("event_id", "Event ID", "str")],
            open=True, clean=lambda df: _blank_null("med_rate_units")(_lower("med")(df))),
-    Layout("meds_sched", [*_EVENT("med"), ("med", EV, "str"), ("med_dose", "Dosage Amount", "dbl"),
+    Layout("meds_sched", [*_event("med"), ("med", EV, "str"), ("med_dose", "Dosage Amount", "dbl"),
                           ("med_dose_units", "Dosage Unit", "str"),
                           ("med_route", "Route of Administration - Short", "str"),
                           ("event_id", "Event ID", "str")], clean=_lower("med")),
-    Layout("meds_sched_freq", [*_EVENT("med"), ("med", EV, "str"), ("med_dose", "Dosage Amount", "dbl"),
+    Layout("meds_sched_freq", [*_event("med"), ("med", EV, "str"), ("med_dose", "Dosage Amount", "dbl"),
                                ("med_dose_units", "Dosage Unit", "str"),
                                ("med_route", "Route of Administration - Short", "str"),
                                ("freq", "Parent Order Frequency Description", "str"),
@@ -150,7 +152,7 @@ LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
                                ("proc_code", "ICD9 Procedure Code", "str")], open=True),
     Layout("procedures_icd10", [("pie_id", ID, "str"), ("proc_date", "Procedure Date and Time", "ts"),
                                 ("proc_code", "ICD10 Procedure Code", "str")], open=True),
-    Layout("radiology", [*_EVENT("rad"), ("rad_type", EV, "str")], open=True),
+    Layout("radiology", [*_event("rad"), ("rad_type", EV, "str")], open=True),
     Layout("services", [("pie_id", ID, "str"), ("start_datetime", "Medical Service Begin Date & Time", "ts"),
                         ("end_datetime", "Medical Service End Date & Time", "ts"),
                         ("service", "Medical Service", "str"), ("service_from", "Previous Medical Service", "str")],
@@ -160,9 +162,9 @@ LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
                          ("surgery", "Procedure", "str"), ("primary_proc", "Primary Procedure Indicator", "str"),
                          ("surg_start_datetime", "Start Date/Time", "ts"),
                          ("surg_stop_datetime", "Stop Date/Time", "ts")], clean=_clean_surgeries),
-    Layout("uop", [*_EVENT("uop"), ("uop_event", EV, "str"), ("uop_result", RES, "str")],
+    Layout("uop", [*_event("uop"), ("uop_event", EV, "str"), ("uop_result", RES, "str")],
            clean=_lower("uop_event")),
-    Layout("vent_settings", [*_EVENT("vent"), ("vent_event", EV, "str"), ("vent_result", RES, "str")],
+    Layout("vent_settings", [*_event("vent"), ("vent_event", EV, "str"), ("vent_result", RES, "str")],
            clean=_lower("vent_event")),
     Layout("vent_start", [("pie_id", ID, "str"), ("vent_datetime", "Clinical Event Date Result", "ts"),
                           ("vent_event", EV, "str")], open=True, clean=_lower("vent_event")),
@@ -173,9 +175,9 @@ LAYOUTS: dict[str, Layout] = {lay.name: lay for lay in [
                       ("admit_type", "Admit Type", "str"),
                       ("facility", "Person Location- Facility (Curr)", "str"),
                       ("nurse_unit_admit", "Person Location- Nurse Unit (Admit)", "str")], open=True),
-    Layout("vitals", [*_EVENT("vital"), ("vital", EV, "str"), ("vital_result", RES, "str")],
+    Layout("vitals", [*_event("vital"), ("vital", EV, "str"), ("vital_result", RES, "str")],
            clean=_lower("vital")),
-    Layout("warfarin", [*_EVENT("warfarin"), ("warfarin_event", EV, "str"), ("warfarin_result", RES, "str")],
+    Layout("warfarin", [*_event("warfarin"), ("warfarin_event", EV, "str"), ("warfarin_result", RES, "str")],
            clean=_lower("warfarin_event")),
 ]}
 
