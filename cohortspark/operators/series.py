@@ -98,7 +98,8 @@ def scan(df: DataFrame, series: Series, *,
 
     - ``prev`` / ``next``: the source value of the previous / next row of the
       series (NULL at the ends), like ``lag`` / ``lead``.
-    - ``cumsum``: running sum of the source up to and including the row.
+    - ``cumsum``: running sum of the source up to and including the row
+      (NULLs add nothing; NULL only while every value so far is NULL).
     - ``ffill``: the latest non-NULL source value up to and including the row.
     - ``head``: the source value of the series' first row.
 
@@ -164,7 +165,9 @@ def scan(df: DataFrame, series: Series, *,
     for out, src in nxt.items():
         fixes[out] = F.when(F.col(_LAST), F.col("_bn")[src]).otherwise(F.col(out))
     for out in csum:
-        fixes[out] = F.col(out) + F.coalesce(F.col(f"_off_{out}"), F.lit(0))
+        local_sum, offset = F.col(out), F.col(f"_off_{out}")
+        fixes[out] = F.when(local_sum.isNull() & offset.isNull(), local_sum).otherwise(
+            F.coalesce(local_sum, F.lit(0)) + F.coalesce(offset, F.lit(0)))
     for out in fill:
         fixes[out] = F.coalesce(F.col(out), F.col(f"_cf_{out}"))
     for out, src in hd.items():
