@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.numeric import is_censored, parse_number
 from cohortspark.functions.time import DAY_MICROS, elapsed
 from cohortspark.operators.series import Series, join_on_keys, scan, trailing, trapezoid
+from cohortspark.operators.stats import exact_quantiles
 
 
 def clean_labs(labs: DataFrame, censor: bool = True) -> DataFrame:
@@ -94,9 +95,8 @@ def lab_summary(series_rows: DataFrame, keys: Sequence[str] = ("pie_id", "lab"),
 
     Takes :func:`lab_runtime` rows with numeric results. The first and last
     result are those at the earliest and latest time, NULL if that result is
-    NULL; the median interpolates between the two middle values. The exact
-    median keeps one count per distinct value of a series, which stays small
-    for charted results however many rows a series has.
+    NULL; the median interpolates between the two middle values and is
+    computed from distributed ranks, so a long series never sits in one task.
     """
     keys = list(keys)
     stats = series_rows.groupBy(*keys).agg(
@@ -104,11 +104,13 @@ def lab_summary(series_rows: DataFrame, keys: Sequence[str] = ("pie_id", "lab"),
         F.max(time_col).alias("last_datetime"),
         F.min_by(value_col, time_col).alias("first_result"),
         F.max_by(value_col, time_col).alias("last_result"),
-        F.median(value_col).alias("median_result"),
         F.max(value_col).alias("max_result"),
         F.min(value_col).alias("min_result"),
         F.max("run_time").alias("duration"))
     auc = trapezoid(series_rows, keys, "run_time", value_col)
+    median = exact_quantiles(series_rows.withColumnRenamed(value_col, "value").select(*keys, "value"), keys,
+                             {"median_result": 0.5})
+    stats = join_on_keys(stats, median, keys, "left")
     return (join_on_keys(stats, auc, keys, "left")
                  .withColumn("time_wt_avg", F.try_divide(F.col("auc"), F.col("duration")))
                  .select(*keys, "first_datetime", "last_datetime", "first_result", "last_result",

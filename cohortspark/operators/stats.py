@@ -66,7 +66,8 @@ def _value_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     cut at approximate quantiles so one key's values spread over many tasks."""
     probs = [i / 64 for i in range(1, 64)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
-    c = counts.join(F.broadcast(cuts), list(keys))
+    # one row per key: adaptive execution broadcasts it when it is small
+    c = counts.join(cuts, list(keys))
     return c.withColumn("_vb", F.size(F.filter("_cuts", lambda q: q <= F.col("value")))).drop("_cuts")
 
 
