@@ -17,15 +17,19 @@ def batch_ids(ids: DataFrame, id_col: str = "pie_id", size: int = 1000,
     """
     spark = ids.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # a row id as second range key lets copies of one repeated id spread over
+    # several partitions instead of landing in one
     x = (ids.select(F.col(id_col).cast("string").alias("_id"))
             .filter(F.col("_id").isNotNull())
-            .repartitionByRange(n, "_id")
+            .withColumn("_row", F.monotonically_increasing_id())
+            .repartitionByRange(n, "_id", "_row")
             .withColumn("_p", F.spark_partition_id()))
     sizes = x.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", F.coalesce(
         F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
+    # one row per partition, so the broadcast side is bounded by ``n``
     x = x.join(F.broadcast(offsets), "_p")
-    pos = F.row_number().over(Window.partitionBy("_p").orderBy("_id")) + F.col("_off")
+    pos = F.row_number().over(Window.partitionBy("_p").orderBy("_id", "_row")) + F.col("_off")
     x = x.withColumn("batch", F.ceil(pos / F.lit(size)).cast("int"))
     return x.groupBy("batch").agg(F.array_join(F.array_sort(F.collect_list("_id")), ";").alias("ids"))

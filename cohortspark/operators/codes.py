@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.operators.sizing import broadcast_if_small
+
 DICTIONARY_COLUMNS = ["icd_code", "icd_description", "ccs_code", "ccs_description"]
 
 
@@ -84,7 +86,7 @@ def classes_of_meds(drug_classes: DataFrame, names: DataFrame | Sequence[str],
         return (drug_classes.filter(F.col("med_name").rlike("(?i)(" + "|".join(pats) + ")"))
                 .select("med_class", "med_name").distinct())
     given = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
-    matched = F.broadcast(drug_classes).join(
+    matched = broadcast_if_small(drug_classes).join(
         given, F.expr("med_name rlike concat('(?i)', _name)"), "inner")
     return matched.select("med_class", "med_name").distinct()
 

@@ -153,6 +153,7 @@ def summary_table_by(df: DataFrame, split_col: str, numeric: Sequence[str], cate
     cat = [n for n, v, _ in mapping if v in categorical]
     cram_w = cram if isinstance(cram, bool) else [n for n, v, _ in mapping if v in cram]
     body = summary_table(data, num, cat, group_col, cram_w).filter(F.col("block") != "n")
+    # one row per (variable, split value), built on the driver from the column list
     names = spark.createDataFrame(mapping, "_name string, _variable string, split string")
     body = body.join(F.broadcast(names), body["variable"] == names["_name"]).drop("variable", "_name") \
                .withColumnRenamed("_variable", "variable")

@@ -1,0 +1,22 @@
+"""Broadcast a join side only when its measured size allows it.
+
+A broadcast hint copies a whole table to every executor. Code dictionaries,
+drug classes and study definitions are small in practice, but their size is
+not fixed by the code, so the hint is applied only after counting the rows;
+above the bound the join is left to Spark, which plans a shuffle join (and
+AQE may still switch to a broadcast once it sees the runtime size).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest side, in rows, that is broadcast by hint. Dictionary rows are a few
+#: short strings, so this stays well under a typical executor's broadcast limit.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if df.count() <= max_rows else df

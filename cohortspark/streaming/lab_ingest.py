@@ -5,7 +5,8 @@ were taken, so a restarted job resumes where it stopped and never takes a
 file twice. Each micro-batch is parsed with the labs layout, made distinct,
 and appended without the rows already in the table, so a batch replayed
 after a failure adds nothing twice and the table stays one row per distinct
-parsed row across all files. The table keeps the lab name as charted; read
+parsed row across all files. The table is partitioned by result day, and a
+batch compares itself only with the days it touches. The table keeps the lab name as charted; read
 it with :func:`read_lab_table` for lower-cased names.
 """
 
@@ -27,6 +28,9 @@ LAB_FILE_HEADERS = ["PowerInsight Encounter Id", "Clinical Event End Date/Time",
 
 KEY = ["pie_id", "lab_datetime", "lab", "lab_result"]
 
+#: Partition column of the ingested table: the day of the result time.
+DAY = "lab_date"
+
 
 def _parse(batch: DataFrame) -> DataFrame:
     lay = layout("labs")
@@ -40,8 +44,21 @@ def _parse(batch: DataFrame) -> DataFrame:
     return batch.select(*cols).distinct()
 
 
+def _days_of(rows: DataFrame):
+    """Filter on the table's day partitions that a batch touches.
+
+    A batch holds the files of a few days, so the set is small; the
+    already-written rows are read only from those partitions instead of the
+    whole, ever-growing table.
+    """
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    known = [d for d in days if d is not None]
+    cond = F.col(DAY).isin(*known) if known else F.lit(False)
+    return cond | F.col(DAY).isNull() if None in days else cond
+
+
 def _table_exists(spark: SparkSession, table_dir: str) -> bool:
-    return any(name.endswith(".parquet") for name, _, is_dir in list_entries(spark, table_dir) if not is_dir)
+    return any(name.startswith(f"{DAY}=") for name, _, is_dir in list_entries(spark, table_dir) if is_dir)
 
 
 def ingest_lab_files(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -60,12 +77,12 @@ def ingest_lab_files(spark: SparkSession, source_dir: str, table_dir: str, check
               .csv(source_dir))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = _parse(batch)
+        rows = _parse(batch).withColumn(DAY, F.to_date("lab_datetime"))
         if _table_exists(spark, table_dir):
-            written = spark.read.parquet(table_dir)
-            cond = [rows[c].eqNullSafe(written[c]) for c in KEY]
+            written = spark.read.parquet(table_dir).filter(_days_of(rows))
+            cond = [rows[c].eqNullSafe(written[c]) for c in [DAY, *KEY]]
             rows = rows.join(written, cond, "left_anti")
-        rows.write.mode("append").parquet(table_dir)
+        rows.write.mode("append").partitionBy(DAY).parquet(table_dir)
 
     query = (stream.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)

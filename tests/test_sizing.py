@@ -1,0 +1,32 @@
+"""Checked broadcasts and batching when one id repeats far more than others."""
+
+import math
+
+from pyspark.sql import functions as F
+
+from cohortspark.operators import batching
+from cohortspark.operators.sizing import broadcast_if_small
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_only_under_the_bound(spark):
+    side = spark.range(10).withColumnRenamed("id", "k")
+    assert _hinted(broadcast_if_small(side, max_rows=10))
+    assert not _hinted(broadcast_if_small(side, max_rows=9))
+    facts = spark.range(100).withColumn("k", F.col("id") % 20)
+    joined = facts.join(broadcast_if_small(side, max_rows=9), "k", "left_semi")
+    assert joined.count() == 50
+
+
+def test_batches_of_a_hot_id_match_a_sorted_list(spark):
+    # one id holds most rows; the rest are unique
+    ids = ["hot"] * 900 + [f"id{i:03d}" for i in range(100)] + [None] * 5
+    df = spark.createDataFrame([(i,) for i in ids], "pie_id string")
+    size = 64
+    got = {r.batch: r.ids for r in batching.batch_ids(df, size=size, partitions=8).collect()}
+    kept = sorted(i for i in ids if i is not None)
+    want = {b + 1: ";".join(kept[b * size:(b + 1) * size]) for b in range(math.ceil(len(kept) / size))}
+    assert got == want
