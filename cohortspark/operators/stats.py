@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cohortspark.functions import distributions as D
-from cohortspark.operators.series import Series, scan
+from cohortspark.operators.series import Series, join_on_keys, scan
 
 OK = "ok"
 
@@ -67,24 +67,44 @@ def _value_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     probs = [i / 64 for i in range(1, 64)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
     # one row per key: adaptive execution broadcasts it when it is small
-    c = counts.join(cuts, list(keys))
+    c = join_on_keys(counts, cuts, list(keys), "inner")
     return c.withColumn("_vb", F.size(F.filter("_cuts", lambda q: q <= F.col("value")))).drop("_cuts")
 
 
-def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float]) -> DataFrame:
+#: Keys with at most this many distinct values get their quantiles from
+#: Spark's exact ``percentile`` over (value, count) pairs, which holds one
+#: count per distinct value of a key in one task; keys with more are ranked
+#: by the bucketed running count instead.
+MAX_LOCAL_DISTINCT = 100_000
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float],
+                    max_local_distinct: int = MAX_LOCAL_DISTINCT) -> DataFrame:
     """Exact quantiles of ``value`` per key, interpolating linearly between
     order statistics at ``(n - 1) p`` (R's type 7).
 
-    Values are reduced to counts per distinct value and ranked by a bucketed
-    running count, so no task holds all values of a key. Returns the keys and
-    one column per name in ``probs``.
+    Values are first reduced to counts per distinct value. A key with at most
+    ``max_local_distinct`` distinct values is answered by ``percentile`` with
+    those counts as frequencies; a larger key is ranked by a bucketed running
+    count, so no task holds all values of a key. NULL keys form their own
+    group. Returns the keys and one column per name in ``probs``.
     """
     keys = list(keys)
     counts = (long.filter(F.col("value").isNotNull())
                   .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")))
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    tagged = join_on_keys(counts, totals, keys, "inner")
+    small = (tagged.filter(F.col("_d") <= max_local_distinct)
+                   .groupBy(*keys).agg(*[F.percentile("value", F.lit(p), F.col("_c")).alias(name)
+                                         for name, p in probs.items()]))
+    large = _ranked_quantiles(tagged.filter(F.col("_d") > max_local_distinct), keys, probs)
+    return small.unionByName(large)
+
+
+def _ranked_quantiles(counts: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles from ``(keys, value, _c, _n)`` rows by a running count over
+    values, bucketed so one key's values spread over many tasks."""
     c = scan(_value_buckets(counts, keys), Series(keys, ["value"], F.col("_vb")), cumsum={"_cum": "_c"})
-    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    c = c.join(totals, keys)
     aggs = []
     for name, p in probs.items():
         h = (F.col("_n") - 1) * p + 1
