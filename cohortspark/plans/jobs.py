@@ -83,11 +83,36 @@ def pregnancy_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.join(screen, "pie_id", "left_anti")
 
 
-def icu_lab_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time-weighted lab summaries of samples taken during intensive-care stays."""
+def icu_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intensive-care unit stays with a known end, written once:
+    ``pie_id, arrive_datetime, depart_datetime``."""
     stays = episodes.unit_stays(read_table(spark, tables_dir, "unit_transfers"))
     icu = stays.filter(F.col("location").isin(defs.ICU_UNITS) & F.col("depart_datetime").isNotNull())
-    icu = materialize(icu.select("pie_id", "arrive_datetime", "depart_datetime"), "icu_stays")
+    return materialize(icu.select("pie_id", "arrive_datetime", "depart_datetime"), "icu_stays")
+
+
+def icu_infusion_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-infusion exposure to anticoagulants, vasopressors and propofol
+    while in intensive care.
+
+    The infusion rows of :func:`infusion_exposure` are kept only when charted
+    within an intensive-care stay (ends included), then segmented and
+    summarised the same way; segment and summary tables are written.
+    """
+    rates = read_table(spark, tables_dir, "infusion_rates")
+    doses = read_table(spark, tables_dir, "scheduled_doses")
+    classes = read_table(spark, tables_dir, "drug_classes")
+    selected = cohort.select_infusions(rates, doses, classes,
+                                       defs.drug_definition(spark, defs.INFUSION_DEFINITION))
+    kept = interval_join(selected, icu_stays(spark, tables_dir), ["pie_id"], "med_datetime",
+                         "arrive_datetime", "depart_datetime", how="left_semi")
+    segments = write_table(episodes.infusion_segments(kept), "icu_infusion_exposure", "segments")
+    return write_table(measures.infusion_summary(segments), "icu_infusion_exposure", "summary")
+
+
+def icu_lab_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-weighted lab summaries of samples taken during intensive-care stays."""
+    icu = icu_stays(spark, tables_dir)
     labs = studies.lab_series(spark, tables_dir)
     kept = interval_join(labs, icu, ["pie_id"], "lab_datetime", "arrive_datetime", "depart_datetime",
                          how="left_semi")
