@@ -237,6 +237,12 @@ def service_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.service_stays(_t(spark, tables_dir, "service_transfers"))
 
 
+def service_transfers_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality report: service transfers recorded as ending after the
+    next transfer of the encounter started, with the overlap in hours."""
+    return episodes.overlapping_transfers(_t(spark, tables_dir, "service_transfers"))
+
+
 def vent_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ventilation episodes of every encounter."""
     return episodes.vent_episodes(_t(spark, tables_dir, "vent_events"), _t(spark, tables_dir, "visits"))
