@@ -148,6 +148,27 @@ def anticoagulation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(goals.join(flags, keys, "full"), "anticoagulation_profile", "profile")
 
 
+def inr_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraction of each encounter's INR series time spent inside its goal range.
+
+    The goal range of an encounter is the widest one its anticoagulation notes
+    document (lowest ``goal_low``, highest ``goal_high``); encounters without
+    both bounds are left out. Each INR sample carries the time since the
+    previous sample, and that time counts as in range when the sample lies in
+    ``[goal_low, goal_high]``. Returns ``pie_id, goal_low, goal_high,
+    total_dur, time_goal, perc_time`` (hours and a fraction).
+    """
+    goals = (notes.inr_goals(read_table(spark, tables_dir, "warfarin_notes"))
+                  .groupBy("pie_id").agg(F.min("goal_low").alias("goal_low"),
+                                         F.max("goal_high").alias("goal_high"))
+                  .filter(F.col("goal_low").isNotNull() & F.col("goal_high").isNotNull()))
+    inr = studies.lab_series(spark, tables_dir, ["inr"]).join(goals, "pie_id")
+    rows = measures.lab_runtime(inr)
+    in_range = [F.col("lab_result") >= F.col("goal_low"), F.col("lab_result") <= F.col("goal_high")]
+    out = measures.time_in_range(rows, in_range, ["pie_id", "goal_low", "goal_high"], "lab_datetime")
+    return out.select("pie_id", "goal_low", "goal_high", "total_dur", "time_goal", "perc_time")
+
+
 def read_extract_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every extract layout found in a folder of CSV files into typed,
     deduplicated, cleaned tables, write each as a table, and return one row
