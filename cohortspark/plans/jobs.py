@@ -25,6 +25,15 @@ def write_table(df: DataFrame, job: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _exposure_infusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infusion rows of anticoagulants, vasopressors and propofol that were not
+    also charted as scheduled doses."""
+    return cohort.select_infusions(read_table(spark, tables_dir, "infusion_rates"),
+                                   read_table(spark, tables_dir, "scheduled_doses"),
+                                   read_table(spark, tables_dir, "drug_classes"),
+                                   defs.drug_definition(spark, defs.INFUSION_DEFINITION))
+
+
 def infusion_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-infusion exposure to anticoagulants, vasopressors and propofol.
 
@@ -32,12 +41,8 @@ def infusion_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     defined drugs that were not also charted as scheduled doses, writes the
     segment table, and writes and returns the per-infusion summary.
     """
-    rates = read_table(spark, tables_dir, "infusion_rates")
-    doses = read_table(spark, tables_dir, "scheduled_doses")
-    classes = read_table(spark, tables_dir, "drug_classes")
-    selected = cohort.select_infusions(rates, doses, classes,
-                                       defs.drug_definition(spark, defs.INFUSION_DEFINITION))
-    segments = write_table(episodes.infusion_segments(selected), "infusion_exposure", "segments")
+    segments = write_table(episodes.infusion_segments(_exposure_infusions(spark, tables_dir)),
+                           "infusion_exposure", "segments")
     return write_table(measures.infusion_summary(segments), "infusion_exposure", "summary")
 
 
@@ -99,13 +104,8 @@ def icu_infusion_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     within an intensive-care stay (ends included), then segmented and
     summarised the same way; segment and summary tables are written.
     """
-    rates = read_table(spark, tables_dir, "infusion_rates")
-    doses = read_table(spark, tables_dir, "scheduled_doses")
-    classes = read_table(spark, tables_dir, "drug_classes")
-    selected = cohort.select_infusions(rates, doses, classes,
-                                       defs.drug_definition(spark, defs.INFUSION_DEFINITION))
-    kept = interval_join(selected, icu_stays(spark, tables_dir), ["pie_id"], "med_datetime",
-                         "arrive_datetime", "depart_datetime", how="left_semi")
+    kept = interval_join(_exposure_infusions(spark, tables_dir), icu_stays(spark, tables_dir), ["pie_id"],
+                         "med_datetime", "arrive_datetime", "depart_datetime", how="left_semi")
     segments = write_table(episodes.infusion_segments(kept), "icu_infusion_exposure", "segments")
     return write_table(measures.infusion_summary(segments), "icu_infusion_exposure", "summary")
 
