@@ -11,7 +11,7 @@ from cohortspark.plans import jobs, studies
 QUERIES = ["unit_stays", "service_stays", "vent_episodes", "lab_runtime", "trailing_count", "lab_changes",
            "within_intervals", "trapezoid_auc", "diagnosis_flags", "outpatient_med_flags", "classes_of_meds",
            "select_infusions", "renal_function", "numeric_summary", "rank_sum", "kruskal_wallis",
-           "pregnancy_exclusion"]
+           "pregnancy_exclusion", "icu_infusion_exposure", "service_transfers_overlap", "inr_time_in_range"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
