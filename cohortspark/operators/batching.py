@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.session import materialize
+
 
 def batch_ids(ids: DataFrame, id_col: str = "pie_id", size: int = 1000,
               partitions: int | None = None) -> DataFrame:
@@ -12,8 +14,9 @@ def batch_ids(ids: DataFrame, id_col: str = "pie_id", size: int = 1000,
     and join each batch's ids with ``;`` in order. Repeated ids are kept.
 
     Positions are global without a single-task sort: ids are range
-    partitioned, each partition numbers its own rows, and the running total of
-    partition sizes (one row per partition) offsets them.
+    partitioned and written to the shared folder, each partition numbers its
+    own rows, and the running total of partition sizes (one row per
+    partition) offsets them.
     """
     spark = ids.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -24,6 +27,9 @@ def batch_ids(ids: DataFrame, id_col: str = "pie_id", size: int = 1000,
             .withColumn("_row", F.monotonically_increasing_id())
             .repartitionByRange(n, "_id", "_row")
             .withColumn("_p", F.spark_partition_id()))
+    # written once, so partition sizes and row positions come from the same
+    # assignment even if the input would be recomputed differently
+    x = materialize(x, "batch_ids")
     sizes = x.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", F.coalesce(
         F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
