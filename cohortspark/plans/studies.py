@@ -243,6 +243,13 @@ def service_transfers_overlap(spark: SparkSession, tables_dir: str) -> DataFrame
     return episodes.overlapping_transfers(_t(spark, tables_dir, "service_transfers"))
 
 
+def unit_transfers_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality report: nurse-unit transfers recorded as departing after
+    the next arrival of the encounter, with the overlap in hours."""
+    return episodes.overlapping_transfers(_t(spark, tables_dir, "unit_transfers"), label="unit_to",
+                                          start="arrive_datetime", end="depart_datetime")
+
+
 def vent_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ventilation episodes of every encounter."""
     return episodes.vent_episodes(_t(spark, tables_dir, "vent_events"), _t(spark, tables_dir, "visits"))
