@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC times, adaptive execution with skew-join
 #: splitting, and ANSI arithmetic (operators use ``try_divide`` where a zero
@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Frees a written query's shuffle files as soon as its table is complete.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "cohortspark",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
@@ -62,6 +66,61 @@ def materialize(df, job: str = "stage"):
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """The folder of one job run: intermediate tables and the result table.
+
+    ``table`` writes a step's rows to the shared folder and reads them back, so
+    a lost executor never costs more than one step, and frees the step's
+    shuffle files. ``finish`` writes the result and deletes the intermediate
+    tables, which this run made itself.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = new_output_dir(spark, job)
+        self._made: list[str] = []
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the intermediate table ``name`` and read it back."""
+        path = self.folder(name)
+        self._write(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def folder(self, name: str) -> str:
+        """A path for files of this run that are deleted at the end."""
+        path = f"{self.path}/{name}"
+        self._made.append(path)
+        return path
+
+    def drop(self, name: str) -> None:
+        """Delete one intermediate table that no later step reads."""
+        path = f"{self.path}/{name}"
+        if path in self._made:
+            self._made.remove(path)
+            self._delete(path)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Write the result, delete the intermediate tables, return the result."""
+        path = f"{self.path}/result"
+        self._write(df, path)
+        for made in self._made:
+            self._delete(made)
+        self._made = []
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        previous = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, previous)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 _SHIPPED: set[str] = set()
 
 
