@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 def receivers(spark: SparkSession) -> int:
     """How many receivers records are dealt to: some per shuffle partition, so
     that partitions stay even, and more with a larger cluster setting."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def schema(fields: Iterable[str]) -> str:

@@ -30,6 +30,9 @@ from cohortspark.session import Workspace
 
 #: Orders of the prefix filter, and the share of n-grams that each counts first.
 ORDERS, COUNTED_SHARE = 2, 0.25
+#: An n-gram of more documents in one task counts as common everywhere.
+COMMON_IN_TASK = 64
+_COMMON = 1 << 40
 #: Documents of a group that are compared with as many others at once.
 BLOCK = 100
 #: Columns of the comparison matrix at once.
@@ -67,7 +70,12 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
 
 def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, ``order`` and ``gram`` for the n-grams by which documents can
-    meet: those in a document's prefix that another document has as well."""
+    meet: those in a document's prefix that another document has as well.
+
+    A task counts n-grams of many of its own documents as common itself and
+    sends other tasks one record about each, so no task gets all of a common
+    n-gram's documents.
+    """
     parts, spark = packed.receivers(texts.sparkSession), texts.sparkSession
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +85,15 @@ def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             gram, doc, spare = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            return packed.deal(mix(gram), parts, gram=gram, doc=doc, spare=spare)
+            order = np.argsort(gram, kind="stable")
+            gram, doc, spare = gram[order], doc[order], spare[order]
+            starts, lengths = packed.runs(gram)
+            common = np.repeat(lengths > COMMON_IN_TASK, lengths)
+            told = starts[lengths > COMMON_IN_TASK]
+            state = np.concatenate([common.astype(np.int8), np.full(len(told), 2, np.int8)])
+            to = np.concatenate([np.where(common, mix(doc.astype(np.uint64)), mix(gram)), mix(gram[told])])
+            gram, doc, spare = (np.concatenate([c, c[told]]) for c in (gram, doc, spare))
+            return packed.deal(to, parts, gram=gram, doc=doc, spare=spare, state=state)
 
         waiting = 0
         for part, data, offsets in slices(batches, "text"):
@@ -102,33 +118,32 @@ def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
             yield flush()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = packed.gather(batches, gram="<u8", doc="<i8", spare="<i4")
-        order = np.argsort(got["gram"], kind="stable")
-        got = {f: v[order] for f, v in got.items()}
-        _, lengths = packed.runs(got["gram"])
-        common = np.repeat(lengths, lengths)
-        shared = common > 1
-        if shared.any():
-            doc = got["doc"][shared]
-            yield packed.deal(mix(doc.astype(np.uint64)), parts, gram=got["gram"][shared], doc=doc,
-                              spare=got["spare"][shared], common=common[shared].astype(np.int64))
+        for got in packed.per_receiver(batches, gram="<u8", doc="<i8", spare="<i4", state="i1"):
+            order = np.lexsort((got["gram"], got["state"] == 1))
+            got = {f: v[order] for f, v in got.items()}
+            settled = got["state"] == 1
+            starts, lengths = packed.runs(got["gram"], settled)
+            told = np.maximum.reduceat(got["state"], starts) > 0 if len(starts) else lengths > 0
+            common = np.repeat(np.where(told, _COMMON, lengths), lengths)
+            shared = (common > 1) & (got["state"] != 2)
+            if shared.any():
+                doc = got["doc"][shared]
+                yield packed.deal(mix(doc.astype(np.uint64)), parts, gram=got["gram"][shared], doc=doc,
+                                  spare=got["spare"][shared], common=common[shared].astype(np.int64))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = packed.gather(batches, gram="<u8", doc="<i8", spare="<i4", common="<i8")
-        which = (got["gram"] & np.uint64(1)).astype(np.int64)
-        order = np.lexsort((got["gram"], got["common"], which, got["doc"]))
-        got, which = {f: v[order] for f, v in got.items()}, which[order]
-        starts, lengths = packed.runs(got["doc"], which)
-        rank = np.arange(len(order)) - np.repeat(starts, lengths)
-        chosen = rank < np.repeat(lengths - got["spare"][starts], lengths) if len(starts) else rank < 0
-        for at in range(0, len(order), 100_000):
-            cut = slice(at, at + 100_000)
-            keep = chosen[cut]
+        for got in packed.per_receiver(batches, gram="<u8", doc="<i8", spare="<i4", common="<i8"):
+            which = (got["gram"] & np.uint64(1)).astype(np.int64)
+            order = np.lexsort((got["gram"], got["common"], which, got["doc"]))
+            got, which = {f: v[order] for f, v in got.items()}, which[order]
+            starts, lengths = packed.runs(got["doc"], which)
+            rank = np.arange(len(order)) - np.repeat(starts, lengths)
+            chosen = np.flatnonzero(rank < np.repeat(lengths - got["spare"][starts], lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(got["doc"][cut][keep]), pa.array(which[cut][keep]), pa.array(got["gram"][cut][keep].view(np.int64))],
+                [pa.array(got["doc"][chosen]), pa.array(which[chosen]), pa.array(got["gram"][chosen].view(np.int64))],
                 names=["doc_id", "order", "gram"])
 
-    sent = packed.to_receivers(texts.mapInArrow(send, packed.schema(["gram", "doc", "spare"])))
+    sent = packed.to_receivers(texts.mapInArrow(send, packed.schema(["gram", "doc", "spare", "state"])))
     counted = packed.to_receivers(sent.mapInArrow(count, packed.schema(["gram", "doc", "spare", "common"])))
     return counted.mapInArrow(choose, "doc_id long, order long, gram long")
 
