@@ -13,6 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Records that a task holds before it sends them.
+HELD = 2_000_000
+
+
 def receivers(spark: SparkSession) -> int:
     """How many receivers records are dealt to: some per shuffle partition, so
     that partitions stay even, and more with a larger cluster setting."""
@@ -24,7 +28,7 @@ def schema(fields: Iterable[str]) -> str:
     return "receiver int, " + ", ".join(f"{f} binary" for f in fields)
 
 
-def deal(to: np.ndarray, parts: int, /, **fields: np.ndarray) -> pa.RecordBatch:
+def deal(to: np.ndarray, parts: int, **fields: np.ndarray) -> pa.RecordBatch:
     """Records as one row per receiver; records with equal ``to`` have the same one."""
     to = ((to >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(to, kind="stable")
@@ -38,6 +42,25 @@ def deal(to: np.ndarray, parts: int, /, **fields: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["receiver", *fields])
 
 
+def deal_all(records: Iterable[dict[str, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal groups of records (field ``to`` and others) a task makes one after
+    the other, several groups at once, so that rows stay few."""
+    held: list[dict[str, np.ndarray]] = []
+    waiting = 0
+    for group in records:
+        held.append(group)
+        waiting += len(group["to"])
+        if waiting > HELD:
+            yield deal(**_joined(held), parts=parts)
+            held, waiting = [], 0
+    if waiting:
+        yield deal(**_joined(held), parts=parts)
+
+
+def _joined(groups: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {f: np.concatenate([g[f] for g in groups]) for f in groups[0]}
+
+
 def gather(batches: Iterator[pa.RecordBatch], **kinds: str) -> dict[str, np.ndarray]:
     """All records of the packed rows in ``batches``, by field."""
     parts: dict[str, list[np.ndarray]] = {f: [] for f in kinds}

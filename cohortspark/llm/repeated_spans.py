@@ -30,8 +30,6 @@ WIDTH = 50
 #: Bytes of the short substrings by whose hashes windows are filed.
 _PIECE = 20
 _DIGIT = 8
-#: Records that a task holds before it sends them.
-_HELD = 2_000_000
 
 
 def _window_keys(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +78,13 @@ def _shared_keys(texts: DataFrame, width: int) -> DataFrame:
                 distinct = np.unique(keys[own][valid[own]])
                 held.append((distinct, np.full(len(distinct), doc)))
                 waiting += len(distinct)
-            if waiting > _HELD:
+            if waiting > packed.HELD:
                 yield flush()
                 held, waiting = [], 0
         if held:
             yield flush()
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for got in packed.per_receiver(batches, key="<u8", doc="<i8", known="i1"):
             settled, asked = got["known"] == 1, got["known"] != 1
             key, doc, known = (got[f][asked] for f in ("key", "doc", "known"))
@@ -95,8 +93,10 @@ def _shared_keys(texts: DataFrame, width: int) -> DataFrame:
             starts, lengths = packed.runs(key)
             found = np.repeat(lengths > 1, lengths) & (known == 0)
             key, doc = np.concatenate([got["key"][settled], key[found]]), np.concatenate([got["doc"][settled], doc[found]])
-            if len(key):
-                yield packed.deal(mix(doc.astype(np.uint64)), parts, key=key, doc=doc)
+            yield {"to": mix(doc.astype(np.uint64)), "key": key, "doc": doc}
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed.deal_all(answers(batches), parts)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for got in packed.per_receiver(batches, key="<u8", doc="<i8"):
@@ -183,13 +183,13 @@ def _repeats(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
             held.append((keys[begin], part.column("doc_id").to_numpy()[owner[first]], begin - offsets[owner[first]], count,
                          span_hashes(data, begin, begin + count + width - 1), data[packed.ragged(begin, count + width - 1)]))
             waiting += len(held[-1][-1])
-            if waiting > 8 * _HELD:
+            if waiting > 8 * packed.HELD:
                 yield flush()
                 held, waiting = [], 0
         if held:
             yield flush()
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for got in packed.per_receiver(batches, doc="<i8", start="<i8", count="<i8", known="i1", text="u1"):
             settled = got["known"] == 1
             doc, start, count = (got[f][~settled] for f in ("doc", "start", "count"))
@@ -204,10 +204,11 @@ def _repeats(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
             begin = at[first]
             place = start[segment[begin]] + begin - (np.cumsum(count) - count)[segment[begin]]
             doc = np.concatenate([got["doc"][settled], doc[segment[begin]]])
-            if len(doc):
-                yield packed.deal(mix(doc.astype(np.uint64)), parts, doc=doc,
-                                  start=np.concatenate([got["start"][settled], place]),
-                                  count=np.concatenate([got["count"][settled], counts]))
+            yield {"to": mix(doc.astype(np.uint64)), "doc": doc, "start": np.concatenate([got["start"][settled], place]),
+                   "count": np.concatenate([got["count"][settled], counts])}
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed.deal_all(sorted_runs(batches), parts)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for got in packed.per_receiver(batches, doc="<i8", start="<i8", count="<i8"):

@@ -111,13 +111,13 @@ def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     tagged = (chosen << np.uint64(1)) | np.uint64(order)
                     held.append((tagged, np.full(len(chosen), doc), np.full(len(chosen), spare, np.int32)))
                     waiting += len(chosen)
-            if waiting > 2_000_000:
+            if waiting > packed.HELD:
                 yield flush()
                 waiting = 0
         if held:
             yield flush()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for got in packed.per_receiver(batches, gram="<u8", doc="<i8", spare="<i4", state="i1"):
             order = np.lexsort((got["gram"], got["state"] == 1))
             got = {f: v[order] for f, v in got.items()}
@@ -126,10 +126,12 @@ def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
             told = np.maximum.reduceat(got["state"], starts) > 0 if len(starts) else lengths > 0
             common = np.repeat(np.where(told, _COMMON, lengths), lengths)
             shared = (common > 1) & (got["state"] != 2)
-            if shared.any():
-                doc = got["doc"][shared]
-                yield packed.deal(mix(doc.astype(np.uint64)), parts, gram=got["gram"][shared], doc=doc,
-                                  spare=got["spare"][shared], common=common[shared].astype(np.int64))
+            doc = got["doc"][shared]
+            yield {"to": mix(doc.astype(np.uint64)), "gram": got["gram"][shared], "doc": doc,
+                   "spare": got["spare"][shared], "common": common[shared].astype(np.int64)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed.deal_all(counted(batches), parts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for got in packed.per_receiver(batches, gram="<u8", doc="<i8", spare="<i4", common="<i8"):
@@ -144,8 +146,8 @@ def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 names=["doc_id", "order", "gram"])
 
     sent = packed.to_receivers(texts.mapInArrow(send, packed.schema(["gram", "doc", "spare", "state"])))
-    counted = packed.to_receivers(sent.mapInArrow(count, packed.schema(["gram", "doc", "spare", "common"])))
-    return counted.mapInArrow(choose, "doc_id long, order long, gram long")
+    answered = packed.to_receivers(sent.mapInArrow(count, packed.schema(["gram", "doc", "spare", "common"])))
+    return answered.mapInArrow(choose, "doc_id long, order long, gram long")
 
 
 def _groups(prefixes: DataFrame, work: Workspace) -> DataFrame:
