@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.sizing import broadcast_if_small
 
 DICTIONARY_COLUMNS = ["icd_code", "icd_description", "ccs_code", "ccs_description"]
 
@@ -28,7 +27,7 @@ def dictionary_for(code_dictionary: DataFrame, icd_version: int = 9,
 
 def _codes_frame(codes: DataFrame | Sequence[str], code_col: str) -> DataFrame | list[str]:
     if isinstance(codes, DataFrame):
-        return codes.select(F.col(code_col).alias("_code"))
+        return codes.select(F.col(code_col).alias("_code")).distinct()
     return [c for c in codes if c is not None]
 
 
@@ -76,8 +75,7 @@ def classes_of_meds(drug_classes: DataFrame, names: DataFrame | Sequence[str],
     """Drug-class rows whose drug name contains a match of any given name.
 
     Names are read as regular expressions and case is ignored; a row appears
-    once however many names match it. When names come as a DataFrame the
-    (small, fixed) class table is broadcast and the names stay distributed.
+    once however many names match it.
     """
     if not isinstance(names, DataFrame):
         pats = [n for n in names if n is not None]
@@ -86,7 +84,7 @@ def classes_of_meds(drug_classes: DataFrame, names: DataFrame | Sequence[str],
         return (drug_classes.filter(F.col("med_name").rlike("(?i)(" + "|".join(pats) + ")"))
                 .select("med_class", "med_name").distinct())
     given = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
-    matched = broadcast_if_small(drug_classes).join(
+    matched = drug_classes.join(
         given, F.expr("med_name rlike concat('(?i)', _name)"), "inner")
     return matched.select("med_class", "med_name").distinct()
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cohortspark.functions.numeric import blank_to_null
 from cohortspark.functions.time import DAY_MICROS
 from cohortspark.operators.series import interval_join
-from cohortspark.operators.sizing import broadcast_if_small
 
 #: Diagnosis types that are not final and are left out of flags.
 UNCONFIRMED_TYPES = ("Admitting", "Working")
@@ -83,32 +82,32 @@ def outpatient_med_flags(home_meds: DataFrame, drug_classes: DataFrame, definiti
     labels = members.unionByName(single)
     kept = (home_meds.filter(F.col("med_type") == med_type)
                      .select("pie_id", F.lower("med").alias("med_name")))
-    tagged = kept.join(broadcast_if_small(labels), "med_name", "left")
+    tagged = kept.join(labels, "med_name", "left")
     flags = tagged.groupBy("pie_id").agg(
         *[F.coalesce(F.bool_or(F.col("_label") == n), F.lit(False)).alias(flag_name(n)) for n in order])
     return complete_cohort(flags, study_ids) if study_ids is not None else flags
 
 
 def drugs_of_group(definition: DataFrame, drug_classes: DataFrame, group: str) -> DataFrame:
-    """Lower-case drug names named in a drug definition's ``group`` rows,
+    """Drug names named in a drug definition's ``group`` rows,
     directly (type ``med``) or through a class (type ``class``)."""
     rows = definition.filter(F.col("group") == group)
     by_class = (rows.filter(F.col("type") == "class")
                     .join(drug_classes, F.col("name") == F.col("med_class"), "inner")
-                    .select(F.lower("med_name").alias("_drug")))
-    direct = rows.filter(F.col("type") == "med").select(F.lower("name").alias("_drug"))
+                    .select(F.col("med_name").alias("_drug")))
+    direct = rows.filter(F.col("type") == "med").select(F.col("name").alias("_drug"))
     return by_class.unionByName(direct).distinct()
 
 
 def select_scheduled_meds(doses: DataFrame, drug_classes: DataFrame, definition: DataFrame) -> DataFrame:
     """Scheduled doses of the drugs in the definition's ``sched`` rows.
 
-    Drug names are lower-cased and must equal a defined drug exactly; other
+    Drug names are lower-cased and must then equal a defined name exactly, case included; other
     columns are unchanged and repeated rows kept.
     """
     drugs = drugs_of_group(definition, drug_classes, "sched")
     x = doses.withColumn("med", F.lower("med"))
-    return x.join(broadcast_if_small(drugs), x["med"] == drugs["_drug"], "left_semi")
+    return x.join(drugs, x["med"] == drugs["_drug"], "left_semi")
 
 
 def select_infusions(rates: DataFrame, doses: DataFrame, drug_classes: DataFrame,
@@ -123,7 +122,7 @@ def select_infusions(rates: DataFrame, doses: DataFrame, drug_classes: DataFrame
     x = rates.join(dose_ids, "event_id", "left_anti").select(*rates.columns)
     x = x.withColumns({"med": F.lower("med"), "med_rate_units": blank_to_null(F.col("med_rate_units"))})
     drugs = drugs_of_group(definition, drug_classes, "cont")
-    return x.join(broadcast_if_small(drugs), x["med"] == drugs["_drug"], "left_semi")
+    return x.join(drugs, x["med"] == drugs["_drug"], "left_semi")
 
 
 def within_intervals(events: DataFrame, intervals: DataFrame, prior_days: float = 0,
@@ -156,7 +155,7 @@ def pregnancy_screen(labs: DataFrame, coded: Sequence[tuple[DataFrame, DataFrame
     for diagnoses, dictionary in coded:
         codes = dictionary.filter(F.col("ccs_code").try_cast("int").isin(PREGNANCY_CCS)).select(
             F.col("icd_code").alias("diag_code"))
-        hits = final_diagnoses(diagnoses).join(broadcast_if_small(codes), "diag_code", "left_semi")
+        hits = final_diagnoses(diagnoses).join(codes, "diag_code", "left_semi")
         parts.append(hits.select("pie_id").distinct())
     parts.append(labs.filter(F.col("lab_result") == positive).select("pie_id"))
     out = parts[0]

@@ -7,16 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lone INR goals widened to a range: (pattern of the whole text, range).
-LONE_GOALS = [
-    (r"^1\.[5-9]$", "1.5-2"),
-    (r"^2$", "1.5-2.5"),
-    (r"^2\.[1-4]$", "2-2.5"),
-    (r"^2\.5$", "2-3"),
-    (r"^2\.[6-9]$", "2.5-3"),
-    (r"^3$", "2.5-3.5"),
-    (r"^3\.5$", "3-4"),
-]
+#: A lone goal stands for a range: (goals from, goals to, low, high), ends included.
+LONE_GOALS = [(1.5, 1.9, 1.5, 2.0), (2.0, 2.0, 1.5, 2.5), (2.1, 2.4, 2.0, 2.5), (2.5, 2.5, 2.0, 3.0),
+              (2.6, 2.9, 2.5, 3.0), (3.0, 3.0, 2.5, 3.5), (3.5, 3.5, 3.0, 4.0)]
+#: The other end of a goal that is given as a bound only.
+LOWEST_GOAL, HIGHEST_GOAL = 1.5, 3.5
 
 #: Indication flags: each is true when the text, case ignored, matches.
 INDICATION_PATTERNS = {
@@ -40,52 +35,47 @@ def _kept(notes: DataFrame, event: str) -> DataFrame:
                         & F.col("warfarin_result").isNotNull() & (F.col("warfarin_result") != ""))
 
 
-def clean_inr_text(text: Column) -> Column:
-    """Rewrite free-text INR goals towards ``low-high``.
+def _goal_numbers(text: Column) -> Column:
+    """The numbers of a goal text as INR values, remarks in brackets left out.
 
-    In order, ignoring case: drop ``INR``, ``Goal``, ``-.``, ``=`` and any
-    parenthesised part; reduce ``..`` to ``.``; turn ``--``, ``to`` and ``/``
-    into a dash; in text without a dash, read a space between two numbers, or
-    a 0 between runs of 1-9 and dots, as the dash; ``>``/``above``/``greater
-    (than)`` x gives x-3.5 and ``<``/``below``/``less (than)`` x gives 1.5-x;
-    then a lone value is widened (see :data:`LONE_GOALS`).
+    Values typed without their point are scaled (``25`` is 2.5, ``300`` is 3),
+    and a 0 typed for the dash parts two digits (``203`` is 2 and 3).
     """
-    t = F.regexp_replace(text, r"(?i)INR|Goal|-\.|\(.*\)|=", "")
-    t = F.regexp_replace(t, r"\.\.", ".")
-    t = F.regexp_replace(t, r"(?i)--|to|/", "-")
-    spaced = F.regexp_replace(t, r"([0-9.]+) ([0-9.]+)", "$1-$2")
-    t = F.when(t.contains("-"), t).otherwise(spaced)
-    zeroed = F.regexp_replace(t, r"([1-9.]+)0([1-9.]+)", "$1-$2")
-    t = F.when(t.contains("-"), t).otherwise(zeroed)
-    t = F.regexp_replace(t, r"(?i)(>|above|greater)( than)? ?([0-9.]+)", "$3-3.5")
-    t = F.regexp_replace(t, r"(?i)(<|below|less)( than)? ?([0-9.]+)", "1.5-$3")
-    t = F.trim(t)
-    for pattern, goal in LONE_GOALS:
-        t = F.regexp_replace(t, pattern, goal)
-    return t
-
-
-def _scale(bound: Column) -> Column:
-    b = F.when(bound >= 100, bound / 100).otherwise(bound)
-    return F.when(b >= 10, b / 10).otherwise(b)
+    plain = F.replace(F.regexp_replace(text, r"\([^)]*\)", " "), F.lit(".."), F.lit("."))
+    parted = F.regexp_replace(plain, r"\b([1-9])0([1-9])\b", "$1 $2")
+    numbers = F.transform(F.regexp_extract_all(parted, F.lit(r"\d+(?:\.\d+)?"), F.lit(0)), lambda n: n.cast("double"))
+    return F.transform(numbers, lambda n: F.when(n >= 100, n / 100).when(n >= 10, n / 10).otherwise(n))
+
+
+def _goal_range(numbers: Column, text: Column) -> Column:
+    """Low and high from a text's numbers: the first two, or one and its bound
+    word, or the range that a lone goal stands for."""
+    def pair(low: Column, high: Column) -> Column:
+        return F.struct(low.cast("double").alias("low"), high.cast("double").alias("high"))
+
+    first = F.get(numbers, F.lit(0))
+    goal = (F.when(F.size(numbers) >= 2, pair(first, F.get(numbers, F.lit(1))))
+            .when(F.size(numbers) == 0, None)
+            .when(text.rlike("(?i)>|above|greater|over"), pair(first, F.lit(HIGHEST_GOAL)))
+            .when(text.rlike("(?i)<|below|less|under"), pair(F.lit(LOWEST_GOAL), first)))
+    for start, end, low, high in LONE_GOALS:
+        goal = goal.when(first.between(start, end), pair(F.lit(low), F.lit(high)))
+    return goal
 
 
 def inr_goals(notes: DataFrame) -> DataFrame:
     """Numeric ``goal_low`` and ``goal_high`` from the free-text INR ranges.
 
     Keeps ``inr range`` rows (event compared lower-cased) with a non-empty
-    result. After :func:`clean_inr_text`, the first ``number-number`` (at most
-    one space each side of the dash) gives the bounds, else both are NULL; a
-    bound of 100 or more is divided by 100, then one of 10 or more by 10
-    (``25-35`` reads 2.5-3.5). Event and text columns are dropped.
+    result. Both bounds are NULL when the text gives no range. Event and text
+    columns are dropped.
     """
-    x = _kept(notes, "inr range")
-    t = clean_inr_text(F.col("warfarin_result"))
-    pat = r"([0-9.]+) ?- ?([0-9.]+)"
-    low = F.regexp_extract(t, pat, 1).try_cast("double")
-    high = F.regexp_extract(t, pat, 2).try_cast("double")
+    text = F.col("warfarin_result")
+    # the one-element array binds the numbers, so each text is parsed once
+    goal = F.transform(F.array(_goal_numbers(text)), lambda numbers: _goal_range(numbers, text))[0]
     rest = [c for c in notes.columns if c not in ("warfarin_event", "warfarin_result")]
-    return x.select(*rest, _scale(low).alias("goal_low"), _scale(high).alias("goal_high"))
+    return (_kept(notes, "inr range").select(*rest, goal.alias("_goal"))
+            .select(*rest, F.col("_goal.low").alias("goal_low"), F.col("_goal.high").alias("goal_high")))
 
 
 def indication_flags(notes: DataFrame, patterns: Mapping[str, str] = INDICATION_PATTERNS) -> DataFrame:

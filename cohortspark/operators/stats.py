@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cohortspark.functions import distributions as D
-from cohortspark.operators.series import Series, join_on_keys, scan
+from cohortspark.operators.series import join_on_keys
+from cohortspark.session import materialize
 
 OK = "ok"
 
@@ -61,50 +62,38 @@ def poly(coefs: Sequence[float], x: Column) -> Column:
 
 # ----------------------------------------------------------- descriptives
 
-def _value_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_vb``, a bucket that never decreases with ``value`` within a key,
-    cut at approximate quantiles so one key's values spread over many tasks."""
-    probs = [i / 64 for i in range(1, 64)]
-    cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
-    # one row per key: adaptive execution broadcasts it when it is small
-    c = join_on_keys(counts, cuts, list(keys), "inner")
-    return c.withColumn("_vb", F.size(F.filter("_cuts", lambda q: q <= F.col("value")))).drop("_cuts")
+def running_counts(counts: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
+    """Add ``_cum``, the running sum of ``count_col`` over a key's values, to rows
+    of one count per (key, value).
 
-
-#: Keys with at most this many distinct values get their quantiles from
-#: Spark's exact ``percentile`` over (value, count) pairs, which holds one
-#: count per distinct value of a key in one task; keys with more are ranked
-#: by the bucketed running count instead.
-MAX_LOCAL_DISTINCT = 100_000
+    The rows are range-partitioned by key and value, so a key of any size spreads
+    over as many tasks as it needs; each task's sums start from the totals of the
+    key's earlier ranges. The ranges are written once, so both steps see the same.
+    """
+    keys = list(keys)
+    ranged = materialize(counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*keys, "_range").agg(F.sum(count_col).alias("_total"))
+              .select(*keys, "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy(*keys, "_range").orderBy("value")
+    summed = ranged.withColumn("_part", F.sum(count_col).over(within))
+    return (join_on_keys(summed, starts, [*keys, "_range"], "inner")
+            .withColumn("_cum", F.col("_start") + F.col("_part")).drop("_start", "_part", "_range"))
 
 
-def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float],
-                    max_local_distinct: int = MAX_LOCAL_DISTINCT) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float]) -> DataFrame:
     """Exact quantiles of ``value`` per key, interpolating linearly between
     order statistics at ``(n - 1) p`` (R's type 7).
 
-    Values are first reduced to counts per distinct value. A key with at most
-    ``max_local_distinct`` distinct values is answered by ``percentile`` with
-    those counts as frequencies; a larger key is ranked by a bucketed running
-    count, so no task holds all values of a key. NULL keys form their own
-    group. Returns the keys and one column per name in ``probs``.
+    Values are reduced to counts per distinct value, which are then ranked by
+    :func:`running_counts`. NULL keys form their own group. Returns the keys and
+    one column per name in ``probs``.
     """
     keys = list(keys)
     counts = (long.filter(F.col("value").isNotNull())
                   .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")))
-    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
-    tagged = join_on_keys(counts, totals, keys, "inner")
-    small = (tagged.filter(F.col("_d") <= max_local_distinct)
-                   .groupBy(*keys).agg(*[F.percentile("value", F.lit(p), F.col("_c")).alias(name)
-                                         for name, p in probs.items()]))
-    large = _ranked_quantiles(tagged.filter(F.col("_d") > max_local_distinct), keys, probs)
-    return small.unionByName(large)
-
-
-def _ranked_quantiles(counts: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
-    """Quantiles from ``(keys, value, _c, _n)`` rows by a running count over
-    values, bucketed so one key's values spread over many tasks."""
-    c = scan(_value_buckets(counts, keys), Series(keys, ["value"], F.col("_vb")), cumsum={"_cum": "_c"})
+    ranked = running_counts(counts, keys, "_c")
+    c = join_on_keys(ranked, ranked.groupBy(*keys).agg(F.max("_cum").alias("_n")), keys, "inner")
     aggs = []
     for name, p in probs.items():
         h = (F.col("_n") - 1) * p + 1
@@ -319,14 +308,13 @@ def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group") ->
 def midranks(values: DataFrame) -> DataFrame:
     """Joint midranks per variable of ``variable, value`` rows (NULLs dropped).
 
-    Values are first reduced to counts per distinct value; the running count
-    over sorted values is a bucketed scan, with buckets cut at approximate
-    quantiles so a single variable spreads over many tasks. Returns
+    Values are first reduced to counts per distinct value; their running
+    count (:func:`running_counts`) gives the ranks. Returns
     ``variable, value, ties, rank``.
     """
     counts = (values.filter(F.col("value").isNotNull())
                     .groupBy("variable", "value").agg(F.count(F.lit(1)).alias("ties")))
-    c = scan(_value_buckets(counts, ["variable"]), Series(["variable"], ["value"], F.col("_vb")), cumsum={"_cum": "ties"})
+    c = running_counts(counts, ["variable"], "ties")
     return c.select("variable", "value", "ties",
                     (F.col("_cum") - (F.col("ties") - 1) / 2.0).alias("rank"))
 

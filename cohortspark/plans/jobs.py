@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cohortspark.operators import batching, codes, cohort, episodes, measures, notes
 from cohortspark.operators import stats as S
 from cohortspark.operators.series import interval_join
-from cohortspark.operators.sizing import broadcast_if_small
 from cohortspark.plans import definitions as defs
 from cohortspark.plans import studies
 from cohortspark.session import materialize, new_output_dir
@@ -68,7 +67,7 @@ def cohort_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
         dx = codes.dictionary_for(read_table(spark, tables_dir, "code_dictionary"), version, False)
         expanded = codes.expand_codes(dx, definition).select("disease_state", F.col("icd_code").alias("diag_code"))
         diag = cohort.final_diagnoses(studies.diagnoses_of_version(spark, tables_dir, version))
-        matched.append(diag.join(broadcast_if_small(expanded), "diag_code").select("pie_id", "disease_state"))
+        matched.append(diag.join(expanded, "diag_code").select("pie_id", "disease_state"))
     hits = matched[0].unionByName(matched[1])
     flags = hits.groupBy("pie_id").agg(
         *[F.bool_or(F.col("disease_state") == s).alias(s) for s in defs.state_order(with_singles=False)])
@@ -196,7 +195,7 @@ def save_and_load_tables(spark: SparkSession, tables_dir: str, pattern: str = "v
     replacing an earlier snapshot of its name), load every snapshot back by
     name, and return ``table_name, rows`` per loaded table."""
     target = target_dir or new_output_dir(spark, "snapshots")
-    tables = {n: read_table(spark, tables_dir, n) for n in SNAPSHOT_TABLES}
+    tables = {n: spark.read.parquet(f"{tables_dir}/{n}.parquet") for n in SNAPSHOT_TABLES}
     snapshots.save_tables(tables, target, pattern)
     loaded = snapshots.load_tables(spark, target)
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")

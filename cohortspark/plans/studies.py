@@ -437,8 +437,12 @@ def summary_table_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Odds ratios of in-hospital death by age, length of stay and sex."""
-    return regression_fit(spark, tables_dir)[0]
+    """Odds ratios of in-hospital death by age, length of stay and sex.
+
+    Writes the table of fit statistics beside the returned table of terms."""
+    terms, fit = regression_fit(spark, tables_dir)
+    materialize(fit, "regression_fit")
+    return materialize(terms, "regression_terms")
 
 
 def regression_fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

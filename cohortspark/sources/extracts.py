@@ -9,6 +9,7 @@ are stacked by column name.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -29,12 +30,24 @@ _READ_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "tr
 
 
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in the header line of one CSV file (a one-line read)."""
-    return tuple(spark.read.options(**_READ_OPTIONS).csv(path).columns)
+    """The column names in the header line of one CSV file, plain or compressed.
+
+    Only that line is read, through the file system and without a Spark job."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+        plain = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    names = next(csv.reader([line or ""], skipinitialspace=True), [])
+    return tuple(name.strip() or f"_c{i}" for i, name in enumerate(names))
 
 
 def _missing_to_null(c: str) -> Column:
-    v = F.col(f"`{c}`")
+    v = F.trim(F.col(f"`{c}`"))
     return F.when(~v.isin(*MISSING_VALUES), v).alias(c)
 
 

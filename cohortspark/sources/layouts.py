@@ -41,16 +41,16 @@ def _blank_null(*cols: str) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in cols})
 
 
-#: Blood products, matched case-sensitively in this order; the match runs to
-#: the end of the text and any prefix stays.
-BLOOD_PRODUCTS = [("Cryo(.*)", "cryo"), ("FFP(.*)", "ffp"), ("(P)?RBC(.*)", "prbc"), ("Platelet(.*)", "platelet")]
+#: Blood products by the word that starts their name in the raw text.
+BLOOD_PRODUCTS = {"Cryo": "cryo", "FFP": "ffp", "PRBC": "prbc", "RBC": "prbc", "Platelet": "platelet"}
 
 
 def _clean_blood(df: DataFrame) -> DataFrame:
-    c: Column = F.col("blood_prod")
-    for pattern, product in BLOOD_PRODUCTS:
-        c = F.regexp_replace(c, pattern, product)
-    return df.withColumn("blood_prod", c)
+    """Name each product by its kind; text before the name stays."""
+    name: Column = F.col("blood_prod")
+    for word, kind in BLOOD_PRODUCTS.items():
+        name = F.when(name.contains(word), F.concat(F.substring_index(name, word, 1), F.lit(kind))).otherwise(name)
+    return df.withColumn("blood_prod", name)
 
 
 def _clean_cost(df: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def test_inr_goal_examples(spark):
     # made-up note texts for the test
     cases = {"2.0-3.0": (2, 3), "INR 2-3": (2, 3), "2 to 3": (2, 3), "200-300": (2, 3), "2.5": (2, 3),
              "25-35": (2.5, 3.5), "3": (2.5, 3.5), ">2": (2, 3.5), "<3": (1.5, 3), "see note": (None, None),
-             "2.0": (None, None), "2-3": (2, 3), "2 3": (2, 3), "203": (2, 3), "greater than 2": (2, 3.5),
+             "2.0": (1.5, 2.5), "2-3 (since 2015)": (2, 3), "2-3": (2, 3), "2 3": (2, 3), "203": (2, 3), "greater than 2": (2, 3.5),
              "Goal 2.5": (2, 3)}
     rows = [("e1", at(i), "INR Range", text) for i, text in enumerate(cases)]
     df = spark.createDataFrame(rows, "pie_id string, warfarin_datetime timestamp, warfarin_event string, warfarin_result string")
@@ -81,3 +81,37 @@ def test_snapshots_round_trip_as_bags(spark, scratch):
     assert list(loaded) == ["visits"]
     assert loaded["visits"].schema == visits.schema or loaded["visits"].dtypes == visits.dtypes
     assert_same_rows(loaded["visits"].collect(), visits.collect(), visits.columns)
+
+
+def test_drug_selection_compares_defined_names_exactly(spark):
+    # made-up doses and definition for the test
+    from cohortspark.operators import cohort
+
+    doses = spark.createDataFrame([("e1", "Heparin"), ("e2", "warfarin")], "pie_id string, med string")
+    classes = spark.createDataFrame([], "med_class string, med_name string")
+    definition = spark.createDataFrame([("Heparin", "med", "sched"), ("warfarin", "med", "sched")],
+                                       "name string, type string, group string")
+    got = cohort.select_scheduled_meds(doses, classes, definition).collect()
+    assert [(r.pie_id, r.med) for r in got] == [("e2", "warfarin")]
+
+
+def test_quoted_fields_are_trimmed(spark, scratch):
+    # made-up file for the test: padded and blank quoted fields, columns in any order
+    import os
+
+    from cohortspark.sources.extracts import read_csv_files
+
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w") as file:
+        file.write('x, "y"\n" 2, to 3 ","  "\nNA,b\n')
+    rows = read_csv_files(spark, [path]).collect()
+    assert [(r.x, r.y) for r in rows] == [("2, to 3", None), (None, "b")]
+
+
+def test_blood_products_keep_what_stands_before_the_name(spark):
+    from cohortspark.sources.layouts import layout
+
+    cases = {"Washed RBC Leukoreduced": "Washed prbc", "PRBC": "prbc", "FFP Thawed": "ffp", "Cryo x": "cryo",
+             "Platelet Apheresis": "platelet", "Albumin": "Albumin"}
+    df = spark.createDataFrame([(k, k) for k in cases], "raw string, blood_prod string")
+    assert {r.raw: r.blood_prod for r in layout("blood").clean(df).collect()} == cases

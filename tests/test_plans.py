@@ -6,8 +6,14 @@ import re
 
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from cohortspark.plans import jobs, studies
 
+#: A window whose rows all come from one partition.
+UNPARTITIONED_WINDOW = re.compile(r"Window \[.*\n.*Sort \[.*\n.*Exchange SinglePartition")
+
 QUERIES = ["unit_stays", "service_stays", "vent_episodes", "lab_runtime", "trailing_count", "lab_changes",
            "within_intervals", "trapezoid_auc", "diagnosis_flags", "outpatient_med_flags", "classes_of_meds",
            "select_infusions", "renal_function", "numeric_summary", "rank_sum", "kruskal_wallis",
@@ -21,7 +27,12 @@ def test_plan_shape(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), "window without partition keys"
+    assert not UNPARTITIONED_WINDOW.search(plan), "window without partition keys"
+
+
+def test_the_window_check_finds_an_unpartitioned_window(spark):
+    df = spark.range(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert UNPARTITIONED_WINDOW.search(df._jdf.queryExecution().executedPlan().toString())
 
 
 def test_parquet_scans_are_pruned(spark, data_dir):

@@ -82,19 +82,21 @@ def test_crosstab_fills_empty_cells(spark):
     assert got == [("a", "g1", 2, 100.0), ("a", "g2", 0, 0.0), ("b", "g1", 0, 0.0), ("b", "g2", 1, 100.0)]
 
 
-@pytest.mark.parametrize("max_local", [0, 40, 10**6])
-def test_exact_quantiles_match_linear_interpolation(spark, max_local):
+@pytest.mark.parametrize("dominant", [False, True])
+def test_exact_quantiles_match_linear_interpolation(spark, dominant):
+    """Values spread over three groups, or nearly all in one."""
     import numpy as np
     rng = np.random.default_rng(7)
     values = np.round(rng.normal(10, 3, 500), 1)  # rounded, so values repeat
-    rows = [("g" + str(i % 3), float(v)) for i, v in enumerate(values)] + [("g0", None)]
+    owner = [i % 3 if not dominant else min(2, max(0, i - 497)) for i in range(len(values))]
+    rows = [("g" + str(g), float(v)) for g, v in zip(owner, values)] + [("g0", None)]
     rows += [(None, 1.0), (None, 2.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "group string, value double")
     probs = {"q1": 0.25, "med": 0.5, "q9": 0.9}
-    got = {r.group: r for r in S.exact_quantiles(df, ["group"], probs, max_local_distinct=max_local).collect()}
+    got = {r.group: r for r in S.exact_quantiles(df, ["group"], probs).collect()}
     assert len(got) == 4
     for g in ("g0", "g1", "g2", None):
-        vals = [1.0, 2.0, 4.0] if g is None else values[[i % 3 == int(g[1]) for i in range(len(values))]]
+        vals = [1.0, 2.0, 4.0] if g is None else values[[o == int(g[1]) for o in owner]]
         for name, p in probs.items():
             assert getattr(got[g], name) == pytest.approx(float(np.percentile(vals, p * 100)), abs=1e-9)
 
