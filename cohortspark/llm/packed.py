@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 #: Records that a task holds before it sends them.
-HELD = 2_000_000
+HELD = 1_000_000
 
 
 def receivers(spark: SparkSession) -> int:

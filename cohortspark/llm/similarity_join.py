@@ -34,7 +34,7 @@ ORDERS, COUNTED_SHARE = 2, 0.25
 COMMON_IN_TASK = 64
 _COMMON = 1 << 40
 #: Documents of a group that are compared with as many others at once.
-BLOCK = 100
+BLOCK = 250
 #: Columns of the comparison matrix at once.
 _COLUMNS = 4096
 

@@ -15,7 +15,7 @@ import re
 import numpy as np
 
 #: Distinct words kept per worker process.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 
