@@ -18,7 +18,6 @@ from pyspark.sql.types import NumericType
 from cohortspark.operators import stats as S
 
 OVERALL = "Overall"
-_SEP = "__split__"
 
 
 def split_columns(df: DataFrame, ident: str, strata: str | None) -> tuple[list[str], list[str]]:
@@ -89,82 +88,65 @@ def summary_table(df: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     each numeric variable appears twice. Returns ``block, position, variable,
     level, group, cell, p_value``.
     """
+    return _report_rows(df, numeric, categorical, group_col, cram, None)
+
+
+def summary_table_by(df: DataFrame, split_col: str, numeric: Sequence[str], categorical: Sequence[str],
+                     group_col: str = "group", cram: bool | Sequence[str] = False) -> DataFrame:
+    """:func:`summary_table` for each value of ``split_col``, all in one pass with
+    the split as a grouping key. Returns the :func:`summary_table` columns plus
+    ``split``; rows without a split are left out."""
+    return _report_rows(df, numeric, categorical, group_col, cram, split_col)
+
+
+def _report_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], group_col: str,
+                 cram: bool | Sequence[str], by: str | None) -> DataFrame:
     parts = []
-    sizes = df.filter(F.col(group_col).isNotNull()).groupBy(F.col(group_col).cast("string").alias("group")) \
-              .agg(F.count(F.lit(1)).alias("_n"))
+    name = F.col("variable.variable") if by else F.col("variable")
+    split = [F.col("variable.split").alias("split")] if by else []
+    keys = {"group": group_col} | ({"split": by} if by else {})
+    sizes = (df.select(*[F.col(c).cast("string").alias(k) for k, c in keys.items()]).dropna()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     parts.append(sizes.select(F.lit("n").alias("block"), F.lit(0).alias("position"),
                               F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"),
                               "group", F.col("_n").cast("string").alias("cell"),
-                              F.lit(None).cast("double").alias("p_value")))
+                              F.lit(None).cast("double").alias("p_value"), *list(keys)[1:]))
     if categorical:
-        ct = S.crosstab(df, categorical, group_col)
-        p = S.chi_square(df, categorical, group_col).select("variable", "p_value")
+        ct = S.crosstab(df, categorical, group_col, by)
+        p = S.chi_square(df, categorical, group_col, by).select("variable", "p_value")
         lv = ct.groupBy("variable").agg(F.count_distinct("level").alias("_nl"),
                                         F.max("level").alias("_second"))
         crammed = (F.lit(True) if cram is True else
-                   F.col("variable").isin(list(cram)) if cram else F.lit(False))
+                   name.isin(list(cram)) if cram else F.lit(False))
         ct = ct.join(lv, "variable").filter((F.col("_nl") != 2) | crammed | (F.col("level") == F.col("_second")))
         pos = {v: i + 1 for i, v in enumerate(categorical)}
         posc = F.create_map(*[x for k, v in pos.items() for x in (F.lit(k), F.lit(v))])
         parts.append(ct.join(p, "variable", "left").select(
-            F.lit("n (%)").alias("block"), posc[F.col("variable")].alias("position"), "variable", "level", "group",
+            F.lit("n (%)").alias("block"), posc[name].alias("position"), name.alias("variable"), "level", "group",
             F.concat(F.col("count").cast("string"), F.lit(" ("), _fmt(F.col("percent"), 1), F.lit(")")).alias("cell"),
-            "p_value"))
+            "p_value", *split))
     if numeric:
-        d = S.numeric_detail(df, numeric, group_col)
+        d = S.numeric_detail(df, numeric, group_col, by)
         base = len(categorical) + 1
         pos = {v: base + i for i, v in enumerate(numeric)}
         posc = F.create_map(*[x for k, v in pos.items() for x in (F.lit(k), F.lit(v))])
         parts.append(d.select(
-            F.lit("mean (sd)").alias("block"), posc[F.col("variable")].alias("position"), "variable",
+            F.lit("mean (sd)").alias("block"), posc[name].alias("position"), name.alias("variable"),
             F.lit(None).cast("string").alias("level"), "group",
             F.concat(_fmt(F.col("mean")), F.lit(" ("), _fmt(F.col("sd")), F.lit(")")).alias("cell"),
-            F.col("p_normal").alias("p_value")))
+            F.col("p_normal").alias("p_value"), *split))
         parts.append(d.select(
-            F.lit("median [IQR]").alias("block"), (posc[F.col("variable")] + len(numeric)).alias("position"),
-            "variable", F.lit(None).cast("string").alias("level"), "group",
+            F.lit("median [IQR]").alias("block"), (posc[name] + len(numeric)).alias("position"),
+            name.alias("variable"), F.lit(None).cast("string").alias("level"), "group",
             F.concat(_fmt(F.col("median")), F.lit(" ["), _fmt(F.col("p25")), F.lit(", "), _fmt(F.col("p75")),
                      F.lit("]")).alias("cell"),
-            F.col("p_nonnormal").alias("p_value")))
+            F.col("p_nonnormal").alias("p_value"), *split))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def summary_table_by(df: DataFrame, split_col: str, numeric: Sequence[str], categorical: Sequence[str],
-                     group_col: str = "group", cram: bool | Sequence[str] = False) -> DataFrame:
-    """:func:`summary_table` for each value of ``split_col`` (left out of the
-    variables), in one pass: every variable is widened into one column per
-    split value, so each (split, variable) pair is tested on its own rows.
-    Returns the :func:`summary_table` columns plus ``split``."""
-    splits = sorted(r[0] for r in df.select(F.col(split_col).cast("string")).distinct().collect()
-                    if r[0] is not None)
-    spark = df.sparkSession
-    mapping, wide = [], {}
-    s = F.col(split_col).cast("string")
-    for sv_i, sv in enumerate(splits):
-        for v in [*numeric, *categorical]:
-            name = f"{v}{_SEP}{sv_i}"
-            wide[name] = F.when(s == sv, F.col(v))
-            mapping.append((name, v, sv))
-    data = df.select(group_col, split_col, *[c.alias(n) for n, c in wide.items()])
-    num = [n for n, v, _ in mapping if v in numeric]
-    cat = [n for n, v, _ in mapping if v in categorical]
-    cram_w = cram if isinstance(cram, bool) else [n for n, v, _ in mapping if v in cram]
-    body = summary_table(data, num, cat, group_col, cram_w).filter(F.col("block") != "n")
-    # one row per (variable, split value), built on the driver from the column list
-    names = spark.createDataFrame(mapping, "_name string, _variable string, split string")
-    body = body.join(F.broadcast(names), body["variable"] == names["_name"]).drop("variable", "_name") \
-               .withColumnRenamed("_variable", "variable")
-    sizes = df.filter(F.col(group_col).isNotNull() & s.isNotNull()).groupBy(
-        s.alias("split"), F.col(group_col).cast("string").alias("group")).agg(F.count(F.lit(1)).alias("_n"))
-    head = sizes.select(F.lit("n").alias("block"), F.lit(0).alias("position"), F.lit("n").alias("variable"),
-                        F.lit(None).cast("string").alias("level"), "group", F.col("_n").cast("string").alias("cell"),
-                        F.lit(None).cast("double").alias("p_value"), "split")
-    return head.unionByName(body.select(*head.columns))
-
-
 def logistic_regression(df: DataFrame, outcome: str, numeric: Sequence[str],
                         categorical: Sequence[str] = (), z: float = 1.959964,
                         exponentiate: bool = True, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:

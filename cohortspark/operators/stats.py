@@ -6,6 +6,7 @@ Every statistic is reduced on Spark to counts, moments or rank sums per
 small result. Subject rows never reach the driver. Tests are two-sided; rows
 without a group are left out; NULL values are dropped per variable; a test
 that cannot run returns NULLs with a ``status`` saying why (else ``ok``).
+Operators that take ``by`` do all this for each value of that column.
 """
 
 from __future__ import annotations
@@ -28,18 +29,28 @@ OK = "ok"
 
 # ----------------------------------------------------------------- shapes
 
-def numeric_long(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def _long(df: DataFrame, variables: Sequence[str], group_col: str, kind: str, out: str, by: str | None) -> DataFrame:
+    """``group, variable`` and ``out`` rows, one per subject and variable.
+
+    With ``by``, each value of that column has variables of its own: ``variable``
+    is then a struct of ``split`` and ``variable``, and every statistic keyed on
+    it is computed per split.
+    """
+    ids = {"group": F.col(group_col).cast("string")} | ({"_split": F.col(by).cast("string")} if by else {})
+    x = df.select(*[c.alias(n) for n, c in ids.items()], *[F.col(v).cast(kind).alias(v) for v in variables])
+    long = x.dropna(subset=list(ids)).unpivot(list(ids), list(variables), "variable", out)
+    return long.select("group", F.struct(F.col("_split").alias("split"), "variable").alias("variable"), out) if by else long
+
+
+def numeric_long(df: DataFrame, variables: Sequence[str], group_col: str = "group", by: str | None = None) -> DataFrame:
     """``group, variable, value`` (double) rows, one per subject and variable."""
-    x = df.select(F.col(group_col).cast("string").alias("group"),
-                  *[F.col(v).cast("double").alias(v) for v in variables])
-    return x.filter(F.col("group").isNotNull()).unpivot(["group"], list(variables), "variable", "value")
+    return _long(df, variables, group_col, "double", "value", by)
 
 
-def categorical_long(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def categorical_long(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+                     by: str | None = None) -> DataFrame:
     """``group, variable, level`` (string) rows, one per subject and variable."""
-    x = df.select(F.col(group_col).cast("string").alias("group"),
-                  *[F.col(v).cast("string").alias(v) for v in variables])
-    return x.filter(F.col("group").isNotNull()).unpivot(["group"], list(variables), "variable", "level")
+    return _long(df, variables, group_col, "string", "level", by)
 
 
 def group_labels(df: DataFrame, group_col: str = "group") -> list[str]:
@@ -48,8 +59,12 @@ def group_labels(df: DataFrame, group_col: str = "group") -> list[str]:
     return sorted(r.g for r in rows.collect())
 
 
-def _variables_frame(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+def _variables_frame(df: DataFrame, variables: Sequence[str], by: str | None = None) -> DataFrame:
+    if by is None:
+        return df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    splits = df.select(F.col(by).cast("string").alias("split")).dropna().distinct()
+    each = splits.select("split", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
+    return each.select(F.struct("split", "variable").alias("variable"))
 
 
 def poly(coefs: Sequence[float], x: Column) -> Column:
@@ -133,14 +148,15 @@ def numeric_summary(df: DataFrame, variables: Sequence[str], group_col: str = "g
                       "perc_zero")
 
 
-def crosstab(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def crosstab(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+             by: str | None = None) -> DataFrame:
     """Level-by-group counts with the percent of the group's non-NULL values.
 
     Every level seen in a variable meets every group seen, so empty cells are
     0; NULL levels are left out. Returns ``variable, level, group, count,
     percent``.
     """
-    long = categorical_long(df, variables, group_col)
+    long = categorical_long(df, variables, group_col, by)
     seen = long.select("variable", "group").distinct()
     valued = long.filter(F.col("level").isNotNull())
     cells = valued.groupBy("variable", "level", "group").agg(F.count(F.lit(1)).alias("count"))
@@ -186,25 +202,27 @@ def _chi_square_from_cells(cells: DataFrame) -> DataFrame:
         status.alias("status"))
 
 
-def chi_square(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def chi_square(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+               by: str | None = None) -> DataFrame:
     """Pearson test of independence of each categorical variable and the group.
 
     ``statistic`` sums ``(|O - E| - c)^2 / E`` over all cells, with the Yates
     correction ``c = min(0.5, |O - E|)`` for a 2x2 table, else 0. Returns
     ``variable, statistic, df, p_value, status``.
     """
-    cells = crosstab(df, variables, group_col).select("variable", "level", "group", "count")
+    cells = crosstab(df, variables, group_col, by).select("variable", "level", "group", "count")
     out = _chi_square_from_cells(cells)
-    return (_variables_frame(df, variables).join(out, "variable", "left")
+    return (_variables_frame(df, variables, by).join(out, "variable", "left")
             .withColumn("status", F.coalesce(F.col("status"), F.lit("no values"))))
 
 
 # ------------------------------------------------------------ moments
 
-def group_moments(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def group_moments(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+                  by: str | None = None) -> DataFrame:
     """Per (variable, group) over non-NULL values: n, mean, sample variance,
     population skewness and kurtosis."""
-    long = numeric_long(df, variables, group_col).filter(F.col("value").isNotNull())
+    long = numeric_long(df, variables, group_col, by).filter(F.col("value").isNotNull())
     return long.groupBy("variable", "group").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.var_samp("value").alias("var"), F.var_pop("value").alias("var_pop"),
@@ -274,12 +292,13 @@ def t_test(df: DataFrame, variables: Sequence[str], group_col: str = "group") ->
     return rows[0].unionByName(rows[1])
 
 
-def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+          by: str | None = None) -> DataFrame:
     """One-way analysis of variance with equal variances across all groups.
 
     Returns ``variable, F, df_between, df_within, p_value, status``.
     """
-    mom = group_moments(df, variables, group_col)
+    mom = group_moments(df, variables, group_col, by)
     tot = mom.groupBy("variable").agg(
         F.sum("n").alias("_N"), F.count(F.lit(1)).alias("_k"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_gm"))
@@ -288,7 +307,7 @@ def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group") ->
         F.first("_N").alias("_N"), F.first("_k").alias("_k"),
         F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("_ssb"),
         F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("_ssw"))
-    out = _variables_frame(df, variables).join(agg, "variable", "left")
+    out = _variables_frame(df, variables, by).join(agg, "variable", "left")
     k, n = F.col("_k"), F.col("_N")
     status = (F.when(F.coalesce(k, F.lit(0)) < 2, F.lit("fewer than two groups"))
                .when(n - k < 1, F.lit("no within-group degrees of freedom"))
@@ -320,9 +339,9 @@ def midranks(values: DataFrame) -> DataFrame:
 
 
 def _rank_sums(df: DataFrame, variables: Sequence[str], group_col: str,
-               groups: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+               groups: Sequence[str] | None = None, by: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Per (variable, group) rank sums and counts, and per variable N and tie term."""
-    long = numeric_long(df, variables, group_col).filter(F.col("value").isNotNull())
+    long = numeric_long(df, variables, group_col, by).filter(F.col("value").isNotNull())
     if groups is not None:
         long = long.filter(F.col("group").isin(list(groups)))
     ranks = midranks(long.select("variable", "value"))
@@ -416,15 +435,16 @@ def rank_sum(df: DataFrame, variables: Sequence[str], group_col: str = "group")
                     F.col("_p").alias("p_value"), F.col("_status").alias("status"))
 
 
-def kruskal_wallis(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def kruskal_wallis(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+                   by: str | None = None) -> DataFrame:
     """Kruskal-Wallis test across all groups, corrected for ties.
 
     Returns ``variable, H, df, p_value, status``.
     """
-    per_group, per_var = _rank_sums(df, variables, group_col)
+    per_group, per_var = _rank_sums(df, variables, group_col, by=by)
     agg = per_group.groupBy("variable").agg(
         F.sum(F.pow(F.col("rank_sum"), 2) / F.col("n")).alias("_s"), F.count(F.lit(1)).alias("_k"))
-    x = _variables_frame(df, variables).join(agg, "variable", "left").join(per_var, "variable", "left")
+    x = _variables_frame(df, variables, by).join(agg, "variable", "left").join(per_var, "variable", "left")
     n, k = F.col("N").cast("double"), F.col("_k")
     h = (12.0 / (n * (n + 1)) * F.col("_s") - 3 * (n + 1)) / (1 - F.col("tie_term") / (n * n * n - n))
     status = (F.when(F.coalesce(k, F.lit(0)) < 2, F.lit("fewer than two groups"))
@@ -561,11 +581,12 @@ def compare_groups(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
     return out
 
 
-def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+                   by: str | None = None) -> DataFrame:
     """Per (variable, group): missingness, moments, quantiles, sample skewness
     and kurtosis; repeated per variable: the ANOVA and Kruskal-Wallis p-values
     and the standardised mean difference averaged over pairs of groups."""
-    long = numeric_long(df, variables, group_col)
+    long = numeric_long(df, variables, group_col, by)
     v = F.col("value")
     base = long.groupBy("variable", "group").agg(
         F.count(v).alias("n"), F.count(F.when(v.isNull(), 1)).alias("miss"),
@@ -588,8 +609,8 @@ def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "gr
     pairs = a.join(b, "variable").filter(F.col("_g1") < F.col("_g2"))
     smd = pairs.groupBy("variable").agg(F.avg(
         F.try_divide(F.abs(F.col("_m1") - F.col("_m2")), F.sqrt((F.col("_v1") + F.col("_v2")) / 2))).alias("smd"))
-    pn = anova(df, variables, group_col).select("variable", F.col("p_value").alias("p_normal"))
-    pk = kruskal_wallis(df, variables, group_col).select("variable", F.col("p_value").alias("p_nonnormal"))
+    pn = anova(df, variables, group_col, by).select("variable", F.col("p_value").alias("p_normal"))
+    pk = kruskal_wallis(df, variables, group_col, by).select("variable", F.col("p_value").alias("p_nonnormal"))
     out = base.join(pn, "variable", "left").join(pk, "variable", "left").join(smd, "variable", "left")
     return out.select("variable", "group", "n", "miss", "p_miss", "mean", "sd", "median", "p25", "p75",
                       "min", "max", "skew", "kurt", "p_normal", "p_nonnormal", "smd")
