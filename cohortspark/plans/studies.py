@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.time import elapsed
-from cohortspark.operators import batching, codes, cohort, episodes, measures, notes, reports
+from cohortspark.operators import batching, codes, cohort, episodes, followup, measures, notes, reports
 from cohortspark.operators import stats as S
 from cohortspark.operators.tidy import tidy
 from cohortspark.plans import definitions as defs
@@ -436,6 +436,23 @@ def summary_table_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.summary_table_by(a, "visit_type", NUMERIC_VARIABLES, CATEGORICAL_VARIABLES)
 
 
+def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inpatient discharge with the person's next inpatient admission."""
+    return followup.readmissions(_t(spark, tables_dir, "visits"))
+
+
+def transfusion_hemoglobin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hemoglobin before and after every red-cell unit."""
+    return followup.transfusion_hemoglobin(_t(spark, tables_dir, "blood_products"), _t(spark, tables_dir, "lab_results"))
+
+
+def anticoagulation_after_surgery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from the end of every operation to the first anticoagulant."""
+    drugs = codes.meds_in_classes(_t(spark, tables_dir, "drug_classes"), ["anticoagulants"])
+    return followup.first_drug_after_surgery(_t(spark, tables_dir, "surgeries"), _t(spark, tables_dir, "scheduled_doses"),
+                                             _t(spark, tables_dir, "infusion_rates"), drugs)
+
+
 def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odds ratios of in-hospital death by age, length of stay and sex.
 
