@@ -14,8 +14,10 @@ import re
 
 import numpy as np
 
-#: Distinct words kept per worker process.
+#: Words after which a worker forgets those that it has not used since as many before.
 CACHE_WORDS = 200_000
+#: New words encoded as one text; the tokenizer is slower on long ones.
+_WORDS_AT_ONCE = 500
 
 _TWO_SPACES = re.compile(r"\s\s")
 
@@ -37,6 +39,7 @@ class WordEncoder:
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.keeps_space = parts["normalizer"] is None
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         if self.keeps_space:
             self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -50,8 +53,10 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids at the word borders."""
-        joined = (" " if self.keeps_space else " \0 ").join(["", *words])
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        between = " " if self.keeps_space else " \0 "
+        joined = [between.join(["", *words[i:i + _WORDS_AT_ONCE]]) for i in range(0, len(words), _WORDS_AT_ONCE)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(part.ids, "<u4") for part in found])
         borders = np.flatnonzero(self.starts[ids] if self.keeps_space else ids == self.mark)
         if len(borders) != len(words):
             raise ValueError("the tokenizer does not split at spaces")
@@ -72,11 +77,14 @@ class WordEncoder:
             else:
                 split.append(text.replace("\n", " ").split(" "))
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+            self.before, self.known = self.known, {}
         fresh = set()
         for words in split:
             fresh.update(words[self.keeps_space:] if words else ())
-        fresh = [w for w in fresh if w not in self.known]
+        fresh -= self.known.keys()
+        again = fresh & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        fresh = list(fresh - again)
         if "" in fresh:
             fresh.remove("")
             self.known[""] = self.whole(" ") if self.keeps_space else b""
