@@ -2,8 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the
 share of them that are link text. The element whose children have the largest
-sum of densities holds the article. Its neighbours on the way up to the body
-are kept too when they are as dense as the sparsest element on that way, which
+sum of densities is the core of the text. When it lies in an ``article`` or
+``main`` element, all of that element is text, short blocks too, but for blocks
+that are mostly links. Outside such an element, neighbours on the way up to the
+body are kept when they are as dense as the sparsest element on that way, which
 takes in articles that are split over several sections.
 
 Menus, forms, scripts, adverts and similar parts are told by tag, role, class
@@ -34,8 +36,10 @@ SKIPPED = RAW | frozenset("head nav footer aside form button select svg canvas o
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
-#: Blocks that belong to an article when they stand beside its densest part.
-ARTICLE_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 header p blockquote pre ul ol table figure".split())
+#: Elements that the page names as holding its text.
+ARTICLES = frozenset(("article", "main"))
+#: Elements that only group blocks: when mostly links, their blocks are judged one by one.
+GROUPS = ARTICLES | {"section", "div", "header"}
 #: Parts of a class, id or role that name something beside the article.
 ASIDES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar comment comments "
@@ -184,15 +188,47 @@ def main_parts(nodes: list[Node]) -> list[Node]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    parts = {id(best)}
-    for inner, outer in zip(path, path[1:]):
+    top = max((i for i, node in enumerate(path) if node.tag in ARTICLES), default=0)
+    if top:
+        _leave_out_links(path[top], path[:top])
+    parts = {id(path[top])}
+    for inner, outer in zip(path[top:], path[top + 1:]):
         for child in outer.children():
-            alike = child.tag == inner.tag or child.tag in ARTICLE_BLOCKS
-            if child is not inner and alike and child.chars and child.density >= threshold:
+            block = child.tag == inner.tag or child.tag not in INLINE
+            if child is not inner and block and child.chars and child.density >= threshold:
                 parts.add(id(child))
     return [node for node in nodes if id(node) in parts]
 
 
+def _leave_out_links(article: Node, path: list[Node]) -> None:
+    """Take blocks that are mostly links out of an article, but for those in
+    its densest element, the first of ``path``, and for its title."""
+    inner, groups = set(path), [article]
+    while groups:
+        group = groups.pop()
+        runs: list[list[Node | str]] = [[]]
+        for part in group.parts:
+            if isinstance(part, str) or part not in inner and part.tag in INLINE | {"br"}:
+                runs[-1].append(part)
+            else:
+                runs += [part], []
+        group.parts = []
+        for run in filter(None, runs):
+            node = run[0] if isinstance(run[0], Node) else None
+            if node is not path[0] and (node in inner or _mostly_links(run)):
+                if node in inner or node and node.tag in GROUPS:
+                    groups.append(node)
+                elif not node or node.tag != "h1":
+                    continue
+            group.parts += run
+
+
+def _mostly_links(run: list[Node | str]) -> bool:
+    nodes = [part for part in run if isinstance(part, Node) and not part.aside]
+    chars = sum(node.chars for node in nodes) + sum(len(part.strip()) for part in run if isinstance(part, str))
+    return 2 * sum(node.link_chars for node in nodes) > chars
+
+
 def _own_text(node: Node) -> int:
     return sum(len(p.strip()) for p in node.parts if isinstance(p, str))
 

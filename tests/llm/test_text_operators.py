@@ -30,6 +30,24 @@ def test_page_text_keeps_the_article_only():
     assert [page_text(p) for p in (None, "", "<p>", "plain", "<div>a<br>b</div>")] == ["", "", "", "plain", "a b"]
 
 
+def test_page_text_keeps_short_blocks_of_an_article():
+    def p(word: str, chars: int) -> str:
+        return f"<p>{(word + ' ') * (chars // (len(word) + 1))}</p>"
+
+    def words(page: str) -> list[str]:
+        return [line.split()[0] for line in page_text(page).split("\n")]
+
+    core = f"<div>{p('core', 300) * 5}</div>"
+    links = "<ul>" + "<li><a href='/x'>elsewhere</a></li>" * 5 + "</ul>"
+    assert words(f"<article><h1>Headline</h1>{p('lead', 150)}{core}{links}{p('ending', 80)}</article>") == [
+        "Headline", "lead", *["core"] * 5, "ending"]
+    assert words(f"<main><section>{p('core', 300) * 5}</section><section>{p('last', 120)}</section></main>") == [
+        *["core"] * 5, "last"]
+    assert words(f"<article><header><h1><a href='/'>Headline</a></h1><a href='/me'>me</a></header>loose <a href='/x'>linked words</a>"
+                 f"<br>text beside it{core}<div>{links}{p('note', 20)}</div></article>") == ["Headline", "loose", *["core"] * 5, "note"]
+    assert words(f"<div>{p('core', 300) * 5}</div><section>{p('beside', 1200)}</section>{p('short', 20)}") == [*["core"] * 5, "beside"]
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(extract_text(pages).collect()) == [(1, "é", 1), (2, "", 0)]
