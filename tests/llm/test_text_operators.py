@@ -2,6 +2,7 @@
 benchmark passages, on rows made up for the tests."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -185,3 +186,21 @@ def test_passages_are_found_with_replaced_words(spark):
     found = decontamination.find_passages(df, items).collect()
     assert sorted((r.doc_id, r.item_id, r.doc_word) for r in found) == [(1, 1, 20), (2, 1, 20), (6, 1, -8), (7, 2, 0)]
     assert decontamination.find_passages(df, items.limit(0)).count() == 0
+
+
+def test_masks_hit_every_stretch_with_permitted_replacements():
+    for length in range(decontamination.MIN_SEEDED_WORDS, decontamination.STRETCH + 1):
+        seeds = [{at + p for p in mask} for mask in decontamination.MASKS for at in range(length - max(mask))]
+        replaced = length * decontamination.MISMATCHES // decontamination.STRETCH
+        assert all(any(seed.isdisjoint(places) for seed in seeds) for places in itertools.combinations(range(length), replaced))
+
+
+def test_short_and_unspaced_passages_are_found(spark):
+    docs = [(1, "He said: what is the capital of Peru? Lima."), (2, "What is the capital of Chile"), (3, "老师说今天天气很好我们走吧"),
+            (4, "the capital"), (5, "因为昨天晚上下了大雪所以学校今天不上课"), (6, None), (1, "He said: what is the capital of Peru? Lima.")]
+    items = [(1, "What is the capital of Peru?"), (2, "今天天气很好"), (3, "Lima"), (4, "昨天晚上下了大雨所以学校今天不上课"), (5, "?"),
+             (6, "the capital of")]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 6, 6), (1, 3, 8, 1, 1), (1, 6, 4, 3, 3), (2, 6, 2, 3, 3), (3, 2, 3, 6, 6),
+                                         (5, 4, 2, 16, 17)]
