@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that an earlier document has; drop documents left empty."""
     ship_package(spark)
     work = Workspace(spark, "cut-passages")
-    cut = repeated_spans.remove_repeats(docs, work, width=PASSAGE_BYTES)
+    cut = repeated_spans.remove_repeats(docs, work)
     text = F.when(F.size("removed") == 0, F.col("kept").cast("string")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     return work.finish(
@@ -63,9 +63,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return work.finish(jobs.pack_documents(docs, work))
 
 
-#: Bytes that a passage must share with an earlier document to be cut.
-PASSAGE_BYTES = 200
-
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality classifier", keep_good_quality),
     ("near duplicates", keep_one_of_each),
