@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import decontamination, html_text, packing, quality_rules, repeated_spans, similarity_join, \
+from cohortspark.llm import byte_pairs, decontamination, html_text, packing, quality_rules, repeated_spans, similarity_join, \
     text_classifier, token_store, warc
 from cohortspark.session import Workspace
 from cohortspark.sources.tables import read_table
@@ -63,6 +63,17 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = Non
     return work.finish(token_store.read_store(manifest))
 
 
+def byte_pair_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document by a rank file and decode it again: how many ids it
+    has, the digest of the ids as text, and that of the decoded bytes."""
+    ranks = _tokenizer(tokenizers, "byte_bpe_50k.tiktoken")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(documents, ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def _held_out(key: str) -> Column:
     """A third of the rows, by checksum of their id, that no model learns from."""
     return F.crc32(F.col(key).cast("string")) % 3 == 1
