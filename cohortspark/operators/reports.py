@@ -1,5 +1,4 @@
-"""Report tables: baseline characteristics and stacked comparison tables,
-plus a logistic model fitted on the cluster.
+"""Report tables: baseline characteristics and stacked comparison tables.
 
 These return rows, ready for any document or dashboard; rendering is left
 to the caller.
@@ -9,8 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -145,54 +142,3 @@ def _report_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def logistic_regression(df: DataFrame, outcome: str, numeric: Sequence[str],
-                        categorical: Sequence[str] = (), z: float = 1.959964,
-                        exponentiate: bool = True, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Fit a binomial GLM with logit link on the cluster (no penalty).
-
-    Rows with a NULL in the outcome or any term are dropped. Categorical terms
-    become indicators of every level but the first in label order. Returns
-    two tables: coefficients (``term, estimate, conf_low, conf_high,
-    p_value``, exponentiated unless ``exponentiate`` is false, Wald intervals
-    with ``z``) and fit statistics (``statistic, value``: null and residual
-    deviance with their degrees of freedom, AIC).
-    """
-    terms = [outcome, *numeric, *categorical]
-    data = df.select(*terms).dropna()
-    spark = df.sparkSession
-    features, names = [], []
-    for c in numeric:
-        features.append(F.col(c).cast("double").alias(c))
-        names.append(c)
-    for c in categorical:
-        levels = sorted(r[0] for r in data.select(F.col(c).cast("string")).distinct().collect())
-        for lv in levels[1:]:
-            name = f"{c}_{lv}"
-            features.append(F.when(F.col(c).cast("string") == lv, 1.0).otherwise(0.0).alias(name))
-            names.append(name)
-    x = data.select(F.col(outcome).cast("double").alias("_label"), *features)
-    x = VectorAssembler(inputCols=names, outputCol="_features").transform(x)
-    model = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_features",
-                                        labelCol="_label", maxIter=max_iter, regParam=0.0).fit(x)
-    summary = model.summary
-    coefs = [float(model.intercept), *[float(c) for c in model.coefficients]]
-    ses = list(summary.coefficientStandardErrors)
-    pvs = list(summary.pValues)
-    ses = [ses[-1], *ses[:-1]]
-    pvs = [pvs[-1], *pvs[:-1]]
-    rows = []
-    for term, b, se, p in zip(["intercept", *names], coefs, ses, pvs):
-        rows.append((term, b, b - z * se, b + z * se, p))
-    coef = spark.createDataFrame(rows, "term string, estimate double, conf_low double, conf_high double, p_value double")
-    if exponentiate:
-        coef = coef.select("term", *[F.exp(c).alias(c) for c in ["estimate", "conf_low", "conf_high"]], "p_value")
-    fit = spark.createDataFrame([
-        ("null_deviance", float(summary.nullDeviance)),
-        ("df_null", float(summary.residualDegreeOfFreedomNull)),
-        ("residual_deviance", float(summary.deviance)),
-        ("df_residual", float(summary.residualDegreeOfFreedom)),
-        ("aic", float(summary.aic)),
-    ], "statistic string, value double")
-    return coef, fit

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ EXPOSURE_LABS = ["creatinine lvl", "hgb", "platelet", "inr"]
 #: Intensive-care units.
 ICU_UNITS = ["MICU", "CVICU"]
 
+#: When follow-up after a first admission ends for everyone.
+FOLLOW_UP_END = datetime(2018, 12, 31)
+
 
 def diagnosis_definition(spark: SparkSession, dictionary: DataFrame, single_tag: str = "ICD") -> DataFrame:
     """The cardiac states by category, plus the dictionary's smallest code and

@@ -4,10 +4,13 @@ result read back."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.operators import batching, codes, cohort, episodes, measures, notes
+from cohortspark.functions.time import elapsed
+from cohortspark.operators import batching, codes, cohort, episodes, measures, models, notes, survival
 from cohortspark.operators import stats as S
 from cohortspark.operators.series import interval_join
 from cohortspark.plans import definitions as defs
@@ -24,6 +27,16 @@ def write_table(df: DataFrame, job: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables of one run of ``job`` side by side, each under its name
+    in one fresh folder, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = new_output_dir(spark, job)
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
 def _exposure_infusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infusion rows of anticoagulants, vasopressors and propofol that were not
     also charted as scheduled doses."""
@@ -128,6 +141,61 @@ def cohort_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.compare_groups(table, studies.NUMERIC_VARIABLES, studies.CATEGORICAL_VARIABLES)
 
 
+def survival_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person followed from their first admission to death or the end of
+    2018: ``group`` (``hf`` if that encounter is flagged with heart failure, else
+    ``no_hf``), ``age``, ``sex``, ``died`` and ``day``."""
+    visits = read_table(spark, tables_dir, "visits", ["person_id", "admit_datetime", "pie_id", "age", "sex"])
+    persons = survival.follow_up(visits, read_table(spark, tables_dir, "deaths"), defs.FOLLOW_UP_END)
+    failing = cohort_flags(spark, tables_dir).filter("heart_failure").select("pie_id", F.lit("hf").alias("group"))
+    return persons.join(failing, "pie_id", "left").select(
+        "person_id", F.coalesce("group", F.lit("no_hf")).alias("group"), "age", "sex", "died", "day")
+
+
+def survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival after first admission with and without heart failure, with a
+    log-rank test, written as one table."""
+    subjects = materialize(survival_subjects(spark, tables_dir), "survival_subjects")
+    return write_table(survival.survival_curves(subjects), "survival_curves", "curves")
+
+
+def mortality_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hazard ratios of death after first admission by age, heart failure and
+    sex. Writes the terms and, beside them, the table ``fit`` of fit statistics."""
+    subjects = survival_subjects(spark, tables_dir).withColumn("heart_failure", (F.col("group") == "hf").cast("int"))
+    terms, fit = survival.proportional_hazards(subjects, ["age", "heart_failure"], ["sex"])
+    return write_tables("mortality_hazards", {"terms": terms, "fit": fit})["terms"]
+
+
+def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios of in-hospital death by age, length of stay and sex. Writes the
+    terms and, beside them, the table ``fit`` of fit statistics."""
+    visits = read_table(spark, tables_dir, "visits").filter(F.col("disposition").isNotNull())
+    data = visits.select((F.col("disposition") == "Expired").cast("double").alias("expired"), "age",
+                         elapsed("admit_datetime", "discharge_datetime", "days").alias("los_days"), "sex")
+    terms, fit = models.linear_model(data, "expired", ["age", "los_days"], ["sex"])
+    return write_tables("regression_table", {"terms": terms, "fit": fit})["terms"]
+
+
+def regression_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of stay (gaussian and gamma models) and the number of unit transfers
+    (poisson) by age and sex, a row per family and term. Writes the terms and,
+    beside them, the table ``fit`` of fit statistics per family."""
+    moves = read_table(spark, tables_dir, "unit_transfers").distinct().groupBy("pie_id").agg(F.count("*").alias("moves"))
+    stay = elapsed("admit_datetime", "discharge_datetime", "days")
+    data = materialize(
+        read_table(spark, tables_dir, "visits").select("pie_id", "age", "sex", stay.alias("los_days"))
+        .filter("los_days > 0 AND age IS NOT NULL AND sex IS NOT NULL")
+        .join(moves, "pie_id", "left").fillna(0, ["moves"]), "regression_rows")
+    terms, fits = [], []
+    for family, outcome in (("gaussian", "los_days"), ("gamma", "los_days"), ("poisson", "moves")):
+        found, fit = models.linear_model(data, outcome, ["age"], ["sex"], family)
+        terms.append(found.select(F.lit(family).alias("family"), "*"))
+        fits.append(fit.select(F.lit(family).alias("family"), "*"))
+    return write_tables("regression_families", {"terms": reduce(DataFrame.unionByName, terms),
+                                                "fit": reduce(DataFrame.unionByName, fits)})["terms"]
+
+
 def cohort_extract_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heart-failure encounter ids in batches of 500 for the next extract."""
     ids = cohort_flags(spark, tables_dir).filter(F.col("heart_failure")).select("pie_id").distinct()

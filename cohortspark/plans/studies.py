@@ -451,19 +451,3 @@ def anticoagulation_after_surgery(spark: SparkSession, tables_dir: str) -> DataF
     drugs = codes.meds_in_classes(_t(spark, tables_dir, "drug_classes"), ["anticoagulants"])
     return followup.first_drug_after_surgery(_t(spark, tables_dir, "surgeries"), _t(spark, tables_dir, "scheduled_doses"),
                                              _t(spark, tables_dir, "infusion_rates"), drugs)
-
-
-def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Odds ratios of in-hospital death by age, length of stay and sex.
-
-    Writes the table of fit statistics beside the returned table of terms."""
-    terms, fit = regression_fit(spark, tables_dir)
-    materialize(fit, "regression_fit")
-    return materialize(terms, "regression_terms")
-
-
-def regression_fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    v = _t(spark, tables_dir, "visits").filter(F.col("disposition").isNotNull())
-    data = v.select((F.col("disposition") == "Expired").cast("double").alias("expired"), "age",
-                    elapsed("admit_datetime", "discharge_datetime", "days").alias("los_days"), "sex")
-    return reports.logistic_regression(data, "expired", ["age", "los_days"], ["sex"])

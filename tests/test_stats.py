@@ -111,7 +111,7 @@ def test_fisher_exact_two_by_two(spark):
 def test_logistic_regression_matches_newton_raphson(spark):
     import numpy as np
 
-    from cohortspark.operators.reports import logistic_regression
+    from cohortspark.operators.models import linear_model
     rng = np.random.default_rng(3)
     n = 300
     age = rng.integers(20, 90, n).astype(float)
@@ -120,7 +120,7 @@ def test_logistic_regression_matches_newton_raphson(spark):
     y = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(float)
     df = spark.createDataFrame([(float(a), s, float(v)) for a, s, v in zip(age, sex, y)],
                                "age double, sex string, expired double")
-    coef, fit = logistic_regression(df, "expired", ["age"], ["sex"], exponentiate=False)
+    coef, fit = linear_model(df, "expired", ["age"], ["sex"], exponentiate=False)
     x = np.column_stack([np.ones(n), age, sex == "Male", sex == "Unknown"]).astype(float)
     beta = np.zeros(4)
     for _ in range(50):
