@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.time import elapsed
-from cohortspark.operators import batching, codes, cohort, episodes, measures, models, notes, survival
+from cohortspark.operators import batching, codes, cohort, episodes, measures, models, notes, severity, survival
 from cohortspark.operators import stats as S
 from cohortspark.operators.series import interval_join
 from cohortspark.plans import definitions as defs
@@ -167,6 +167,14 @@ def mortality_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_tables("mortality_hazards", {"terms": terms, "fit": fit})["terms"]
 
 
+def apache_ii_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity score of every intensive-care encounter from its first day there,
+    written as one table."""
+    scores = severity.apache_ii(*(read_table(spark, tables_dir, t) for t in ("unit_transfers", "vital_signs", "lab_results", "visits")),
+                                units=defs.ICU_UNITS)
+    return write_table(scores, "apache_ii_scores", "scores")
+
+
 def regression_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odds ratios of in-hospital death by age, length of stay and sex. Writes the
     terms and, beside them, the table ``fit`` of fit statistics."""

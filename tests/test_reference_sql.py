@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 TABLES = ["visits", "diagnoses", "lab_results", "infusion_rates", "scheduled_doses", "unit_transfers",
           "service_transfers", "vent_events", "warfarin_notes", "home_medications", "code_dictionary",
-          "drug_classes", "blood_products", "surgeries"]
+          "drug_classes", "blood_products", "surgeries", "vital_signs", "deaths"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
