@@ -44,19 +44,19 @@ def table_one(df: DataFrame, strata: str | None = None, ident: str = "pie_id") -
         group_col = "_strata"
     else:
         data, group_col = df, strata
+    t = S.tally(data, numeric, categorical, group_col)
     parts = []
     if numeric:
-        d = S.numeric_detail(data, numeric, group_col)
+        d = S.numeric_detail(t)
         parts.append(d.select(
             "variable", F.lit("numeric").alias("kind"), F.lit(None).cast("string").alias("level"), "group",
             "n", "mean", "sd", "median", "p25", "p75", F.lit(None).cast("long").alias("count"),
             F.lit(None).cast("double").alias("percent"),
             F.col("p_normal").alias("p_value"), "p_nonnormal"))
     if categorical:
-        c = S.crosstab(data, categorical, group_col)
-        p = S.chi_square(data, categorical, group_col).select("variable", "p_value")
-        n = S.categorical_long(data, categorical, group_col).groupBy("variable", "group").agg(
-            F.count("level").alias("n"))
+        c = S.crosstab(t)
+        p = S.chi_square(t).select("variable", "p_value")
+        n = c.groupBy("variable", "group").agg(F.sum("count").alias("n"))
         parts.append(c.join(n, ["variable", "group"], "left").join(p, "variable", "left").select(
             "variable", F.lit("categorical").alias("kind"), "level", "group", "n",
             *[F.lit(None).cast("double").alias(x) for x in ["mean", "sd", "median", "p25", "p75"]],
@@ -101,16 +101,16 @@ def _report_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     parts = []
     name = F.col("variable.variable") if by else F.col("variable")
     split = [F.col("variable.split").alias("split")] if by else []
-    keys = {"group": group_col} | ({"split": by} if by else {})
-    sizes = (df.select(*[F.col(c).cast("string").alias(k) for k, c in keys.items()]).dropna()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    t = S.tally(df, numeric, categorical, group_col, by)
+    # every subject has a row, with or without a value, for any one variable
+    sizes = t.counts.filter(name == [*numeric, *categorical][0]).groupBy("group", *split).agg(F.sum("count").alias("_n"))
     parts.append(sizes.select(F.lit("n").alias("block"), F.lit(0).alias("position"),
                               F.lit("n").alias("variable"), F.lit(None).cast("string").alias("level"),
                               "group", F.col("_n").cast("string").alias("cell"),
-                              F.lit(None).cast("double").alias("p_value"), *list(keys)[1:]))
+                              F.lit(None).cast("double").alias("p_value"), *(["split"] if by else [])))
     if categorical:
-        ct = S.crosstab(df, categorical, group_col, by)
-        p = S.chi_square(df, categorical, group_col, by).select("variable", "p_value")
+        ct = S.crosstab(t)
+        p = S.chi_square(t).select("variable", "p_value")
         lv = ct.groupBy("variable").agg(F.count_distinct("level").alias("_nl"),
                                         F.max("level").alias("_second"))
         crammed = (F.lit(True) if cram is True else
@@ -123,7 +123,7 @@ def _report_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             F.concat(F.col("count").cast("string"), F.lit(" ("), _fmt(F.col("percent"), 1), F.lit(")")).alias("cell"),
             "p_value", *split))
     if numeric:
-        d = S.numeric_detail(df, numeric, group_col, by)
+        d = S.numeric_detail(t)
         base = len(categorical) + 1
         pos = {v: base + i for i, v in enumerate(numeric)}
         posc = F.create_map(*[x for k, v in pos.items() for x in (F.lit(k), F.lit(v))])

@@ -1,18 +1,22 @@
 """Group comparisons on an analysis table (one row per subject, a group
 column, numeric and categorical variables).
 
-Every statistic is reduced on Spark to counts, moments or rank sums per
-(variable, group); test statistics and p-values are then columns of that
-small result. Subject rows never reach the driver. Tests are two-sided; rows
-without a group are left out; NULL values are dropped per variable; a test
-that cannot run returns NULLs with a ``status`` saying why (else ``ok``).
-Operators that take ``by`` do all this for each value of that column.
+Subjects are read once and reduced to a table of counts per variable, group and
+value (:func:`tally`), from which moments, ranks, cells and all tests follow;
+test statistics and p-values are columns of that small result. Operators take
+subjects or such a table, so a report makes one and hands it to each. Subject rows
+never reach the driver. Tests are two-sided; rows without a group are left out;
+NULL values are dropped per variable; a test that cannot run returns NULLs with a
+``status`` saying why (else ``ok``). Operators that take ``by`` do all this for
+each value of that column.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,42 +33,66 @@ OK = "ok"
 
 # ----------------------------------------------------------------- shapes
 
-def _long(df: DataFrame, variables: Sequence[str], group_col: str, kind: str, out: str, by: str | None) -> DataFrame:
-    """``group, variable`` and ``out`` rows, one per subject and variable.
+@dataclass
+class Tally:
+    """How often each value occurs: ``counts`` has ``variable, is_number, group,
+    value, level, count``, where numbers have a ``value`` and categories a
+    ``level``; both are NULL for missing values.
 
-    With ``by``, each value of that column has variables of its own: ``variable``
-    is then a struct of ``split`` and ``variable``, and every statistic keyed on
-    it is computed per split.
+    With a split column, each of its values has variables of its own:
+    ``variable`` is then a struct of ``split`` and ``variable``, and every
+    statistic keyed on it is computed per split.
     """
-    ids = {"group": F.col(group_col).cast("string")} | ({"_split": F.col(by).cast("string")} if by else {})
-    x = df.select(*[c.alias(n) for n, c in ids.items()], *[F.col(v).cast(kind).alias(v) for v in variables])
-    long = x.dropna(subset=list(ids)).unpivot(list(ids), list(variables), "variable", out)
-    return long.select("group", F.struct(F.col("_split").alias("split"), "variable").alias("variable"), out) if by else long
 
+    counts: DataFrame
+    numeric: list[str]
+    categorical: list[str]
+    is_split: bool
+
+    def numbers(self) -> DataFrame:
+        return self.counts.filter("is_number").drop("is_number", "level")
+
+    def levels(self) -> DataFrame:
+        return self.counts.filter("NOT is_number").drop("is_number", "value")
 
-def numeric_long(df: DataFrame, variables: Sequence[str], group_col: str = "group", by: str | None = None) -> DataFrame:
-    """``group, variable, value`` (double) rows, one per subject and variable."""
-    return _long(df, variables, group_col, "double", "value", by)
+    def variables(self, numeric: bool) -> DataFrame:
+        """A row per variable, also for those without values."""
+        if self.is_split:
+            return (self.numbers() if numeric else self.levels()).select("variable").distinct()
+        names = self.numeric if numeric else self.categorical
+        return self.counts.sparkSession.createDataFrame([(v,) for v in names], "variable string")
 
+    def two_groups(self) -> tuple[str, str] | None:
+        """The labels in order if there are exactly two."""
+        rows = self.counts.select("group").distinct().limit(3).collect()
+        return tuple(sorted(r.group for r in rows)) if len(rows) == 2 else None
 
-def categorical_long(df: DataFrame, variables: Sequence[str], group_col: str = "group",
-                     by: str | None = None) -> DataFrame:
-    """``group, variable, level`` (string) rows, one per subject and variable."""
-    return _long(df, variables, group_col, "string", "level", by)
+
+def tally(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), group_col: str = "group",
+          by: str | None = None) -> Tally:
+    """Count the values of all variables in one pass over the subjects; the
+    counts are written to the shared folder."""
+    def entry(name: str, is_number: bool) -> Column:
+        value = F.col(name).cast("double") if is_number else F.lit(None).cast("double")
+        level = F.lit(None).cast("string") if is_number else F.col(name).cast("string")
+        return F.struct(F.lit(name).alias("variable"), F.lit(is_number).alias("is_number"), value.alias("value"), level.alias("level"))
+
+    entries = [entry(v, True) for v in numeric] + [entry(v, False) for v in categorical]
+    ids = {"group": F.col(group_col).cast("string")} | ({"_split": F.col(by).cast("string")} if by else {})
+    rows = df.select(*[c.alias(n) for n, c in ids.items()], F.explode(F.array(*entries)).alias("_e")).dropna(subset=list(ids))
+    rows = rows.select(*ids, "_e.*")
+    if by:
+        rows = rows.withColumn("variable", F.struct(F.col("_split").alias("split"), "variable"))
+    counts = rows.groupBy("variable", "is_number", "group", "value", "level").count()
+    return Tally(materialize(counts, "value_counts"), list(numeric), list(categorical), by is not None)
 
 
-def group_labels(df: DataFrame, group_col: str = "group") -> list[str]:
-    """The distinct non-NULL group labels in label order (a handful of values)."""
-    rows = df.select(F.col(group_col).cast("string").alias("g")).filter(F.col("g").isNotNull()).distinct()
-    return sorted(r.g for r in rows.collect())
+def _numbers_of(data: DataFrame | Tally, variables: Sequence[str], group_col: str, by: str | None = None) -> Tally:
+    return data if isinstance(data, Tally) else tally(data, variables, (), group_col, by)
 
 
-def _variables_frame(df: DataFrame, variables: Sequence[str], by: str | None = None) -> DataFrame:
-    if by is None:
-        return df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
-    splits = df.select(F.col(by).cast("string").alias("split")).dropna().distinct()
-    each = splits.select("split", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
-    return each.select(F.struct("split", "variable").alias("variable"))
+def _levels_of(data: DataFrame | Tally, variables: Sequence[str], group_col: str, by: str | None = None) -> Tally:
+    return data if isinstance(data, Tally) else tally(data, (), variables, group_col, by)
 
 
 def poly(coefs: Sequence[float], x: Column) -> Column:
@@ -104,9 +132,14 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float
     :func:`running_counts`. NULL keys form their own group. Returns the keys and
     one column per name in ``probs``.
     """
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("count"))
+    return quantiles_of_counts(counts, keys, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` from rows of one ``count`` per key and value."""
     keys = list(keys)
-    counts = (long.filter(F.col("value").isNotNull())
-                  .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")))
+    counts = counts.filter(F.col("value").isNotNull()).select(*keys, "value", F.col("count").alias("_c"))
     ranked = running_counts(counts, keys, "_c")
     c = join_on_keys(ranked, ranked.groupBy(*keys).agg(F.max("_cum").alias("_n")), keys, "inner")
     aggs = []
@@ -124,31 +157,33 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: dict[str, float
     return out.select(*keys, *cols)
 
 
-def numeric_summary(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def numeric_summary(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group") -> DataFrame:
     """Per (variable, group): ``n`` (rows of the group), ``valid_n``, mean,
     sample sd, min, quartiles (linear interpolation between order statistics),
     max and ``perc_zero`` (percent of valid values equal to 0).
 
     Quartiles are exact and computed from distributed ranks
-    (:func:`exact_quantiles`).
+    (:func:`quantiles_of_counts`).
     """
-    long = numeric_long(df, variables, group_col)
-    v = F.col("value")
-    base = long.groupBy("variable", "group").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(v).alias("valid_n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("sd"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.try_divide(F.count(F.when(v == 0, 1)) * 100.0, F.count(v)).alias("perc_zero"))
-    q = exact_quantiles(long, ["variable", "group"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    out = base.join(q, ["variable", "group"], "left")
-    return out.select("variable", "group", "n", "valid_n", "mean", "sd", "min", "q1", "median", "q3", "max",
-                      "perc_zero")
-
-
-def crosstab(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+    t = _numbers_of(df, variables, group_col)
+    zero = F.sum(F.when(F.col("value") == 0, F.col("count")).otherwise(0))
+    base = _sizes(t.numbers(), "value").join(
+        t.numbers().groupBy("variable", "group").agg(F.min("value").alias("min"), F.max("value").alias("max"), zero.alias("_zero")),
+        ["variable", "group"])
+    moments = group_moments(t).select("variable", "group", "mean", F.sqrt("var").alias("sd"))
+    q = quantiles_of_counts(t.numbers(), ["variable", "group"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    out = base.join(moments, ["variable", "group"], "left").join(q, ["variable", "group"], "left")
+    return out.select("variable", "group", F.col("rows").alias("n"), "valid_n", "mean", "sd", "min", "q1", "median", "q3", "max",
+                      F.try_divide(F.col("_zero") * 100.0, F.col("valid_n")).alias("perc_zero"))
+
+
+def _sizes(counts: DataFrame, of: str) -> DataFrame:
+    """``rows`` and ``valid_n`` (those with a value) per variable and group."""
+    return counts.groupBy("variable", "group").agg(
+        F.sum("count").alias("rows"), F.sum(F.when(F.col(of).isNotNull(), F.col("count")).otherwise(0)).alias("valid_n"))
+
+
+def crosstab(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
              by: str | None = None) -> DataFrame:
     """Level-by-group counts with the percent of the group's non-NULL values.
 
@@ -156,15 +191,12 @@ def crosstab(df: DataFrame, variables: Sequence[str], group_col: str = "group",
     0; NULL levels are left out. Returns ``variable, level, group, count,
     percent``.
     """
-    long = categorical_long(df, variables, group_col, by)
-    seen = long.select("variable", "group").distinct()
-    valued = long.filter(F.col("level").isNotNull())
-    cells = valued.groupBy("variable", "level", "group").agg(F.count(F.lit(1)).alias("count"))
+    counts = _levels_of(df, variables, group_col, by).levels()
+    seen = _sizes(counts, "level").select("variable", "group", F.col("valid_n").alias("_total"))
+    cells = counts.filter(F.col("level").isNotNull())
     levels = cells.select("variable", "level").distinct()
-    totals = valued.groupBy("variable", "group").agg(F.count(F.lit(1)).alias("_total"))
     grid = levels.join(seen, "variable")
     out = (grid.join(cells, ["variable", "level", "group"], "left")
-               .join(totals, ["variable", "group"], "left")
                .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long")))
     return out.select("variable", "level", "group", "count",
                       F.try_divide(F.col("count") * 100.0, F.col("_total")).alias("percent"))
@@ -202,7 +234,7 @@ def _chi_square_from_cells(cells: DataFrame) -> DataFrame:
         status.alias("status"))
 
 
-def chi_square(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+def chi_square(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
                by: str | None = None) -> DataFrame:
     """Pearson test of independence of each categorical variable and the group.
 
@@ -210,52 +242,47 @@ def chi_square(df: DataFrame, variables: Sequence[str], group_col: str = "group"
     correction ``c = min(0.5, |O - E|)`` for a 2x2 table, else 0. Returns
     ``variable, statistic, df, p_value, status``.
     """
-    cells = crosstab(df, variables, group_col, by).select("variable", "level", "group", "count")
-    out = _chi_square_from_cells(cells)
-    return (_variables_frame(df, variables, by).join(out, "variable", "left")
+    t = _levels_of(df, variables, group_col, by)
+    out = _chi_square_from_cells(crosstab(t).select("variable", "level", "group", "count"))
+    return (t.variables(numeric=False).join(out, "variable", "left")
             .withColumn("status", F.coalesce(F.col("status"), F.lit("no values"))))
 
 
 # ------------------------------------------------------------ moments
 
-def group_moments(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+def group_moments(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
                   by: str | None = None) -> DataFrame:
     """Per (variable, group) over non-NULL values: n, mean, sample variance,
-    population skewness and kurtosis."""
-    long = numeric_long(df, variables, group_col, by).filter(F.col("value").isNotNull())
-    return long.groupBy("variable", "group").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.var_samp("value").alias("var"), F.var_pop("value").alias("var_pop"),
-        F.skewness("value").alias("skew_pop"), F.kurtosis("value").alias("kurt_pop"))
-
-
-def _two_groups(df: DataFrame, variables: Sequence[str], group_col: str) -> tuple[DataFrame, list[str]]:
-    """One row per variable with ``n1, m1, v1, n2, m2, v2`` of the two groups in label order."""
-    labels = group_labels(df, group_col)
-    mom = group_moments(df, variables, group_col)
-    vars_ = _variables_frame(df, variables)
-    if len(labels) != 2:
-        empty = vars_.select("variable", *[F.lit(None).cast(t).alias(c) for c, t in
-                                          [("n1", "long"), ("m1", "double"), ("v1", "double"),
-                                           ("n2", "long"), ("m2", "double"), ("v2", "double")]])
-        return empty, labels
-    g1, g2 = labels
-    wide = mom.groupBy("variable").agg(
-        F.max(F.when(F.col("group") == g1, F.col("n"))).alias("n1"),
-        F.max(F.when(F.col("group") == g1, F.col("mean"))).alias("m1"),
-        F.max(F.when(F.col("group") == g1, F.col("var"))).alias("v1"),
-        F.max(F.when(F.col("group") == g2, F.col("n"))).alias("n2"),
-        F.max(F.when(F.col("group") == g2, F.col("mean"))).alias("m2"),
-        F.max(F.when(F.col("group") == g2, F.col("var"))).alias("v2"))
-    out = vars_.join(wide, "variable", "left").fillna(0, subset=["n1", "n2"])
-    return out, labels
-
-
-def variance_test(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+    population variance, skewness and kurtosis."""
+    keys = ["variable", "group"]
+    counts = _numbers_of(df, variables, group_col, by).numbers().filter(F.col("value").isNotNull())
+    means = counts.groupBy(*keys).agg(F.sum("count").alias("n"),
+                                      (F.sum(F.col("count") * F.col("value")) / F.sum("count")).alias("mean"))
+    off = F.col("value") - F.col("mean")
+    sums = counts.join(means, keys).groupBy(*keys, "n", "mean").agg(
+        *(F.sum(F.col("count") * F.pow(off, F.lit(k))).alias(f"_m{k}") for k in (2, 3, 4)))
+    n, m2 = F.col("n").cast("double"), F.col("_m2")
+    return sums.select(*keys, "n", "mean", F.try_divide(m2, n - 1).alias("var"), (m2 / n).alias("var_pop"),
+                       F.try_divide(F.sqrt(n) * F.col("_m3"), F.pow(m2, F.lit(1.5))).alias("skew_pop"),
+                       (F.try_divide(n * F.col("_m4"), m2 * m2) - 3).alias("kurt_pop"))
+
+
+def _two_groups(df: DataFrame | Tally, variables: Sequence[str], group_col: str) -> tuple[DataFrame, bool]:
+    """One row per variable with ``n1, m1, v1, n2, m2, v2`` of the two groups in
+    label order, and whether there are exactly two."""
+    t = _numbers_of(df, variables, group_col)
+    labels = t.two_groups()
+    of = lambda i, c: F.max(F.when(F.col("group") == (labels[i] if labels else None), F.col(c)))
+    wide = group_moments(t).groupBy("variable").agg(
+        *(of(i, c).alias(f"{name}{i + 1}") for i in (0, 1) for c, name in (("n", "n"), ("mean", "m"), ("var", "v"))))
+    return t.variables(numeric=True).join(wide, "variable", "left").fillna(0, subset=["n1", "n2"]), labels is not None
+
+
+def variance_test(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group") -> DataFrame:
     """Two-sided F test of the variances of two groups (first over second in
     label order). Returns ``variable, F, df1, df2, p_value, status``."""
-    w, labels = _two_groups(df, variables, group_col)
-    status = (F.when(F.lit(len(labels) != 2), F.lit("needs exactly two groups"))
+    w, comparable = _two_groups(df, variables, group_col)
+    status = (F.when(F.lit(not comparable), F.lit("needs exactly two groups"))
                .when((F.col("n1") < 2) | (F.col("n2") < 2), F.lit("fewer than two values in a group"))
                .when((F.col("v1") == 0) | (F.col("v2") == 0), F.lit("zero variance"))
                .otherwise(F.lit(OK)))
@@ -267,14 +294,14 @@ def variance_test(df: DataFrame, variables: Sequence[str], group_col: str = "gro
                     d2.cast("long").alias("df2"), F.when(runs, p).alias("p_value"), status.alias("status"))
 
 
-def t_test(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def t_test(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group") -> DataFrame:
     """Welch and pooled two-sample t tests between two groups.
 
     Returns ``variable, method ('welch' or 'pooled'), t, df, p_value, status``.
     """
-    w, labels = _two_groups(df, variables, group_col)
+    w, comparable = _two_groups(df, variables, group_col)
     n1, n2, m1, m2, v1, v2 = (F.col(c) for c in ["n1", "n2", "m1", "m2", "v1", "v2"])
-    base = (F.when(F.lit(len(labels) != 2), F.lit("needs exactly two groups"))
+    base = (F.when(F.lit(not comparable), F.lit("needs exactly two groups"))
              .when((n1 < 2) | (n2 < 2), F.lit("fewer than two values in a group")))
     se2_w = v1 / n1 + v2 / n2
     df_w = F.try_divide(se2_w * se2_w, F.pow(v1 / n1, 2) / (n1 - 1) + F.pow(v2 / n2, 2) / (n2 - 1))
@@ -292,13 +319,14 @@ def t_test(df: DataFrame, variables: Sequence[str], group_col: str = "group") ->
     return rows[0].unionByName(rows[1])
 
 
-def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+def anova(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
           by: str | None = None) -> DataFrame:
     """One-way analysis of variance with equal variances across all groups.
 
     Returns ``variable, F, df_between, df_within, p_value, status``.
     """
-    mom = group_moments(df, variables, group_col, by)
+    t = _numbers_of(df, variables, group_col, by)
+    mom = group_moments(t)
     tot = mom.groupBy("variable").agg(
         F.sum("n").alias("_N"), F.count(F.lit(1)).alias("_k"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_gm"))
@@ -307,7 +335,7 @@ def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group",
         F.first("_N").alias("_N"), F.first("_k").alias("_k"),
         F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("_ssb"),
         F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("_ssw"))
-    out = _variables_frame(df, variables, by).join(agg, "variable", "left")
+    out = t.variables(numeric=True).join(agg, "variable", "left")
     k, n = F.col("_k"), F.col("_N")
     status = (F.when(F.coalesce(k, F.lit(0)) < 2, F.lit("fewer than two groups"))
                .when(n - k < 1, F.lit("no within-group degrees of freedom"))
@@ -324,31 +352,22 @@ def anova(df: DataFrame, variables: Sequence[str], group_col: str = "group",
 
 # --------------------------------------------------------------- ranks
 
-def midranks(values: DataFrame) -> DataFrame:
-    """Joint midranks per variable of ``variable, value`` rows (NULLs dropped).
+def midranks(counts: DataFrame) -> DataFrame:
+    """Joint midranks per variable from rows of ``variable, value, count``.
 
-    Values are first reduced to counts per distinct value; their running
-    count (:func:`running_counts`) gives the ranks. Returns
-    ``variable, value, ties, rank``.
+    The running count of the distinct values (:func:`running_counts`) gives the
+    ranks. Returns ``variable, value, ties, rank``.
     """
-    counts = (values.filter(F.col("value").isNotNull())
-                    .groupBy("variable", "value").agg(F.count(F.lit(1)).alias("ties")))
-    c = running_counts(counts, ["variable"], "ties")
-    return c.select("variable", "value", "ties",
-                    (F.col("_cum") - (F.col("ties") - 1) / 2.0).alias("rank"))
+    ties = counts.filter(F.col("value").isNotNull()).groupBy("variable", "value").agg(F.sum("count").alias("ties"))
+    return running_counts(ties, ["variable"], "ties").select(
+        "variable", "value", "ties", (F.col("_cum") - (F.col("ties") - 1) / 2.0).alias("rank"))
 
 
-def _rank_sums(df: DataFrame, variables: Sequence[str], group_col: str,
-               groups: Sequence[str] | None = None, by: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _rank_sums(t: Tally) -> tuple[DataFrame, DataFrame]:
     """Per (variable, group) rank sums and counts, and per variable N and tie term."""
-    long = numeric_long(df, variables, group_col, by).filter(F.col("value").isNotNull())
-    if groups is not None:
-        long = long.filter(F.col("group").isin(list(groups)))
-    ranks = midranks(long.select("variable", "value"))
-    per_group = (long.groupBy("variable", "group", "value").agg(F.count(F.lit(1)).alias("_c"))
-                     .join(ranks, ["variable", "value"])
-                     .groupBy("variable", "group")
-                     .agg(F.sum("_c").alias("n"), F.sum(F.col("_c") * F.col("rank")).alias("rank_sum")))
+    ranks = midranks(t.numbers())
+    per_group = (t.numbers().join(ranks, ["variable", "value"]).groupBy("variable", "group")
+                 .agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("rank")).alias("rank_sum")))
     per_var = ranks.groupBy("variable").agg(
         F.sum("ties").alias("N"),
         F.sum(F.pow(F.col("ties").cast("double"), 3) - F.col("ties")).alias("tie_term"),
@@ -395,7 +414,7 @@ def wilcox_exact_p(n1: pd.Series, n2: pd.Series, w: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-def rank_sum(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def rank_sum(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group") -> DataFrame:
     """Wilcoxon-Mann-Whitney test between two groups.
 
     ``W = R1 - n1(n1 + 1)/2`` with R1 the midrank sum of the first group. The
@@ -403,14 +422,14 @@ def rank_sum(df: DataFrame, variables: Sequence[str], group_col: str = "group")
     ties, else the normal approximation with tie-corrected variance and a 0.5
     continuity correction. Returns ``variable, W, p_value, status``.
     """
-    labels = group_labels(df, group_col)
-    vars_ = _variables_frame(df, variables)
-    if len(labels) != 2:
+    t = _numbers_of(df, variables, group_col)
+    labels, vars_ = t.two_groups(), t.variables(numeric=True)
+    if not labels:
         return vars_.select("variable", F.lit(None).cast("double").alias("W"),
                             F.lit(None).cast("double").alias("p_value"),
                             F.lit("needs exactly two groups").alias("status"))
     g1, g2 = labels
-    per_group, per_var = _rank_sums(df, variables, group_col, labels)
+    per_group, per_var = _rank_sums(t)
     wide = per_group.groupBy("variable").agg(
         F.max(F.when(F.col("group") == g1, F.col("n"))).alias("n1"),
         F.max(F.when(F.col("group") == g2, F.col("n"))).alias("n2"),
@@ -435,16 +454,17 @@ def rank_sum(df: DataFrame, variables: Sequence[str], group_col: str = "group")
                     F.col("_p").alias("p_value"), F.col("_status").alias("status"))
 
 
-def kruskal_wallis(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+def kruskal_wallis(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
                    by: str | None = None) -> DataFrame:
     """Kruskal-Wallis test across all groups, corrected for ties.
 
     Returns ``variable, H, df, p_value, status``.
     """
-    per_group, per_var = _rank_sums(df, variables, group_col, by=by)
+    t = _numbers_of(df, variables, group_col, by)
+    per_group, per_var = _rank_sums(t)
     agg = per_group.groupBy("variable").agg(
         F.sum(F.pow(F.col("rank_sum"), 2) / F.col("n")).alias("_s"), F.count(F.lit(1)).alias("_k"))
-    x = _variables_frame(df, variables, by).join(agg, "variable", "left").join(per_var, "variable", "left")
+    x = t.variables(numeric=True).join(agg, "variable", "left").join(per_var, "variable", "left")
     n, k = F.col("N").cast("double"), F.col("_k")
     h = (12.0 / (n * (n + 1)) * F.col("_s") - 3 * (n + 1)) / (1 - F.col("tie_term") / (n * n * n - n))
     status = (F.when(F.coalesce(k, F.lit(0)) < 2, F.lit("fewer than two groups"))
@@ -467,7 +487,7 @@ _SW_G = [-2.273, 0.459]
 SW_MAX_N = 5000
 
 
-def normality(df: DataFrame, variables: Sequence[str], group_col: str | None = "group") -> DataFrame:
+def normality(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str | None = "group") -> DataFrame:
     """Shapiro-Wilk W and p-value per numeric variable, groups pooled.
 
     Follows Royston's approximation (1995, AS R94). The test needs 3 to 5,000
@@ -478,17 +498,18 @@ def normality(df: DataFrame, variables: Sequence[str], group_col: str | None = "
     if group_col is None:
         df = df.withColumn("_all", F.lit("all"))
         group_col = "_all"
-    vals = numeric_long(df, variables, group_col).filter(F.col("value").isNotNull())
+    t = _numbers_of(df, variables, group_col)
+    vals = t.numbers().filter(F.col("value").isNotNull()).select("variable", "value", "count")
     stats = vals.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("_min"), F.max("value").alias("_max"),
-        F.avg("value").alias("_mean"))
+        F.sum("count").alias("n"), F.min("value").alias("_min"), F.max("value").alias("_max"),
+        (F.sum(F.col("count") * F.col("value")) / F.sum("count")).alias("_mean"))
     status = (F.when(F.coalesce(F.col("n"), F.lit(0)) < 3, F.lit("fewer than 3 values"))
                .when(F.col("n") > SW_MAX_N, F.lit(f"more than {SW_MAX_N} values"))
                .when(F.col("_max") == F.col("_min"), F.lit("all values equal"))
                .otherwise(F.lit(OK)))
-    stats = _variables_frame(df, variables).join(stats, "variable", "left").withColumn("status", status)
+    stats = t.variables(numeric=True).join(stats, "variable", "left").withColumn("status", status)
     ok = stats.filter(F.col("status") == OK).select("variable", "n", "_mean")
-    r = vals.join(ok, "variable")
+    r = vals.join(ok, "variable").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
     r = r.withColumn("i", F.row_number().over(Window.partitionBy("variable").orderBy("value")))
     n = F.col("n").cast("double")
     r = r.withColumn("m", D.normal_quantile((F.col("i") - 0.375) / (n + 0.25)))
@@ -535,82 +556,72 @@ def normality(df: DataFrame, variables: Sequence[str], group_col: str | None = "
 
 # ------------------------------------------------------------ composites
 
+#: Tests of a numeric variable between two groups that a caller can name.
+NUMERIC_TESTS = ("rank_sum", "pooled_t", "welch_t")
+
+
 def compare_groups(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                   group_col: str = "group", alpha: float = 0.05) -> DataFrame:
+                   group_col: str = "group", alpha: float = 0.05, tests: Mapping[str, str] | None = None) -> DataFrame:
     """Compare two groups on every variable, choosing each numeric test.
 
-    A numeric variable gets the rank-sum test if its normality p-value is
-    below ``alpha`` or normality cannot be tested; otherwise the pooled t test
-    if the variance test p-value is at least ``alpha``, else Welch's.
-    Categorical variables get the chi-square test. Returns ``variable, kind,
-    test, statistic, p_value, status``.
+    ``tests`` names the test of numeric variables, one of ``NUMERIC_TESTS``. A
+    variable it does not name gets the rank-sum test if its normality p-value is
+    below ``alpha`` or normality cannot be tested; otherwise the pooled t test if
+    the variance test p-value is at least ``alpha``, else Welch's. Categorical
+    variables get the chi-square test. Returns ``variable, kind, test, statistic,
+    p_value, status``.
     """
+    tests = dict(tests or {})
+    for variable, name in tests.items():
+        if name not in NUMERIC_TESTS:
+            raise ValueError(f"unknown test {name!r}; use one of {', '.join(NUMERIC_TESTS)}")
+        if variable not in numeric:
+            raise ValueError(f"a test is named for {variable!r}, which is no numeric variable")
+    t = tally(df, numeric, categorical, group_col)
     parts = []
     if numeric:
-        norm = normality(df, numeric, group_col).select("variable", F.col("p_value").alias("_pn"),
-                                                        F.col("status").alias("_sn"))
-        var = variance_test(df, numeric, group_col).select("variable", F.col("p_value").alias("_pv"))
-        rs = rank_sum(df, numeric, group_col).select("variable", F.col("W").alias("_rs"),
-                                                     F.col("p_value").alias("_rsp"),
-                                                     F.col("status").alias("_rss"))
-        tt = t_test(df, numeric, group_col)
-        welch = tt.filter(F.col("method") == "welch").select(
-            "variable", F.col("t").alias("_wt"), F.col("p_value").alias("_wp"), F.col("status").alias("_ws"))
-        pooled = tt.filter(F.col("method") == "pooled").select(
-            "variable", F.col("t").alias("_pt"), F.col("p_value").alias("_pp"), F.col("status").alias("_ps"))
-        x = norm.join(var, "variable").join(rs, "variable").join(welch, "variable").join(pooled, "variable")
-        test = (F.when((F.col("_sn") != OK) | (F.col("_pn") < alpha), F.lit("rank_sum"))
-                 .when(F.col("_pv") >= alpha, F.lit("pooled_t"))
-                 .otherwise(F.lit("welch_t")))
-        x = x.withColumn("test", test)
-        def pick(rs_: str, pt_: str, wt_: str) -> Column:
-            return (F.when(F.col("test") == "rank_sum", F.col(rs_))
-                     .when(F.col("test") == "pooled_t", F.col(pt_)).otherwise(F.col(wt_)))
-
-        parts.append(x.select("variable", F.lit("numeric").alias("kind"), "test",
-                              pick("_rs", "_pt", "_wt").alias("statistic"),
-                              pick("_rsp", "_pp", "_wp").alias("p_value"),
-                              pick("_rss", "_ps", "_ws").alias("status")))
+        chosen = (F.when((F.col("_sn") != OK) | (F.col("_pn") < alpha), "rank_sum").when(F.col("_pv") >= alpha, "pooled_t")
+                  .otherwise("welch_t"))
+        for variable, name in tests.items():
+            chosen = F.when(F.col("variable") == variable, name).otherwise(chosen)
+        choice = (normality(t).select("variable", F.col("p_value").alias("_pn"), F.col("status").alias("_sn"))
+                  .join(variance_test(t).select("variable", F.col("p_value").alias("_pv")), "variable")
+                  .select("variable", chosen.alias("test")))
+        results = rank_sum(t).select("variable", F.lit("rank_sum").alias("test"), F.col("W").alias("statistic"), "p_value", "status").unionByName(
+            t_test(t).select("variable", F.concat("method", F.lit("_t")).alias("test"), F.col("t").alias("statistic"), "p_value", "status"))
+        parts.append(choice.join(results, ["variable", "test"]).select(
+            "variable", F.lit("numeric").alias("kind"), "test", "statistic", "p_value", "status"))
     if categorical:
-        cs = chi_square(df, categorical, group_col)
-        parts.append(cs.select("variable", F.lit("categorical").alias("kind"), F.lit("chi_square").alias("test"),
-                               "statistic", "p_value", "status"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(chi_square(t).select("variable", F.lit("categorical").alias("kind"), F.lit("chi_square").alias("test"),
+                                          "statistic", "p_value", "status"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def numeric_detail(df: DataFrame, variables: Sequence[str], group_col: str = "group",
+def numeric_detail(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group",
                    by: str | None = None) -> DataFrame:
     """Per (variable, group): missingness, moments, quantiles, sample skewness
     and kurtosis; repeated per variable: the ANOVA and Kruskal-Wallis p-values
     and the standardised mean difference averaged over pairs of groups."""
-    long = numeric_long(df, variables, group_col, by)
-    v = F.col("value")
-    base = long.groupBy("variable", "group").agg(
-        F.count(v).alias("n"), F.count(F.when(v.isNull(), 1)).alias("miss"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-        F.min(v).alias("min"), F.max(v).alias("max"),
-        F.var_pop(v).alias("_vp"), F.skewness(v).alias("_sk"), F.kurtosis(v).alias("_ku"),
-        F.var_samp(v).alias("_var"))
-    n = F.col("n").cast("double")
-    skew = F.when((F.col("n") > 2) & (F.col("_vp") > 0),
-                  F.sqrt(n * (n - 1)) / (n - 2) * F.col("_sk"))
-    kurt = F.when((F.col("n") > 3) & (F.col("_vp") > 0),
-                  ((n + 1) * F.col("_ku") + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    base = base.withColumns({"skew": skew, "kurt": kurt,
-                             "p_miss": F.try_divide(F.col("miss") * 100.0, F.col("_rows"))})
-    quant = exact_quantiles(long, ["variable", "group"], {"median": 0.5, "p25": 0.25, "p75": 0.75})
+    t = _numbers_of(df, variables, group_col, by)
+    keys = ["variable", "group"]
+    n = F.col("valid_n").cast("double")
+    spread = F.col("var_pop") > 0
+    skew = F.when((n > 2) & spread, F.sqrt(n * (n - 1)) / (n - 2) * F.col("skew_pop"))
+    kurt = F.when((n > 3) & spread, ((n + 1) * F.col("kurt_pop") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    missing = F.col("rows") - F.col("valid_n")
+    base = (_sizes(t.numbers(), "value").join(group_moments(t).drop("n"), keys, "left")
+            .join(t.numbers().groupBy(*keys).agg(F.min("value").alias("min"), F.max("value").alias("max")), keys)
+            .select(*keys, F.col("valid_n").alias("n"), missing.alias("miss"), F.try_divide(missing * 100.0, F.col("rows")).alias("p_miss"),
+                    "mean", F.sqrt("var").alias("sd"), "min", "max", skew.alias("skew"), kurt.alias("kurt"), F.col("var").alias("_var")))
+    quant = quantiles_of_counts(t.numbers(), keys, {"median": 0.5, "p25": 0.25, "p75": 0.75})
     base = base.join(quant, ["variable", "group"], "left")
     a = base.select("variable", F.col("group").alias("_g1"), F.col("mean").alias("_m1"), F.col("_var").alias("_v1"))
     b = base.select("variable", F.col("group").alias("_g2"), F.col("mean").alias("_m2"), F.col("_var").alias("_v2"))
     pairs = a.join(b, "variable").filter(F.col("_g1") < F.col("_g2"))
     smd = pairs.groupBy("variable").agg(F.avg(
         F.try_divide(F.abs(F.col("_m1") - F.col("_m2")), F.sqrt((F.col("_v1") + F.col("_v2")) / 2))).alias("smd"))
-    pn = anova(df, variables, group_col, by).select("variable", F.col("p_value").alias("p_normal"))
-    pk = kruskal_wallis(df, variables, group_col, by).select("variable", F.col("p_value").alias("p_nonnormal"))
+    pn = anova(t).select("variable", F.col("p_value").alias("p_normal"))
+    pk = kruskal_wallis(t).select("variable", F.col("p_value").alias("p_nonnormal"))
     out = base.join(pn, "variable", "left").join(pk, "variable", "left").join(smd, "variable", "left")
     return out.select("variable", "group", "n", "miss", "p_miss", "mean", "sd", "median", "p25", "p75",
                       "min", "max", "skew", "kurt", "p_normal", "p_nonnormal", "smd")
@@ -674,16 +685,15 @@ def _multinomial_smd(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"variable": [pdf["variable"].iloc[0]], "smd": [value]})
 
 
-def categorical_detail(df: DataFrame, variables: Sequence[str], group_col: str = "group") -> DataFrame:
+def categorical_detail(df: DataFrame | Tally, variables: Sequence[str] = (), group_col: str = "group") -> DataFrame:
     """Per (variable, level, group): counts, missingness, percent and
     cumulative percent over levels in label order; repeated per variable: the
     chi-square p-value (Yates for 2x2), Fisher's exact p-value for 2x2 tables
     and the multinomial standardised difference of two groups."""
-    long = categorical_long(df, variables, group_col)
-    miss = long.groupBy("variable", "group").agg(
-        F.count("level").alias("n"), F.count(F.when(F.col("level").isNull(), 1)).alias("miss"),
-        F.count(F.lit(1)).alias("_rows"))
-    cells = crosstab(df, variables, group_col).select("variable", "level", "group", F.col("count").alias("freq"))
+    t = _levels_of(df, variables, group_col)
+    miss = _sizes(t.levels(), "level").select(
+        "variable", "group", F.col("valid_n").alias("n"), (F.col("rows") - F.col("valid_n")).alias("miss"), F.col("rows").alias("_rows"))
+    cells = crosstab(t).select("variable", "level", "group", F.col("count").alias("freq"))
     x = cells.join(miss, ["variable", "group"], "left")
     x = x.withColumns({
         "p_miss": F.try_divide(F.col("miss") * 100.0, F.col("_rows")),

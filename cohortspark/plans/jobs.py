@@ -141,6 +141,16 @@ def cohort_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.compare_groups(table, studies.NUMERIC_VARIABLES, studies.CATEGORICAL_VARIABLES)
 
 
+def transfusion_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters with a red-cell transfusion against the others on demographics
+    and length of stay, with named tests for age, weight and length of stay."""
+    given = read_table(spark, tables_dir, "blood_products").filter(F.col("blood_prod").contains("RBC")).select("pie_id").distinct()
+    visits = (read_table(spark, tables_dir, "visits").join(given.withColumn("_given", F.lit("transfused")), "pie_id", "left")
+              .fillna("not_transfused", ["_given"]))
+    return S.compare_groups(studies.visit_analysis_table(visits, "_given"), studies.NUMERIC_VARIABLES, studies.CATEGORICAL_VARIABLES,
+                            tests={"age": "welch_t", "weight_kg": "pooled_t", "los_days": "rank_sum"})
+
+
 def survival_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person followed from their first admission to death or the end of
     2018: ``group`` (``hf`` if that encounter is flagged with heart failure, else

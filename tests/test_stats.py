@@ -136,3 +136,60 @@ def test_logistic_regression_matches_newton_raphson(spark):
     deviance = -2 * np.sum(y * np.log(p) + (1 - y) * np.log(1 - p))
     assert stats["residual_deviance"] == pytest.approx(deviance, abs=1e-4)
     assert stats["aic"] == pytest.approx(deviance + 8, abs=1e-4)
+
+
+#: Made-up subjects; ``even`` is the same in both groups, ``wide`` varies in one.
+COMPARED = [("a", x, x * 1.0, x % 7 * 1.0, "f" if x % 3 else "m") for x in range(1, 13)] + [
+    ("b", x + 2, x * 1.0, x * x * 1.0, "f" if x % 2 else "m") for x in range(1, 13)] + [("b", None, None, None, None), (None, 99, 9.0, 9.0, "m")]
+
+
+def test_comparison_takes_the_named_test_or_chooses(spark):
+    import numpy as np
+
+    df = spark.createDataFrame(COMPARED, "group string, score int, even double, wide double, sex string")
+    names = ["score", "even", "wide"]
+    single = {("rank_sum", r.variable): (r.W, r.p_value) for r in S.rank_sum(df, names).collect()}
+    single |= {(f"{r.method}_t", r.variable): (r.t, r.p_value) for r in S.t_test(df, names).collect()}
+    for test in S.NUMERIC_TESTS:
+        rows = {r.variable: r for r in S.compare_groups(df, names, ["sex"], tests=dict.fromkeys(names, test)).collect()}
+        assert all(rows[v].test == test and rows[v].status == "ok" and (rows[v].statistic, rows[v].p_value) == single[test, v] for v in names)
+        assert (rows["sex"].kind, rows["sex"].test) == ("categorical", "chi_square")
+    a, b = (np.array([r[3] for r in COMPARED if r[0] == g and r[3] is not None]) for g in "ab")
+    error = np.sqrt(a.var(ddof=1) / 12 + b.var(ddof=1) / 12)
+    assert single["welch_t", "wide"][0] == pytest.approx((a.mean() - b.mean()) / error)
+    chosen = {r.variable: r.test for r in S.compare_groups(df, names, []).collect()}
+    normal = {r.variable: r.p_value for r in S.normality(df, names).collect()}
+    equal = {r.variable: r.p_value for r in S.variance_test(df, names).collect()}
+    assert chosen == {v: "rank_sum" if normal[v] < 0.05 else "pooled_t" if equal[v] >= 0.05 else "welch_t" for v in names}
+    assert chosen["even"] == "pooled_t" and chosen["wide"] == "rank_sum"
+    for wrong in ({"score": "median"}, {"sex": "welch_t"}):
+        with pytest.raises(ValueError):
+            S.compare_groups(df, names, ["sex"], tests=wrong)
+
+
+def test_detail_columns_by_hand(spark):
+    import numpy as np
+
+    df = spark.createDataFrame(COMPARED, "group string, score int, even double, wide double, sex string")
+    found = {r.group: r for r in S.numeric_detail(df, ["wide"]).collect()}
+    sides = {g: np.array([r[3] for r in COMPARED if r[0] == g and r[3] is not None]) for g in "ab"}
+    smd = abs(sides["a"].mean() - sides["b"].mean()) / np.sqrt((sides["a"].var(ddof=1) + sides["b"].var(ddof=1)) / 2)
+    for group, x in sides.items():
+        n, z = len(x), (x - x.mean()) / x.std()
+        skew = np.sqrt(n * (n - 1)) / (n - 2) * (z ** 3).mean()
+        kurt = ((n + 1) * ((z ** 4).mean() - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+        miss = int(group == "b")
+        assert found[group][2:13] == pytest.approx(
+            (n, miss, 100 * miss / (n + miss), x.mean(), x.std(ddof=1), *np.quantile(x, [0.5, 0.25, 0.75]), x.min(), x.max(), skew))
+        assert (found[group].kurt, found[group].smd) == pytest.approx((kurt, smd))
+    assert found["a"].p_normal == pytest.approx(S.anova(df, ["wide"]).first().p_value)
+    assert found["a"].p_nonnormal == pytest.approx(S.kruskal_wallis(df, ["wide"]).first().p_value)
+
+
+def test_category_columns_by_hand(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("a", None), ("b", "y"), ("b", "y"), ("b", "x")], "group string, kind string")
+    found = {(r.level, r.group): tuple(r[3:9]) for r in S.categorical_detail(df, ["kind"]).collect()}
+    assert found == {("x", "a"): pytest.approx((3, 1, 25, 2, 200 / 3, 200 / 3)), ("y", "a"): pytest.approx((3, 1, 25, 1, 100 / 3, 100)),
+                     ("x", "b"): pytest.approx((3, 0, 0, 1, 100 / 3, 100 / 3)), ("y", "b"): pytest.approx((3, 0, 0, 2, 200 / 3, 100))}
+    row = S.categorical_detail(df, ["kind"]).first()
+    assert (row.p_exact, row.smd) == pytest.approx((1.0, (1 / 3) / (2 / 9) ** 0.5))
