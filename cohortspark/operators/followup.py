@@ -49,15 +49,16 @@ def readmissions(visits: DataFrame, within_days: float = 30) -> DataFrame:
     discharges = inpatient.filter(
         F.col("discharge_datetime").isNotNull() & ~F.col("disposition").eqNullSafe("Expired")
     ).select("pie_id", "person_id", "discharge_datetime").distinct()
-    admissions = (inpatient.filter(F.col("admit_datetime").isNotNull())
-                  .select("person_id", "pie_id", "admit_datetime").distinct())
-    # each admission knows the one after it, for a visit whose own admission comes first
-    by_time = Series.by_time(["person_id"], "admit_datetime", ["pie_id"], _SCAN_MICROS)
+    # one row per person and time of admission; it knows the next such time, for a
+    # visit that is the only one admitted as it is discharged
+    admissions = (inpatient.filter(F.col("admit_datetime").isNotNull()).groupBy("person_id", "admit_datetime")
+                  .agg(F.min("pie_id").alias("_from"), F.max("pie_id").alias("_to")))
+    by_time = Series.by_time(["person_id"], "admit_datetime", [], _SCAN_MICROS)
     admissions = scan(admissions, by_time, next={"_after": "admit_datetime"}).withColumn(
-        "_admission", F.struct("pie_id", "admit_datetime", "_after"))
+        "_admission", F.struct("_from", "_to", "admit_datetime", "_after"))
     found = first_event_after(discharges, admissions, "person_id", "discharge_datetime", "admit_datetime",
                               "_admission", "_next")
-    own = F.col("_next.pie_id") == F.col("pie_id")
+    own = (F.col("_next._from") == F.col("pie_id")) & (F.col("_next._to") == F.col("pie_id"))
     days = _span("discharge_datetime", "next_admit_datetime", DAY_MICROS)
     return (found.withColumn("next_admit_datetime",
                              F.when(own, F.col("_next._after")).otherwise(F.col("_next.admit_datetime")))

@@ -35,15 +35,25 @@ def _kept(notes: DataFrame, event: str) -> DataFrame:
                         & F.col("warfarin_result").isNotNull() & (F.col("warfarin_result") != ""))
 
 
+_NUMBER = r"(?<![\d.])(\d*\.?\d+)(?![\d.])"
+#: Two numbers are a range only with a dash, slash, "to" or space between them.
+_RANGE = rf"(?i){_NUMBER}\s*(?:-+|/|to|\s)\s*{_NUMBER}"
+
+
 def _goal_numbers(text: Column) -> Column:
-    """The numbers of a goal text as INR values, remarks in brackets left out.
+    """The two numbers of a goal range, or a goal's only number, as INR values;
+    none if a text has several numbers but no range. Remarks in brackets are
+    left out.
 
     Values typed without their point are scaled (``25`` is 2.5, ``300`` is 3),
     and a 0 typed for the dash parts two digits (``203`` is 2 and 3).
     """
     plain = F.replace(F.regexp_replace(text, r"\([^)]*\)", " "), F.lit(".."), F.lit("."))
     parted = F.regexp_replace(plain, r"\b([1-9])0([1-9])\b", "$1 $2")
-    numbers = F.transform(F.regexp_extract_all(parted, F.lit(r"\d+(?:\.\d+)?"), F.lit(0)), lambda n: n.cast("double"))
+    alone = F.regexp_extract_all(parted, F.lit(_NUMBER), F.lit(1))
+    found = (F.when(parted.rlike(_RANGE), F.array(F.regexp_extract(parted, _RANGE, 1), F.regexp_extract(parted, _RANGE, 2)))
+             .when(F.size(alone) == 1, alone).otherwise(F.array().cast("array<string>")))
+    numbers = F.transform(found, lambda n: n.cast("double"))
     return F.transform(numbers, lambda n: F.when(n >= 100, n / 100).when(n >= 10, n / 10).otherwise(n))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.sources.files import matching_files
+from cohortspark.sources.files import files_with_line_breaks, matching_files
 from cohortspark.sources.layouts import layout
 
 #: Times in extracts are written ``yyyy/MM/dd HH:mm:ss``; unpadded fields are accepted.
@@ -56,16 +56,19 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], infer: bool = Fals
 
     Fields are trimmed; empty fields and ``NA`` become NULL. Columns missing
     from some files are NULL there. With ``infer`` each header group infers
-    its own types, otherwise every column is text.
+    its own types, otherwise every column is text. Quoted fields may hold line
+    breaks; only files that have such fields are read by one task each.
     """
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        groups[csv_header(spark, p)].append(p)
-    if not groups:
+    if not paths:
         raise FileNotFoundError("no files to read")
+    spanning = files_with_line_breaks(spark, paths)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for p in paths:
+        groups[csv_header(spark, p), p.rpartition("/")[2] in spanning].append(p)
     parts = []
-    for header, files in groups.items():
-        df = spark.read.options(**_READ_OPTIONS).option("inferSchema", str(infer).lower()).csv(files)
+    for (header, spans), files in groups.items():
+        df = (spark.read.options(**_READ_OPTIONS).option("inferSchema", str(infer).lower())
+              .option("multiLine", str(spans).lower()).csv(files))
         if not infer:
             df = df.select(*[_missing_to_null(c) for c in header])
         parts.append(df)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,3 +30,14 @@ def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     rx = re.compile(pattern)
     return [path for name, path, is_dir in list_entries(spark, folder)
             if not is_dir and rx.search(name) and not name.startswith((".", "_"))]
+
+
+def files_with_line_breaks(spark: SparkSession, paths: str | Sequence[str]) -> set[str]:
+    """Names of the CSV files in which a quoted field may hold a line break.
+
+    Such a field leaves an odd number of quotes on its first line. Lines are counted
+    where they are read, so files without one can still be read in many parts.
+    """
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("name"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return {unquote(r.name) for r in lines.filter(quotes % 2 == 1).select("name").distinct().collect()}

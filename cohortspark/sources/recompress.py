@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.sources.files import files_with_line_breaks
+
 _KEEP_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_text(spark: SparkSession, source: str) -> DataFrame:
-    """Every column as text, spaces kept; an empty field is NULL and a quoted
-    empty field is an empty string."""
-    return spark.read.options(**_KEEP_TEXT).csv(source)
+    """Every column as text, spaces and line breaks in fields kept; an empty field
+    is NULL and a quoted empty field is an empty string."""
+    spans = bool(files_with_line_breaks(spark, source))
+    return spark.read.options(**_KEEP_TEXT).option("multiLine", str(spans).lower()).csv(source)
 
 
 def recompress_csv(spark: SparkSession, source: str, target: str, compress: bool = True) -> DataFrame:

@@ -68,21 +68,24 @@ def ingest_lab_files(spark: SparkSession, source_dir: str, table_dir: str, check
 
     Run it again (on a schedule, or after a stop) to take newer files.
     Files must carry ``headers`` in that order; a file with other headers is
-    an error rather than silently swapped columns.
+    an error rather than silently swapped columns. Fields may hold line breaks.
     """
     schema = StructType([StructField(h, StringType()) for h in headers])
     stream = (spark.readStream.schema(schema)
-              .options(header="true", escape='"', enforceSchema="false")
+              .options(header="true", escape='"', enforceSchema="false", multiLine="true")
               .option("maxFilesPerTrigger", max_files_per_batch)
               .csv(source_dir))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = _parse(batch).withColumn(DAY, F.to_date("lab_datetime"))
-        if _table_exists(spark, table_dir):
-            written = spark.read.parquet(table_dir).filter(_days_of(rows))
-            cond = [rows[c].eqNullSafe(written[c]) for c in [DAY, *KEY]]
-            rows = rows.join(written, cond, "left_anti")
-        rows.write.mode("append").partitionBy(DAY).parquet(table_dir)
+        rows = parsed = _parse(batch).withColumn(DAY, F.to_date("lab_datetime")).persist()
+        try:
+            if _table_exists(spark, table_dir):
+                written = spark.read.parquet(table_dir).filter(_days_of(rows))
+                cond = [rows[c].eqNullSafe(written[c]) for c in [DAY, *KEY]]
+                rows = rows.join(written, cond, "left_anti")
+            rows.write.mode("append").partitionBy(DAY).parquet(table_dir)
+        finally:
+            parsed.unpersist()
 
     query = (stream.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)

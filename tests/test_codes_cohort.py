@@ -48,7 +48,7 @@ def test_inr_goal_examples(spark):
     cases = {"2.0-3.0": (2, 3), "INR 2-3": (2, 3), "2 to 3": (2, 3), "200-300": (2, 3), "2.5": (2, 3),
              "25-35": (2.5, 3.5), "3": (2.5, 3.5), ">2": (2, 3.5), "<3": (1.5, 3), "see note": (None, None),
              "2.0": (1.5, 2.5), "2-3 (since 2015)": (2, 3), "2-3": (2, 3), "2 3": (2, 3), "203": (2, 3), "greater than 2": (2, 3.5),
-             "Goal 2.5": (2, 3)}
+             "Goal 2.5": (2, 3), "2.5 +/- 0.5": (None, None), ".5-3": (0.5, 3), "3.0 x 3 months": (None, None), "2-3 for 6 months": (2, 3)}
     rows = [("e1", at(i), "INR Range", text) for i, text in enumerate(cases)]
     df = spark.createDataFrame(rows, "pie_id string, warfarin_datetime timestamp, warfarin_event string, warfarin_result string")
     got = {r.warfarin_datetime: (r.goal_low, r.goal_high) for r in notes.inr_goals(df).collect()}
