@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.texts import slices
-from cohortspark.llm.tokens import encoder
+from cohortspark.llm.tokens import ENCODED_BYTES, encoder
 
 SEQUENCE_LENGTH = 4096
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,14 +32,15 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, key: str = "
     A null or empty text is the end id alone; repeated rows give pieces each.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.uint32(end_id).astype("<u4").tobytes()
-        for rows, _, _ in slices(batches, "text"):
-            found = []
-            for doc, ids in zip(rows.column("key").to_pylist(), encode(rows.column("text").to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at:at + 4 * size]
-                    found.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+        encode = encoder(tokenizer).encode_ended
+        for rows, _, _ in slices(batches, "text", ENCODED_BYTES):
+            ids, counts = encode(rows.column("text"), end_id)
+            found, first = [], 0
+            for doc, count in zip(rows.column("key").to_pylist(), counts.tolist()):
+                for piece, at in enumerate(range(0, count, size)):
+                    length = min(size, count - at)
+                    found.append((doc, piece, at, length, zlib.crc32(ids[first + at:first + at + length])))
+                first += count
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*found), kinds)],

@@ -45,8 +45,8 @@ def format_pairs(chosen: DataFrame, rejected: DataFrame, pair: str = "pair_id",
     ``chosen`` and ``rejected`` (arrays of ``text`` and ``trained``).
 
     Both inputs have a row per turn. A null role or text is empty, a null turn
-    number comes first. Of rows with the same pair, side and turn number the
-    smallest by role and text counts. A pair that only one input has gets an
+    number comes first; turns with one number are taken by role and text, and
+    rows that are equal in all of these count once. A pair that only one input has gets an
     empty completion on the other side and no prompt; equal conversations are
     all prompt. Other columns are ignored.
     """
@@ -57,10 +57,9 @@ def format_pairs(chosen: DataFrame, rejected: DataFrame, pair: str = "pair_id",
 
     def said(is_chosen: bool) -> Column:
         own = F.when(F.col("is_chosen") == is_chosen, F.struct("turn", "said"))
-        return F.transform(F.array_sort(F.collect_list(own)), lambda t: t["said"])
+        return F.transform(F.sort_array(F.collect_list(own)), lambda t: t["said"])
 
-    pairs = (side(chosen, True).unionByName(side(rejected, False))
-             .groupBy("pair_id", "is_chosen", "turn").agg(F.min("said").alias("said"))
+    pairs = (side(chosen, True).unionByName(side(rejected, False)).distinct()
              .groupBy("pair_id").agg(said(True).alias("c"), said(False).alias("r")))
     differ = F.array_position(F.zip_with("c", "r", lambda a, b: ~a.eqNullSafe(b)), True).cast("int")
     common = F.when(differ > 0, differ - 1).otherwise(F.size("c"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.files import commit_file, open_folder
 from cohortspark.llm.texts import mix, slices
-from cohortspark.llm.tokens import encoder
+from cohortspark.llm.tokens import ENCODED_BYTES, encoder
 
 MAGIC = 0x31534449
 HEADER = np.dtype([("magic", "<u4"), ("id_bytes", "<u4"), ("documents", "<u8"), ("ids", "<u8"), ("buckets", "<u8")])
@@ -132,26 +132,25 @@ def write_store(documents: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
-        encode, part, made = encoder(tokenizer).encode, TaskContext.get().partitionId(), []
+        encode, part, made = encoder(tokenizer).encode_ended, TaskContext.get().partitionId(), []
         keys, lengths, ids, total = [], [], [], 0
 
         def close() -> None:
             name = f"part-{part:06d}-{len(made):06d}.ids"
             all_keys = np.concatenate(keys)
-            parts = shard_bytes(all_keys, np.array(lengths, np.int64), b"".join(ids), id_bytes)
+            parts = shard_bytes(all_keys, np.concatenate(lengths), b"".join(ids), id_bytes)
             commit_file(store, path, name, lambda out: [out.write(p) for p in parts])
             made.append((f"{folder}/{name}", (part << 32) + len(made), len(all_keys), total,
                          int(all_keys[0]), int(all_keys[-1])))
 
-        for rows, _, _ in slices(batches, "text"):
+        for rows, _, _ in slices(batches, "text", ENCODED_BYTES):
+            found, counts = encode(rows.column("text"), end_id)
+            if int(found.max()) >> (8 * id_bytes):
+                raise ValueError(f"an id does not fit in {id_bytes} bytes")
             keys.append(rows.column("key").to_numpy())
-            for encoded in encode(rows.column("text").to_pylist()):
-                wide = np.append(np.frombuffer(encoded, "<u4"), np.uint32(end_id))
-                if int(wide.max()) >> (8 * id_bytes):
-                    raise ValueError(f"an id does not fit in {id_bytes} bytes")
-                lengths.append(len(wide))
-                ids.append(wide.astype(f"<u{id_bytes}").tobytes())
-                total += len(wide)
+            lengths.append(counts)
+            ids.append(found.astype(f"<u{id_bytes}").tobytes())
+            total += len(found)
             if total >= roll_ids:
                 close()
                 keys, lengths, ids, total = [], [], [], 0
@@ -189,4 +188,5 @@ def read_store(manifest: DataFrame) -> DataFrame:
                     [pa.array(shard.keys), pa.array(firsts + base), pa.array(sizes), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return shards.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # a task per shard; a count of its own keeps small rows from being merged
+    return shards.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -67,19 +67,20 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), body.alias("payload"),
                         F.sha2(body, 256).alias("digest"))
-    firsts = (rows.filter(F.length("payload") >= REVISIT_MIN_BYTES).groupBy("digest")
-              .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    # revisits are found on keys and digests alone; each mark then travels to its
+    # page by the same sort, so that payloads move once
+    prints = rows.filter(F.length("payload") >= REVISIT_MIN_BYTES).select("key", "digest")
+    firsts = (prints.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .filter("first < last").select("digest", "first"))
-    refers = F.when(F.col("first") < F.col("key"), F.col("first"))
-    records = (rows.join(firsts, "digest", "left")
-               .select("key", "url", "digest", F.length("payload").cast("long").alias("size"),
-                       F.when(refers.isNull(), F.col("payload")).alias("payload"), refers.alias("refers_to"))
-               .repartitionByRange("key").sortWithinPartitions("key", "url", "digest"))
+    marks = prints.join(firsts, "digest").filter("first < key").select("key", "digest", "first").distinct()
+    records = (rows.unionByName(marks, allowMissingColumns=True).repartitionByRange("key")
+               .sortWithinPartitions("key", F.col("first").isNull(), "url", "digest"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
         part, files = TaskContext.get().partitionId(), []
         members, keys, total = [], [], 0
+        marked, firsts = None, {}
 
         def close() -> None:
             name = f"part-{part:06d}-{len(files):06d}.warc.gz"
@@ -87,10 +88,16 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
             files.append((f"{folder}/{name}", len(keys), total, keys[0], keys[-1]))
 
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("key", "url", "payload", "size", "digest", "refers_to"))):
-                values = [v.as_py() for v in row]
-                members.append(gzip.compress(_record(*values, date), 6, mtime=0))
-                keys.append(values[0])
+            for row in zip(*(batch.column(c) for c in ("key", "url", "payload", "digest", "first"))):
+                own, address, body, digest, first = (v.as_py() for v in row)
+                if own != marked:
+                    marked, firsts = own, {}
+                if first is not None:
+                    firsts[digest] = first
+                    continue
+                refers = firsts.get(digest)
+                members.append(gzip.compress(_record(own, address, body if refers is None else None, len(body), digest, refers, date), 6, mtime=0))
+                keys.append(own)
                 total += len(members[-1])
                 if total >= roll_bytes:
                     close()
@@ -161,4 +168,5 @@ def read_warc(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORD_SCHEMA)
+    # a task per archive; a count of its own keeps small rows from being merged
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, RECORD_SCHEMA)

@@ -81,6 +81,15 @@ def test_pairs_share_one_prompt(spark):
     assert found[2].prompt == found[3].prompt == "" and found[2].rejected == found[3].chosen == []
 
 
+def test_pairs_keep_tied_and_unnumbered_turns(spark):
+    # made-up turns, out of order; the repeated row counts once
+    turns = [(1, 1, "user", "b"), (1, None, "user", "z"), (1, None, "system", "y"), (1, 1, "user", "a"), (1, 1, "assistant", "c"), (1, 1, "user", "a")]
+    df = spark.createDataFrame(turns, "pair_id int, turn int, role string, text string")
+    row = format_pairs(df, df).first()
+    assert [part.split("|>\n")[1] for part in row.prompt.split("<|end|>\n")[:-1]] == ["y", "z", "c", "a", "b"] and row.prompt_turns == 5
+    assert format_pairs(df.limit(0), df.limit(0)).count() == 0
+
+
 def counts_by_hand(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
