@@ -9,7 +9,8 @@ body are kept when they are as dense as the sparsest element on that way, which
 takes in articles that are split over several sections.
 
 Menus, forms, scripts, adverts and similar parts are told by tag, role, class
-or id and are never text.
+or id and are never text. A name that fits such a part does not count on an
+element around most of the page's text, as in ``<div class="has-sidebar">``.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""(?<![-\w])(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+#: One attribute after the other: its name and its value, if any.
+_ATTRIBUTE = re.compile(r"""([^\s"'/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 _NAME_PART = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
 
@@ -32,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is raw characters up to their end tag.
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
 #: Elements that never hold article text.
-SKIPPED = RAW | frozenset("head nav footer aside form button select svg canvas object audio video map dialog menu".split())
+SKIPPED = RAW | frozenset("head nav footer aside button select svg canvas object audio video map dialog menu".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
@@ -59,10 +62,11 @@ _SCOPES = frozenset("table ul ol dl select body".split())
 class Node:
     """An element: its children and texts in page order, and its counts."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "aside", "named", "plain", "titled", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool = False, named: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
+        self.plain, self.titled = 0, tag == "h1"
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -71,34 +75,57 @@ class Node:
         return (p for p in self.parts if isinstance(p, Node) and not p.aside)
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+def _is_aside(tag: str, attributes: str, inside_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely no text, and the names that suggest it."""
     if tag in SKIPPED or tag == "header" and not inside_article:
-        return True
+        return True, frozenset()
+    names = frozenset(("form",)) if tag == "form" else frozenset()
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+        return False, names
     for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and not ASIDES.isdisjoint(_NAME_PART.findall(value)):
-            return True
-    return False
+        name = name.lower()
+        if name == "hidden" or name == "aria-hidden" and value.strip("\"'").lower() == "true":
+            return True, frozenset()
+        if name in ("class", "id", "role"):
+            names |= ASIDES.intersection(_NAME_PART.findall(value.lower()))
+    return False, names
+
+
+def settle_asides(nodes: list[Node]) -> None:
+    """Leave out the elements whose names suggest it, but for those around most of
+    the page's plain text: more than half of it with the title, or nearly all.
+    Comments or a notice alone can be longer than a short article."""
+    for node in reversed(nodes):
+        for part in node.parts:
+            if isinstance(part, str):
+                node.plain += len(part.strip())
+            elif not part.aside:
+                node.plain += part.plain
+                node.titled |= part.titled
+        if node.tag == "a":
+            node.plain = 0
+    for node in nodes:
+        if node.named:
+            share = node.plain / max(1, nodes[0].plain)
+            node.aside = share <= (0.5 if node.titled else 0.9)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The element tree of a page, and its elements in page order."""
     root = here = Node("body", None)
-    nodes, at, articles = [root], 0, 0
+    nodes, at, is_open = [root], 0, Counter()
 
     def close(until: Node) -> None:
-        nonlocal here, articles
+        nonlocal here
         while here is not until:
-            articles -= here.tag in ("article", "main")
+            is_open[here.tag] -= 1
             here = here.parent
-        articles -= here.tag in ("article", "main")
+        is_open[here.tag] -= 1
         here = here.parent
 
     def open_ancestor(tags: tuple[str, ...], stop: frozenset[str]) -> Node | None:
+        if not any(is_open[tag] for tag in tags):
+            return None
         node, found = here, None
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
@@ -120,10 +147,10 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         tag = token[2].lower()
         if token[1]:
-            node = here
-            while node.parent is not None and node.tag != tag:
-                node = node.parent
-            if node.parent is not None:
+            if is_open[tag] > 0:
+                node = here
+                while node.tag != tag:
+                    node = node.parent
                 close(node)
             elif tag == "p":
                 here.parts.append(Node("br", here))
@@ -134,7 +161,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             close(node)
         if tag in _CLOSES and (node := open_ancestor(_CLOSES[tag], _SCOPES - {"body"})):
             close(node)
-        node = Node(tag, here, _is_aside(tag, token[3], articles > 0))
+        node = Node(tag, here, *_is_aside(tag, token[3], is_open["article"] + is_open["main"] > 0))
         here.parts.append(node)
         nodes.append(node)
         if tag in RAW:
@@ -142,7 +169,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             here = node
-            articles += tag in ("article", "main")
+            is_open[tag] += 1
+    settle_asides(nodes)
     return root, nodes
 
 
@@ -202,7 +230,7 @@ def main_parts(nodes: list[Node]) -> list[Node]:
 
 def _leave_out_links(article: Node, path: list[Node]) -> None:
     """Take blocks that are mostly links out of an article, but for those in
-    its densest element, the first of ``path``, and for its title."""
+    its densest element, the first of ``path``, and for its titles."""
     inner, groups = set(path), [article]
     while groups:
         group = groups.pop()
@@ -218,7 +246,7 @@ def _leave_out_links(article: Node, path: list[Node]) -> None:
             if node is not path[0] and (node in inner or _mostly_links(run)):
                 if node in inner or node and node.tag in GROUPS:
                     groups.append(node)
-                elif not node or node.tag != "h1":
+                elif not node or node.tag not in ("h1", "h2"):
                     continue
             group.parts += run
 

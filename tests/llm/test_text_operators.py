@@ -49,6 +49,20 @@ def test_page_text_keeps_short_blocks_of_an_article():
     assert words(f"<div>{p('core', 300) * 5}</div><section>{p('beside', 1200)}</section>{p('short', 20)}") == [*["core"] * 5, "beside"]
 
 
+def test_names_around_the_whole_page_do_not_hide_it():
+    # made-up pages
+    text = "<h1>Headline</h1>" + "<p>A long paragraph of the article, with many words in it.</p>" * 6
+    kept = "\n".join(["Headline"] + ["A long paragraph of the article, with many words in it."] * 6)
+    beside = '<div class="sidebar"><p>Not this one</p></div><form><p>Your name</p></form>'
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ('<div id="page-with-menu"><article>', "</article></div>"),
+                       ("<form action='/'>", "</form>"), ('<div class="no-comments">', "</div>")):
+        assert page_text(f"<body>{start}{text}{beside}{end}<footer>end</footer></body>") == kept
+    comments = "<div class='comments'>" + "<p>I disagree with all of it, and at length.</p>" * 40 + "</div>"
+    assert page_text(f"<article>{text}</article>{comments}") == kept
+    assert page_text(f'<article>{text}<p title="a hidden valley, class=ad">Seen</p></article>') == kept + "\nSeen"
+    assert page_text("<article>" + text.replace("<h1>Headline</h1>", "<h2><a href='/x'>Headline</a></h2>") + "</article>") == kept
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert sorted(extract_text(pages).collect()) == [(1, "é", 1), (2, "", 0)]
