@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +81,7 @@ class Workspace:
         self.spark = spark
         self.path = new_output_dir(spark, job)
         self._made: list[str] = []
+        self._tables: list[str] = []
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the intermediate table ``name`` and read it back."""
@@ -86,6 +89,16 @@ class Workspace:
         self._write(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def by_key(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """As :meth:`table`, with rows dealt to buckets by ``key``: joins on it then
+        move only the other side, however often the table is joined."""
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+        self._cleaned(lambda: df.repartition(parts, key).write.bucketBy(parts, key).format("parquet")
+                      .option("path", self.folder(name)).saveAsTable(table))
+        self._tables.append(table)
+        return self.spark.table(table)
+
     def folder(self, name: str) -> str:
         """A path for files of this run that are deleted at the end."""
         path = f"{self.path}/{name}"
@@ -103,16 +116,23 @@ class Workspace:
         """Write the result, delete the intermediate tables, return the result."""
         path = f"{self.path}/result"
         self._write(df, path)
+        for table in self._tables:
+            self.spark.sql(f"DROP TABLE {table}")
         for made in self._made:
             self._delete(made)
-        self._made = []
-        return self.spark.read.schema(df.schema).parquet(path)
+        self._made, self._tables = [], []
+        result = self.spark.read.schema(df.schema).parquet(path)
+        _results[result] = (self, path)
+        return result
 
     def _write(self, df: DataFrame, path: str) -> None:
+        self._cleaned(lambda: df.write.parquet(path))
+
+    def _cleaned(self, write: Callable[[], None]) -> None:
         previous = self.spark.conf.get(SHUFFLE_CLEANUP)
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
-            df.write.parquet(path)
+            write()
         finally:
             self.spark.conf.set(SHUFFLE_CLEANUP, previous)
 
@@ -121,6 +141,17 @@ class Workspace:
         target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+#: Results of this process and where they lie.
+_results: WeakKeyDictionary[DataFrame, tuple[Workspace, str]] = WeakKeyDictionary()
+
+
+def discard(result: DataFrame) -> None:
+    """Delete a table that :meth:`Workspace.finish` returned; others stay."""
+    if result in _results:
+        work, path = _results.pop(result)
+        work._delete(path)
+
+
 _SHIPPED: set[str] = set()
 
 
