@@ -99,6 +99,17 @@ def pack_documents(documents: DataFrame, work: Workspace, tokenizers: str | None
     return packing.pack(work.table(packing.token_pieces(documents, path, end_id=1), "pieces"))
 
 
+def training_sequences(documents: DataFrame, work: Workspace, tokenizers: str | None = None) -> DataFrame:
+    """As :func:`pack_documents`, with the ids of every piece: those of one
+    ``sequence_id``, in the order of ``offset``, are a training sequence."""
+    path = _tokenizer(tokenizers, "word_bpe_49k.json")
+    pieces = work.table(packing.token_pieces(documents, path, end_id=1, with_ids=True), "pieces")
+    # places are found without the ids; rows that repeat a document are alike, so any may take any place
+    places = packing.pack(pieces.drop("ids"))
+    ids = pieces.select("doc_id", "piece", "ids").dropDuplicates(["doc_id", "piece"])
+    return places.join(ids, ["doc_id", "piece"])
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their four-word n-grams."""
     work = Workspace(spark, "near-duplicates")

@@ -26,11 +26,14 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",
-                 size: int = SEQUENCE_LENGTH) -> DataFrame:
+                 size: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what is longer than ``size``.
 
-    A null or empty text is the end id alone; repeated rows give pieces each.
+    A null or empty text is the end id alone; repeated rows give pieces each. The
+    column ``ids`` is added only ``with_ids``.
     """
+    schema = PIECE_SCHEMA + ", ids array<int>" * with_ids
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode_ended
         for rows, _, _ in slices(batches, "text", ENCODED_BYTES):
@@ -42,12 +45,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, key: str = "
                     found.append((doc, piece, at, length, zlib.crc32(ids[first + at:first + at + length])))
                 first += count
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*found), kinds)],
-                names=[f.split()[0] for f in PIECE_SCHEMA.split(", ")])
+            columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
+            if with_ids:
+                ends = np.append(0, np.cumsum([row[3] for row in found]))
+                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in schema.split(", ")])
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(cut, PIECE_SCHEMA)
+    return rows.mapInArrow(cut, schema)
 
 
 def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_LENGTH) -> list[tuple[int, int, int, int, int]]:

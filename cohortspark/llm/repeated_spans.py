@@ -234,8 +234,29 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[fresh], reach[np.append(np.flatnonzero(fresh)[1:] - 1, len(starts) - 1)]
 
 
+def _whole_characters(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans widened to the characters that they cut."""
+    inner = np.append((text & 0xC0) == 0x80, False)
+    for _ in range(3):
+        begin, end = begin - inner[begin], end + inner[end]
+    return _merge(begin, end)
+
+
+def _joined(text: np.ndarray, begin: np.ndarray, end: np.ndarray, spaced: bool) -> bytes:
+    """What lies outside the spans; ``spaced``, with white space between parts: a
+    line break for a span that held one, else a space."""
+    parts = [text[a:b].tobytes() for a, b in zip([0, *end], [*begin, len(text)])]
+    if not spaced:
+        return b"".join(parts)
+    kept = b""
+    for part, a, b in zip(parts, [0, *begin], [0, *end]):
+        apart = not kept or not part or kept[-1:].isspace() or part[:1].isspace()
+        kept += part if apart else (b"\n" if 10 in text[a:b] else b" ") + part
+    return kept
+
+
 def remove_repeats(documents: DataFrame, work: Workspace, width: int = WIDTH, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", kept_col: str = "kept", removed_col: str = "removed", as_text: bool = False) -> DataFrame:
     """Documents without the bytes that repeat an earlier document.
 
     A byte goes when it lies in a string of ``width`` bytes that also starts in
@@ -243,7 +264,9 @@ def remove_repeats(documents: DataFrame, work: Workspace, width: int = WIDTH, ke
     never cross documents. The text column is replaced by ``kept`` (binary: a
     cut may fall inside a character) and ``removed`` (an array of ``start`` and
     ``length``, in bytes of the given text). Other columns pass through, but for
-    columns that already have these names.
+    columns that already have these names (``kept_col``, ``removed_col``).
+    With ``as_text`` what is left can be read as text: characters that a span cuts
+    go whole, and white space parts the words beside it.
 
     A null text is empty; texts shorter than ``width`` stay whole. Rows that
     repeat an id are one document: they do not count as earlier than each other,
@@ -253,7 +276,7 @@ def remove_repeats(documents: DataFrame, work: Workspace, width: int = WIDTH, ke
     shared = work.table(_shared_keys(texts, width), "shared-keys")
     repeats = work.table(_repeats(texts, shared, width), "repeats")
 
-    kept = [c for c in documents.columns if c not in (text, "kept", "removed")]
+    kept = [c for c in documents.columns if c not in (text, kept_col, removed_col)]
     rows = (documents.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("__text"), F.col(key).cast("long").alias("__id"))
             .join(repeats.select(F.col("doc_id").alias("__id"), F.col("starts").alias("__starts"), F.col("counts").alias("__counts")),
                   "__id", "left")
@@ -271,11 +294,13 @@ def remove_repeats(documents: DataFrame, work: Workspace, width: int = WIDTH, ke
                     continue
                 begin = np.frombuffer(starts, "<i8")
                 begin, end = _merge(begin, np.minimum(begin + np.frombuffer(counts, "<i8") + width - 1, len(whole)))
-                left.append(b"".join(whole[a:b].tobytes() for a, b in zip([0, *end], [*begin, len(whole)])))
+                if as_text:
+                    begin, end = _whole_characters(whole, begin, end)
+                left.append(_joined(whole, begin, end, as_text))
                 removed.append([{"start": a, "length": b - a} for a, b in zip(begin.tolist(), end.tolist())])
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-3], pa.array(left, pa.binary()), pa.array(removed, span)], names=[*kept, "kept", "removed"])
+                [*part.columns[:-3], pa.array(left, pa.binary()), pa.array(removed, span)], names=[*kept, kept_col, removed_col])
 
-    added = "kept binary, removed array<struct<start: long, length: long>>"
+    added = f"`{kept_col}` binary, `{removed_col}` array<struct<start: long, length: long>>"
     schema = StructType([rows.schema[c] for c in kept] + StructType.fromDDL(added).fields)
     return rows.mapInArrow(cut, schema)

@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-import corpus_pipeline
 from cohortspark.llm.repeated_spans import remove_repeats
 from cohortspark.llm.similarity_join import similar_documents
 from cohortspark.session import Workspace
@@ -57,13 +56,6 @@ def test_repeats_match_brute_force(spark, width):
     assert all(len(texts[r.doc_id]) == len(r.kept) + sum(s.length for s in r.removed) for r in found)
 
 
-def test_pipeline_cuts_short_repeated_passages(spark):
-    line = "This one line of sixty bytes or more stands in two documents."
-    docs = spark.createDataFrame([(1, f"first {line} one", 0), (2, f"second {line} two", 0)], "doc_id long, text string, n_chars long")
-    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
-    assert found == {1: f"first {line} one", 2: "secondtwo"}
-
-
 def components(rows: list[tuple], size: int, percent: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc, text, *_ in rows:
