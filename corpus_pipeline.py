@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes the documents that the one before kept and a folder of tables.
-All but the last return documents again; ``run`` writes every stage's rows to
-the shared folder and reads them for the next.
+Each stage takes the documents that the one before kept and a folder of tables,
+writes its rows to the shared folder and returns them. All but the last return
+documents again, with the columns they came with; columns may have any names. A
+null text is an empty one, which every stage keeps but the first may reject.
+Rows that repeat an id are one document; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,54 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import decontamination, jobs, repeated_spans, similarity_join, text_classifier
-from cohortspark.session import Workspace, ship_package
+from cohortspark.session import Workspace, discard, ship_package
 from cohortspark.sources.tables import read_table
 
 #: A document is rejected when good quality is less likely than this.
 KEEP_FROM = 0.5
+#: Benchmark items of fewer words remove no document: such phrases are common.
+LEAK_WORDS = 8
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     ship_package(spark)
     model = text_classifier.fit(docs, read_table(spark, sf_dir, "labels"), "quality")
-    scored = text_classifier.score(docs.withColumn("scored_text", F.col("text")), model, text="scored_text",
-                                   score_col="quality_score")
-    return scored.filter(F.col("quality_score") >= KEEP_FROM).select(*docs.columns)
+    scored = text_classifier.score(docs.withColumn("__scored", F.col("text")), model, text="__scored", score_col="__score")
+    return Workspace(spark, "good-quality").finish(scored.filter(F.col("__score") >= KEEP_FROM).select(*docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     ship_package(spark)
     work = Workspace(spark, "one-of-each")
-    groups = work.finish(similarity_join.similar_documents(docs, work, size=5, percent=80))
+    laid = work.by_key(docs, "documents", "doc_id")
+    groups = work.table(similarity_join.similar_documents(laid, work, size=5, percent=80), "components")
     extra = groups.filter("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return work.finish(laid.join(extra, "doc_id", "left_anti").select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; drop documents left empty."""
+    """Cut passages that an earlier document has; drop documents left empty.
+    White space takes the place of a passage; ``n_chars`` is counted again."""
     ship_package(spark)
     work = Workspace(spark, "cut-passages")
-    cut = repeated_spans.remove_repeats(docs, work)
-    text = F.when(F.size("removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return work.finish(
-        cut.withColumn("text", text).filter((F.size("removed") == 0) | (F.trim("text") != ""))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    cut = repeated_spans.remove_repeats(docs, work, kept_col="__kept", removed_col="__removed", as_text=True)
+    cut = cut.withColumn("text", F.col("__kept").cast("string")).filter((F.size("__removed") == 0) | (F.trim("text") != ""))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return work.finish(cut.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark of at least
+    ``LEAK_WORDS`` words."""
+    work = Workspace(spark, "benchmark-leaks")
+    laid = work.by_key(docs, "documents", "doc_id")
+    found = decontamination.find_passages(laid, read_table(spark, sf_dir, "benchmark"))
+    leaks = work.table(found.filter(F.col("item_words") >= LEAK_WORDS).select("doc_id").distinct(), "leaks")
+    return work.finish(laid.join(leaks, "doc_id", "left_anti").select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents, placed in training sequences."""
+    """Token pieces of the documents with their ids, placed in training sequences."""
     ship_package(spark)
     work = Workspace(spark, "pack")
-    return work.finish(jobs.pack_documents(docs, work))
+    return work.finish(jobs.training_sequences(docs, work))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -73,9 +81,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    work = Workspace(spark, "corpus-pipeline")
+    """Apply all stages to the documents of a folder. A stage's rows are deleted
+    once the next one has written its own."""
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES[:-1]):
-        docs = work.table(stage(spark, docs, sf_dir), f"stage-{number}")
-    return work.finish(STAGES[-1][1](spark, docs, sf_dir))
+    for _, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        discard(docs)
+        docs = kept
+    return docs
