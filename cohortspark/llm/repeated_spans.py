@@ -275,6 +275,7 @@ def remove_repeats(documents: DataFrame, work: Workspace, width: int = WIDTH, ke
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     shared = work.table(_shared_keys(texts, width), "shared-keys")
     repeats = work.table(_repeats(texts, shared, width), "repeats")
+    work.drop("shared-keys")
 
     kept = [c for c in documents.columns if c not in (text, kept_col, removed_col)]
     rows = (documents.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("__text"), F.col(key).cast("long").alias("__id"))

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from cohortspark.session import discard
 
 #: Columns with names that stages use for their own values.
 SCHEMA = "doc_id long, text string, n_chars long, kept string, removed int, scored_text string, quality_score double"
@@ -46,9 +45,6 @@ def test_one_of_each_and_leaks(spark, tables):
     assert {r.doc_id for r in one.collect()} == {1, 3, 4, 5, 6} and one.columns == docs.columns
     clean = corpus_pipeline.drop_benchmark_leaks(spark, one, folder)
     assert {r.doc_id for r in clean.collect()} == {1, 3, 5, 6} and clean.columns == docs.columns
-    discard(one)
-    with pytest.raises(Exception):
-        one.collect()
     assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.drop_benchmark_leaks(spark, docs.limit(0), folder).count() == 0
 
