@@ -8,11 +8,15 @@ definitions into codes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: ASCII names without special characters, which as patterns match only themselves.
+PLAIN_NAME = r"^[ -~&&[^\\.\[\](){}*+?^$|]]*$"
+
 DICTIONARY_COLUMNS = ["icd_code", "icd_description", "ccs_code", "ccs_description"]
 
 
@@ -70,12 +74,26 @@ def meds_in_classes(drug_classes: DataFrame, classes: Sequence[str]) -> DataFram
     return drug_classes.filter(F.col("med_class").isin(list(classes))).select("med_class", "med_name")
 
 
+def _fold(name: Column) -> Column:
+    """Lower-case A to Z only, as patterns that ignore case compare letters."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+
+def _substrings(text: Column) -> Column:
+    """Every substring of a short text, the empty one included."""
+    starts = F.sequence(F.lit(0), F.length(text))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(0), F.length(text) - i), lambda n: F.substring(text, i + 1, n)))))
+
+
 def classes_of_meds(drug_classes: DataFrame, names: DataFrame | Sequence[str],
                     name_col: str = "med") -> DataFrame:
     """Drug-class rows whose drug name contains a match of any given name.
 
     Names are read as regular expressions and case is ignored; a row appears
-    once however many names match it.
+    once however many names match it. Names without special characters are
+    looked up among the substrings of the class table's drug names; only real
+    patterns are compared with each of them.
     """
     if not isinstance(names, DataFrame):
         pats = [n for n in names if n is not None]
@@ -84,9 +102,11 @@ def classes_of_meds(drug_classes: DataFrame, names: DataFrame | Sequence[str],
         return (drug_classes.filter(F.col("med_name").rlike("(?i)(" + "|".join(pats) + ")"))
                 .select("med_class", "med_name").distinct())
     given = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
-    matched = drug_classes.join(
-        given, F.expr("med_name rlike concat('(?i)', _name)"), "inner")
-    return matched.select("med_class", "med_name").distinct()
+    is_plain = F.col("_name").rlike(PLAIN_NAME)
+    parts = drug_classes.select("med_class", "med_name", F.explode(_substrings(_fold(F.col("med_name")))).alias("_name"))
+    plain = parts.join(given.filter(is_plain).select(_fold(F.col("_name")).alias("_name")), "_name", "left_semi")
+    patterns = drug_classes.join(given.filter(~is_plain), F.expr("med_name rlike concat('(?i)', _name)"), "left_semi")
+    return plain.unionByName(patterns, allowMissingColumns=True).select("med_class", "med_name").distinct()
 
 
 def expand_codes(dictionary: DataFrame, definition: DataFrame, single_tag: str = "ICD",

@@ -62,8 +62,7 @@ def trailing_count(labs: DataFrame, keys: Sequence[str] = ("pie_id", "lab"),
     the row itself, repeats and ties included. Rows with NULL times are dropped."""
     x = labs.filter(F.col(time_col).isNotNull())
     span = int(round(back_days * DAY_MICROS))
-    return trailing(x, list(keys), time_col, span,
-                    {"rowsback": lambda w: F.count(F.lit(1)).over(w)})
+    return trailing(x, list(keys), time_col, span, {"rowsback": (F.count, F.lit(1))})
 
 
 def lab_changes(labs: DataFrame, change_by: float, agg: Callable[[Column], Column] = F.max,
@@ -79,10 +78,7 @@ def lab_changes(labs: DataFrame, change_by: float, agg: Callable[[Column], Colum
     """
     x = labs.filter(F.col(time_col).isNotNull())
     span = int(round(back_days * DAY_MICROS))
-    x = trailing(x, list(keys), time_col, span, {
-        "rowsback": lambda w: F.count(F.lit(1)).over(w),
-        "running": lambda w: agg(F.col(value_col)).over(w),
-    })
+    x = trailing(x, list(keys), time_col, span, {"rowsback": (F.count, F.lit(1)), "running": (agg, F.col(value_col))})
     x = x.withColumn("change", F.col(value_col) - F.col("running"))
     return x.filter(F.abs(F.col("change")) >= abs(change_by))
 

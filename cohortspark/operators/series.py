@@ -177,7 +177,7 @@ def scan(df: DataFrame, series: Series, *,
 
 
 def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
-                null_breaks: bool = False) -> DataFrame:
+                null_breaks: bool = False, ahead: Mapping[str, str] | None = None) -> DataFrame:
     """Number runs of consecutive equal ``label`` values per series, from 1.
 
     A run starts at the first row of a series and wherever the label differs
@@ -185,7 +185,12 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
     in which case a NULL label always starts a run of its own). One pass: each
     bucket counts its inner changes, and the bucket table decides whether each
     bucket's first row starts a run and adds the counts of earlier buckets.
+
+    ``ahead`` maps output columns to source columns: the last row of a run gets
+    the source value of the next run's first row, all other rows NULL.
     """
+    ahead = dict(ahead or {})
+
     def starts(cur: Column, before: Column) -> Column:
         if null_breaks:
             return cur.isNull() | before.isNull() | (cur != before)
@@ -199,10 +204,14 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
         _LAST: F.lead(F.lit(1)).over(w).isNull(),
         "_chg": F.when(F.lag(F.lit(1)).over(w).isNull(), F.lit(0))
                  .otherwise(starts(F.col(label), F.lag(label).over(w)).cast("int")),
+        **{name: F.when(F.lead(F.lit(1)).over(w).isNotNull() & starts(F.lead(label).over(w), F.col(label)),
+                        F.lead(source).over(w)) for name, source in ahead.items()},
     })
     x = x.withColumn("_inner", F.sum("_chg").over(upto))
     edges = x.filter(F.col(_FIRST) | F.col(_LAST)).groupBy(*keys, BUCKET).agg(
-        F.first(F.when(F.col(_FIRST), F.struct(F.col(label).alias("v"))), ignorenulls=True).alias("_fl"),
+        F.first(F.when(F.col(_FIRST), F.struct(F.col(label).alias("v"), *[F.col(source).alias(f"_of{name}")
+                                                                          for name, source in ahead.items()])),
+                ignorenulls=True).alias("_fl"),
         F.first(F.when(F.col(_LAST), F.struct(F.col(label).alias("v"))), ignorenulls=True).alias("_ll"),
         F.max(F.when(F.col(_LAST), F.col("_inner"))).alias("_inner_total"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
@@ -212,30 +221,58 @@ def number_runs(df: DataFrame, series: Series, label: str, out: str = "_run",
     edges = edges.withColumn("_off", F.coalesce(
         F.sum(F.col("_inner_total") + F.col("_ff")).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)))
-    edges = edges.select(*keys, BUCKET, "_ff", "_off")
+    carried = [F.when(F.lead("_ff").over(wb) == 1, F.lead("_fl").over(wb)).alias("_nl")] if ahead else []
+    edges = edges.select(*keys, BUCKET, "_ff", "_off", *carried)
     y = x.join(edges, [*keys, BUCKET], "left")
-    y = y.withColumn(out, (F.col("_off") + F.col("_ff") + F.col("_inner")).cast("long"))
-    return y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", BUCKET, *keys)
+    y = y.withColumns({
+        out: (F.col("_off") + F.col("_ff") + F.col("_inner")).cast("long"),
+        **{name: F.when(F.col(_LAST), F.col("_nl")[f"_of{name}"]).otherwise(F.col(name)) for name in ahead},
+    })
+    return y.drop(_FIRST, _LAST, "_chg", "_inner", "_ff", "_off", "_nl", BUCKET, *keys)
+
+
+#: Aggregates over a frame that follow from those over its two parts.
+_MERGES: dict[Callable[..., Column], Callable[[Column, Column], Column]] = {
+    F.count: lambda a, b: a + b,
+    F.sum: lambda a, b: F.coalesce(a + b, a, b),
+    F.max: F.greatest,
+    F.min: F.least,
+}
 
 
 def trailing(df: DataFrame, keys: Sequence[str], time_col: str, span_micros: int,
-             aggs: Mapping[str, Callable[[WindowSpec], Column]]) -> DataFrame:
+             aggs: Mapping[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
     """Aggregates over the trailing time frame ``[t - span, t]`` of every row.
 
-    Rows are bucketed by ``span``; each row is also copied into the next bucket
-    as context, so the frame of any row lies inside its own partition. A long
-    series is thus split into many tasks at the cost of one extra copy of each
-    row. ``aggs`` maps output names to functions of the frame's window spec,
-    e.g. ``{"n": lambda w: F.count(F.lit(1)).over(w)}``. Ties at ``t`` and at
-    ``t - span`` are inside the frame.
+    ``aggs`` maps output names to an aggregate function and its column, e.g.
+    ``{"highest": (F.max, F.col("value"))}``. Ties at ``t`` and at ``t - span``
+    are inside the frame.
+
+    Rows are bucketed by ``span`` and copied, ``span`` later, into the next
+    bucket. The frame of a row is then the rows of its bucket up to it and the
+    copies from it on. Both are running aggregates, so counts, sums, means,
+    minima and maxima take time in line with the rows, however dense a series
+    is. Other aggregates read the whole frame again for every row.
     """
-    x = (df.withColumn("_t", F.unix_micros(F.col(time_col)))
-           .withColumn("_home", F.floor(F.col("_t") / F.lit(span_micros)))
-           .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
-           .withColumn(BUCKET, F.col("_home") + F.col("_copy")))
-    w = Window.partitionBy(*keys, BUCKET).orderBy("_t").rangeBetween(-span_micros, 0)
-    out = x.withColumns({name: fn(w) for name, fn in aggs.items()})
-    return out.filter(F.col("_copy") == 0).drop("_t", "_home", "_copy", BUCKET)
+    x = (df.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+           .withColumn("_at", F.unix_micros(F.col(time_col)) + F.col("_copy") * F.lit(span_micros))
+           .withColumn(BUCKET, F.floor(F.col("_at") / F.lit(span_micros)))
+           .withColumn("_t", F.unix_micros(F.col(time_col))))
+    part = Window.partitionBy(*keys, BUCKET)
+    up_to = (Window.unboundedPreceding, Window.currentRow)
+    own, copies = part.orderBy("_at").rangeBetween(*up_to), part.orderBy(F.desc("_at")).rangeBetween(*up_to)
+    frame = part.orderBy("_t").rangeBetween(-span_micros, 0)
+
+    def over_frame(agg: Callable[[Column], Column], value: Column) -> Column:
+        if agg in (F.avg, F.mean):
+            return F.try_divide(over_frame(F.sum, value), over_frame(F.count, value))
+        if agg not in _MERGES:
+            return agg(value).over(frame)
+        return _MERGES[agg](agg(F.when(F.col("_copy") == 0, value)).over(own),
+                            agg(F.when(F.col("_copy") == 1, value)).over(copies))
+
+    out = x.withColumns({name: over_frame(agg, value) for name, (agg, value) in aggs.items()})
+    return out.filter(F.col("_copy") == 0).drop("_t", "_at", "_copy", BUCKET)
 
 
 def trapezoid(df: DataFrame, keys: Sequence[str], x: str, y: str,

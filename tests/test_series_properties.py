@@ -43,11 +43,15 @@ def test_scan_matches_sequential_pass(spark, rows):
                                "k string, t timestamp, v int, i int")
     series = Series.by_time(["k"], "t", ["i"])
     got = scan(df, series, prev={"p": "v"}, next={"n": "v"}, cumsum={"c": "v"}, ffill={"f": "v"}, head={"h": "v"})
-    runs = {r.i: r._run for r in number_runs(df, series, "v").collect()}
+    numbered = number_runs(df, series, "v", ahead={"next_i": "i"}).collect()
+    runs = {r.i: r._run for r in numbered}
     want = _expected(rows)
     for r in got.collect():
         p, n, c, f, h, run = want[r.i]
         assert (r.p, r.n, r.c or 0, r.f, r.h, runs[r.i]) == (p, n, c, f, h, run), r
+    ordered = {k: sorted((h, i) for i, (k2, h, _) in enumerate(rows) if k2 == k) for k, _, _ in rows}
+    following = {i: after for items in ordered.values() for (_, i), (_, after) in zip(items, items[1:]) if runs[i] != runs[after]}
+    assert {r.i: r.next_i for r in numbered} == {i: following.get(i) for i in range(len(rows))}
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
@@ -68,12 +72,14 @@ def test_trailing_frame_matches_brute_force(spark, rows):
     from cohortspark.operators.series import trailing
     df = spark.createDataFrame([(k, at(h), v, i) for i, (k, h, v) in enumerate(rows)],
                                "k string, t timestamp, v int, i int")
-    got = {r.i: (r.n, r.m) for r in trailing(df, ["k"], "t", 2 * DAY_MICROS, {
-        "n": lambda w: F.count(F.lit(1)).over(w), "m": lambda w: F.max("v").over(w)}).collect()}
+    got = {r.i: (r.n, r.high, r.low, r.total, r.mean, set(r.kinds)) for r in trailing(df, ["k"], "t", 2 * DAY_MICROS, {
+        "n": (F.count, F.lit(1)), "high": (F.max, F.col("v")), "low": (F.min, F.col("v")), "total": (F.sum, F.col("v")),
+        "mean": (F.avg, F.col("v")), "kinds": (F.collect_set, F.col("v"))}).collect()}
     for i, (k, h, _) in enumerate(rows):
         frame = [v for (k2, h2, v) in rows if k2 == k and h - 48 <= h2 <= h]
         vals = [v for v in frame if v is not None]
-        assert got[i] == (len(frame), max(vals) if vals else None)
+        assert got[i] == (len(frame), max(vals, default=None), min(vals, default=None), sum(vals) if vals else None,
+                          pytest.approx(sum(vals) / len(vals)) if vals else None, set(vals))
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
