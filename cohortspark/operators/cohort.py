@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numeric import blank_to_null
@@ -16,6 +16,9 @@ from cohortspark.operators.series import interval_join
 #: Diagnosis types that are not final and are left out of flags.
 UNCONFIRMED_TYPES = ("Admitting", "Working")
 
+#: Types of medication list rows: taken at home, and ordered at discharge.
+HOME_TYPE, DISCHARGE_TYPE = "Recorded / Home Meds", "Prescription / Discharge Order"
+
 #: CCS categories that indicate pregnancy (177-188 and 190-196).
 PREGNANCY_CCS = [*range(177, 189), *range(190, 197)]
 
@@ -70,7 +73,7 @@ def outpatient_med_flags(home_meds: DataFrame, drug_classes: DataFrame, definiti
     a drug requested both ways counts only under its class. ``definition`` has
     ``name`` and ``type`` (``class`` or ``med``); every name gets a column.
     """
-    med_type = "Recorded / Home Meds" if home else "Prescription / Discharge Order"
+    med_type = HOME_TYPE if home else DISCHARGE_TYPE
     names = [(r["name"], r["type"]) for r in definition.select("name", "type").collect()]
     order = list(dict.fromkeys(n for n, _ in names))
     classes = [n for n, t in names if t == "class"]
@@ -162,3 +165,83 @@ def pregnancy_screen(labs: DataFrame, coded: Sequence[tuple[DataFrame, DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def drugs_given(doses: DataFrame, rates: DataFrame) -> DataFrame:
+    """``pie_id, med, med_datetime`` of every dose and every running infusion
+    rate, drug names lower-cased."""
+    given = doses.select("pie_id", "med", "med_datetime").unionByName(
+        rates.filter(F.col("med_rate") > 0).select("pie_id", "med", "med_datetime"))
+    return given.withColumn("med", F.lower("med"))
+
+
+def reconcile_medications(home_meds: DataFrame, doses: DataFrame, rates: DataFrame) -> DataFrame:
+    """What became of every drug of an encounter between home and discharge.
+
+    One row per encounter and lower-cased drug: whether it was taken at ``home``,
+    when it was first and last given in hospital, whether it was ordered at
+    ``discharge``, and its ``status``: ``continued``, ``stopped``, ``new`` or
+    ``hospital_only``. All sources are stacked and aggregated at once.
+    """
+    listed = home_meds.filter(F.col("med_type").isin(HOME_TYPE, DISCHARGE_TYPE)).select(
+        "pie_id", F.lower("med").alias("med"), (F.col("med_type") == HOME_TYPE).alias("_home"))
+    rows = listed.unionByName(drugs_given(doses, rates), allowMissingColumns=True)
+    out = rows.groupBy("pie_id", "med").agg(
+        F.coalesce(F.bool_or("_home"), F.lit(False)).alias("home"),
+        F.min("med_datetime").alias("first_given"), F.max("med_datetime").alias("last_given"),
+        F.coalesce(F.bool_or(~F.col("_home")), F.lit(False)).alias("discharge"))
+    status = (F.when(F.col("home") & F.col("discharge"), "continued").when(F.col("home"), "stopped")
+              .when(F.col("discharge"), "new").otherwise("hospital_only"))
+    return out.withColumn("status", status)
+
+
+def steps_passed(encounters: DataFrame, conditions: Sequence[Column], out: str = "passed") -> DataFrame:
+    """Add how many conditions each encounter meets before the first that it
+    fails; a NULL condition fails."""
+    passed = F.lit(len(conditions))
+    for before, condition in reversed(list(enumerate(conditions))):
+        passed = F.when(condition, passed).otherwise(before)
+    return encounters.withColumn(out, passed)
+
+
+def attrition(encounters: DataFrame, names: Sequence[str], person: str = "person_id", passed: str = "passed") -> DataFrame:
+    """Encounters and persons left after each selection step.
+
+    Takes a row per encounter with the number of steps it passed. Returns
+    ``step, name, encounters, removed, persons``, also for steps that leave nothing.
+    """
+    steps = range(1, len(names) + 1)
+    of_person = encounters.groupBy(person).agg(*[F.count_if(F.col(passed) >= n).alias(f"_{n}") for n in steps])
+    totals = of_person.agg(
+        *[F.coalesce(F.sum(f"_{n}"), F.lit(0)).alias(f"_left{n}") for n in steps],
+        *[F.count_if((F.col(f"_{n}") > 0) & F.col(person).isNotNull()).alias(f"_persons{n}") for n in steps])
+    rows = [F.struct(F.lit(n).alias("step"), F.lit(name).alias("name"), F.col(f"_left{n}").alias("encounters"),
+                     (F.col(f"_left{max(n - 1, 1)}") - F.col(f"_left{n}")).alias("removed"), F.col(f"_persons{n}").alias("persons"))
+            for n, name in zip(steps, names)]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def categories_of_persons(diagnoses: DataFrame, dictionary: DataFrame, visits: DataFrame) -> DataFrame:
+    """The sorted CCS categories of each person's final diagnoses, as ``categories``.
+    ``dictionary`` holds the diagnosis codes of all versions, with ``icd_version``."""
+    coded = dictionary.select(F.col("icd_code").alias("diag_code"), "icd_version", "ccs_code")
+    found = final_diagnoses(diagnoses).join(coded, ["diag_code", "icd_version"]).select("pie_id", "ccs_code").distinct()
+    return (found.join(visits.select("pie_id", "person_id").distinct(), "pie_id").groupBy("person_id")
+            .agg(F.array_sort(F.collect_set("ccs_code")).alias("categories")))
+
+
+def category_pairs(persons: DataFrame) -> DataFrame:
+    """How many persons have both of two categories, and how much more often than chance.
+
+    Takes :func:`categories_of_persons` rows, read three times. A person has at
+    most as many categories as the dictionary, so the pairs of one are bounded;
+    they are counted before they are shuffled. Returns ``ccs_a, ccs_b, persons,
+    persons_a, persons_b, lift``.
+    """
+    held = persons.select("categories", F.posexplode("categories").alias("_at", "ccs_a"))
+    later = F.slice("categories", F.col("_at") + 2, F.size("categories"))
+    pairs = held.select("ccs_a", F.explode(later).alias("ccs_b")).groupBy("ccs_a", "ccs_b").agg(F.count(F.lit(1)).alias("persons"))
+    alone = held.groupBy("ccs_a").agg(F.count(F.lit(1)).alias("persons_a"))
+    lift = F.col("persons") * F.lit(float(persons.count())) / (F.col("persons_a") * F.col("persons_b"))
+    return (pairs.join(alone, "ccs_a").join(alone.withColumnsRenamed({"ccs_a": "ccs_b", "persons_a": "persons_b"}), "ccs_b")
+            .select("ccs_a", "ccs_b", "persons", "persons_a", "persons_b", lift.alias("lift")))

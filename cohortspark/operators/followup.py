@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.time import DAY_MICROS
+from cohortspark.operators.cohort import drugs_given
+from cohortspark.operators.episodes import covered_time
 from cohortspark.operators.measures import clean_labs
 from cohortspark.operators.series import Series, interval_join, scan
 
@@ -91,11 +93,29 @@ def first_drug_after_surgery(surgeries: DataFrame, doses: DataFrame, rates: Data
     """Time from the end of every operation to the first of ``drugs`` (column
     ``med_name``) given afterwards, as a dose or a running infusion."""
     operations = surgeries.filter((F.col("primary_proc") == "1") & F.col("surg_stop_datetime").isNotNull()).distinct()
-    given = doses.select("pie_id", "med", "med_datetime").unionByName(
-        rates.filter(F.col("med_rate") > 0).select("pie_id", "med", "med_datetime"))
-    given = (given.join(drugs.select("med_name"), F.lower("med") == F.col("med_name"), "left_semi")
+    given = (drugs_given(doses, rates).join(drugs.select(F.col("med_name").alias("med")), "med", "left_semi")
              .select("pie_id", "med_datetime").distinct())
     found = first_event_after(operations, given, "pie_id", "surg_stop_datetime", "med_datetime", "med_datetime",
                               "first_datetime")
     return found.select("pie_id", "surgery", "surg_start_datetime", "surg_stop_datetime", "first_datetime",
                         _span("surg_stop_datetime", "first_datetime", 3.6e9).alias("hours"))
+
+
+def event_free_days(episodes: DataFrame, deaths: DataFrame, days: int = 28, key: str = "person_id",
+                    start: str = "start_datetime", stop: str = "stop_datetime") -> DataFrame:
+    """Days alive and outside every episode in the ``days`` after a person's first.
+
+    Overlapping episodes count once; one without an end lasts as long as the
+    window. Who dies in the window has no free days. Returns ``key,
+    first_start, covered, died, free_days``, a row per person with an episode.
+    """
+    known = episodes.filter(F.col(start).isNotNull()).select(key, start, stop)
+    first = known.groupBy(key).agg(F.min(start).alias("first_start"))
+    end = F.col("first_start") + F.make_dt_interval(F.lit(days))
+    inside = (known.join(first, key).withColumn(stop, F.least(F.coalesce(stop, end), end))
+              .filter(F.col(stop) > F.col(start)))
+    death = deaths.groupBy(key).agg(F.min("death_datetime").alias("_death"))
+    out = (first.join(covered_time(inside, [key], start, stop), key, "left").join(death, key, "left")
+           .withColumns({"covered": F.coalesce("covered", F.lit(0.0)), "died": F.coalesce(F.col("_death") <= end, F.lit(False))}))
+    return out.select(key, "first_start", "covered", "died",
+                      F.when(F.col("died"), 0.0).otherwise(F.lit(float(days)) - F.col("covered")).alias("free_days"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.numeric import is_censored, parse_number
 from cohortspark.functions.time import DAY_MICROS, elapsed
-from cohortspark.operators.series import Series, join_on_keys, scan, trailing, trapezoid
+from cohortspark.operators.series import Series, interval_join, join_on_keys, scan, trailing, trapezoid
 from cohortspark.operators.stats import exact_quantiles
 
 
@@ -189,3 +189,28 @@ def renal_function(rows: DataFrame, age: str = "age", sex: str = "sex", scr: str
     out = rows.withColumn("lean_bw", lean)
     return out.withColumn("crcl", creatinine_clearance(F.col(age), F.col(sex), F.col(scr),
                                                        F.col(weight), F.col("lean_bw")))
+
+
+def time_to_target(infusions: DataFrame, segments: DataFrame, samples: DataFrame, low: float, high: float) -> DataFrame:
+    """When each infusion first brought a lab into ``[low, high]``, and at which rate.
+
+    Takes :func:`infusion_summary` rows of one drug, their segments, and numeric
+    results of one lab. Samples count from the infusion's start to its stop.
+    Returns ``pie_id, drip_count, start_datetime, stop_datetime, samples,
+    target_datetime, hours, target_rate``; infusions that never reach the target
+    stay, with NULLs.
+    """
+    keys = ["pie_id", "drip_count"]
+    infusions = infusions.select(*keys, "start_datetime", "stop_datetime")
+    during = interval_join(samples.filter(F.col("lab_result").isNotNull()), infusions, ["pie_id"], "lab_datetime",
+                           "start_datetime", "stop_datetime")
+    reached = during.groupBy(*keys).agg(
+        F.count_distinct("event_id").alias("samples"),
+        F.min(F.when(F.col("lab_result").between(low, high), F.col("lab_datetime"))).alias("target_datetime"))
+    begun = F.col("rate_start") <= F.col("target_datetime")
+    rates = (reached.join(segments.select(*keys, "rate_start", "med_rate", "segment_seq"), keys)
+             .groupBy(*keys, "samples", "target_datetime")
+             .agg(F.max_by(F.when(begun, F.col("med_rate")), F.when(begun, F.col("segment_seq"))).alias("target_rate")))
+    return infusions.join(rates, keys, "left").select(
+        *keys, "start_datetime", "stop_datetime", F.coalesce("samples", F.lit(0)).alias("samples"), "target_datetime",
+        elapsed("start_datetime", "target_datetime", "hours").alias("hours"), "target_rate")

@@ -31,6 +31,17 @@ EXPOSURE_LABS = ["creatinine lvl", "hgb", "platelet", "inr"]
 #: Intensive-care units.
 ICU_UNITS = ["MICU", "CVICU"]
 
+#: Range of the activated partial thromboplastin time (seconds) that heparin aims at.
+HEPARIN_TARGET = (60.0, 100.0)
+
+#: Encounter extracts and their time column, if they have one.
+EVENT_TIMES = {
+    "diagnoses": None, "lab_results": "lab_datetime", "infusion_rates": "med_datetime", "scheduled_doses": "med_datetime",
+    "unit_transfers": "arrive_datetime", "service_transfers": "start_datetime", "vent_events": "vent_datetime",
+    "warfarin_notes": "warfarin_datetime", "home_medications": None, "blood_products": "blood_datetime",
+    "surgeries": "surg_start_datetime", "vital_signs": "vital_datetime",
+}
+
 #: When follow-up after a first admission ends for everyone.
 FOLLOW_UP_END = datetime(2018, 12, 31)
 

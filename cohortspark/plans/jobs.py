@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.time import elapsed
-from cohortspark.operators import batching, codes, cohort, episodes, measures, models, notes, severity, survival
+from cohortspark.operators import audit, batching, codes, cohort, episodes, followup, measures, models, notes, severity, survival
 from cohortspark.operators import stats as S
 from cohortspark.operators.series import interval_join
 from cohortspark.plans import definitions as defs
@@ -141,16 +141,102 @@ def cohort_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.compare_groups(table, studies.NUMERIC_VARIABLES, studies.CATEGORICAL_VARIABLES)
 
 
+def _transfused(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters that were given red cells."""
+    blood = read_table(spark, tables_dir, "blood_products")
+    return blood.filter(F.col("blood_prod").contains("RBC")).select("pie_id").distinct()
+
+
 def transfusion_outcome_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters with a red-cell transfusion against the others on demographics
     and length of stay, with named tests for age, weight and length of stay."""
-    given = read_table(spark, tables_dir, "blood_products").filter(F.col("blood_prod").contains("RBC")).select("pie_id").distinct()
+    given = _transfused(spark, tables_dir)
     visits = (read_table(spark, tables_dir, "visits").join(given.withColumn("_given", F.lit("transfused")), "pie_id", "left")
               .fillna("not_transfused", ["_given"]))
     return S.compare_groups(studies.visit_analysis_table(visits, "_given"), studies.NUMERIC_VARIABLES, studies.CATEGORICAL_VARIABLES,
                             tests={"age": "welch_t", "weight_kg": "pooled_t", "los_days": "rank_sum"})
 
 
+def transfusion_weighted_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-hospital death with and without red cells after weighting both groups to
+    alike patients, with the balance of every covariate before and after."""
+    given = _transfused(spark, tables_dir).withColumn("_given", F.lit(True))
+    visits = read_table(spark, tables_dir, "visits").join(given, "pie_id", "left").select(
+        F.coalesce("_given", F.lit(False)).alias("transfused"), (F.col("disposition") == "Expired").alias("died"),
+        "age", "weight_kg", "sex", "facility")
+    rows = materialize(visits, "transfusion_weighted_mortality")
+    return models.weighted_comparison(rows, "transfused", "died", ["age", "weight_kg"], ["sex", "facility"]).withColumnsRenamed(
+        {"outcome_treated": "death_transfused", "outcome_others": "death_others"})
+
+
+def heparin_time_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every heparin infusion, the hours to the first clotting time in the
+    target range and the rate then. Writes segments, infusions and the result."""
+    job = "heparin_time_to_target"
+    rates = _exposure_infusions(spark, tables_dir).filter(F.col("med") == "heparin")
+    segments = write_table(episodes.infusion_segments(rates), job, "segments")
+    infusions = write_table(measures.infusion_summary(segments), job, "infusions")
+    samples = studies.lab_series(spark, tables_dir, ["aptt"])
+    return write_table(measures.time_to_target(infusions, segments, samples, *defs.HEPARIN_TARGET), job, "targets")
+
+
+def ventilator_free_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days alive and off the ventilator in the 28 days after each person's first
+    ventilation, over all of their encounters."""
+    persons = read_table(spark, tables_dir, "visits").select("pie_id", "person_id").distinct()
+    ventilated = materialize(studies.vent_episodes(spark, tables_dir).join(persons, "pie_id"), "ventilated")
+    out = followup.event_free_days(ventilated, read_table(spark, tables_dir, "deaths"))
+    return write_table(out.withColumnRenamed("covered", "vent_days"), "ventilator_free_days", "days")
+
+
+def medication_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every drug of every encounter at home, in hospital and at discharge,
+    written as one table."""
+    tables = (read_table(spark, tables_dir, t) for t in ("home_medications", "scheduled_doses", "infusion_rates"))
+    return write_table(cohort.reconcile_medications(*tables), "medication_reconciliation", "drugs")
+
+
+def cohort_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Select first inpatient encounters with an anticoagulant and report what each
+    step leaves. Writes the table ``cohort`` and, beside it, the report ``steps``."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name)
+
+    drugs = codes.meds_in_classes(t("drug_classes"), ["anticoagulants"]).select(F.col("med_name").alias("med"))
+    given = cohort.drugs_given(t("scheduled_doses"), t("infusion_rates")).join(drugs, "med", "left_semi").select("pie_id").distinct()
+    marked = (t("visits").select("pie_id", "person_id", "visit_type", "admit_datetime", "discharge_datetime").distinct()
+              .join(studies.pregnancy_screen(spark, tables_dir).distinct().withColumn("_pregnant", F.lit(True)), "pie_id", "left")
+              .join(given.withColumn("_given", F.lit(True)), "pie_id", "left"))
+    passed = materialize(cohort.steps_passed(marked, [
+        F.lit(True), F.col("visit_type") == "Inpatient", F.col("discharge_datetime").isNotNull(), F.col("_pregnant").isNull(),
+        F.col("_given")]), "cohort_attrition")
+    by_time = F.struct(F.col("admit_datetime").isNull(), "admit_datetime", "pie_id")
+    first = (passed.filter("passed = 5").groupBy("person_id").agg(F.min_by("pie_id", by_time).alias("pie_id"))
+             .select("pie_id", F.lit(6).alias("_first")))
+    passed = passed.join(first, "pie_id", "left").withColumn("passed", F.coalesce("_first", "passed"))
+    names = ["all", "inpatient", "discharged", "not_pregnant", "anticoagulated", "first_encounter"]
+    selected = passed.filter("passed = 6").select("pie_id", "person_id", "admit_datetime", "discharge_datetime")
+    return write_tables("cohort_attrition", {"cohort": selected, "steps": cohort.attrition(passed, names)})["steps"]
+
+
+def comorbidity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease categories found in the same persons, against chance, for every
+    pair; written as one table."""
+    dictionary = read_table(spark, tables_dir, "code_dictionary").filter(~F.col("is_procedure"))
+    persons = materialize(cohort.categories_of_persons(read_table(spark, tables_dir, "diagnoses"), dictionary,
+                                                       read_table(spark, tables_dir, "visits")), "comorbidity_pairs")
+    return write_table(cohort.category_pairs(persons), "comorbidity_pairs", "pairs")
+
+
+def extract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit every encounter extract before a study: repeated rows, unknown
+    encounters, missing times and rows charted outside the stay."""
+    visits = read_table(spark, tables_dir, "visits")
+    rows = [audit.audit_events(read_table(spark, tables_dir, name), visits, time).select(F.lit(name).alias("table_name"), "*")
+            for name, time in defs.EVENT_TIMES.items()]
+    return write_table(reduce(DataFrame.unionByName, rows), "extract_audit", "tables")
+
+
 def survival_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person followed from their first admission to death or the end of
     2018: ``group`` (``hf`` if that encounter is flagged with heart failure, else
