@@ -115,3 +115,13 @@ def test_blood_products_keep_what_stands_before_the_name(spark):
              "Platelet Apheresis": "platelet", "Albumin": "Albumin"}
     df = spark.createDataFrame([(k, k) for k in cases], "raw string, blood_prod string")
     assert {r.raw: r.blood_prod for r in layout("blood").clean(df).collect()} == cases
+
+
+def test_drug_names_are_found_as_text_or_as_patterns(spark):
+    from cohortspark.operators.codes import classes_of_meds
+    drugs = [("a", "Insulin (regular)"), ("b", "heparin"), ("c", "heparin-lock"), ("d", "caf\u00c9"), ("e", "aspirin")]
+    drugs = spark.createDataFrame(drugs, "med_class string, med_name string")
+    for names, want in [(["HEPARIN", "heparin", None], "bc"), (["n-l"], "c"), (["in$"], "be"), (["(reg"[1:]], "a"), (["INSULIN .reg"], "a"),
+                        (["caf\u00c9"], "d"), (["heparins"], ""), ([""], "abcde")]:
+        given = spark.createDataFrame([(n,) for n in names], "med string")
+        assert "".join(sorted(r.med_class for r in classes_of_meds(drugs, given).collect())) == want, names

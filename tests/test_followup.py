@@ -32,3 +32,13 @@ def test_first_drug_after_surgery_with_ties(spark):
     drugs = spark.createDataFrame([("heparin",)], "med_name string")
     found = {r.surgery: r.hours for r in followup.first_drug_after_surgery(surgeries, doses, rates, drugs).collect()}
     assert found == {"hip": 0.0, "knee": 2.0}
+
+
+def test_free_days_count_overlaps_once(spark):
+    day = 24
+    episodes = [("p", at(0), at(2 * day)), ("p", at(day), at(3 * day)), ("p", at(day), at(3 * day)), ("p", at(27 * day), at(40 * day)),
+                ("p", at(30 * day), at(31 * day)), ("q", at(0), None), ("r", at(0), at(0)), ("s", at(5), at(5 + day)), ("t", at(0), at(day))]
+    episodes = spark.createDataFrame(episodes, "person_id string, start_datetime timestamp, stop_datetime timestamp")
+    deaths = spark.createDataFrame([("s", at(5 + 28 * day)), ("s", None), ("t", at(28 * day + 1)), ("u", at(0))], "person_id string, death_datetime timestamp")
+    found = {r.person_id: (r.covered, r.died, r.free_days) for r in followup.event_free_days(episodes, deaths).collect()}
+    assert found == {"p": (4, False, 24), "q": (28, False, 0), "r": (0, False, 28), "s": (1, True, 0), "t": (1, False, 27)}

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortspark.operators.measures import (clean_labs, lab_changes, lab_runtime, lab_summary,
-                                            renal_function, time_in_range, trailing_count)
+                                            renal_function, time_in_range, time_to_target, trailing_count)
 from tests.helpers import at
 
 LAB_SCHEMA = "pie_id string, lab_datetime timestamp, lab string, lab_result string, event_id long"
@@ -51,3 +51,14 @@ def test_renal_function_examples(spark):
     df = spark.createDataFrame(rows, "age int, sex string, scr double, weight_kg double, height_cm double")
     got = [(round(r.lean_bw, 2), None if r.crcl is None else round(r.crcl, 2)) for r in renal_function(df).collect()]
     assert got == [(71.98, 71.98), (53.26, 42.5), (66.26, 66.26), (71.98, None), (71.98, None)]
+
+
+def test_time_to_target_takes_the_rate_at_that_time(spark):
+    infusions = spark.createDataFrame([("a", 1, at(0), at(20)), ("a", 2, at(60), at(70)), ("b", 1, at(0), at(5))],
+                                      "pie_id string, drip_count int, start_datetime timestamp, stop_datetime timestamp")
+    segments = spark.createDataFrame([("a", 1, at(0), 900.0, 1), ("a", 1, at(6), 1100.0, 2), ("a", 1, at(12), 1000.0, 3), ("a", 2, at(60), 800.0, 4)],
+                                     "pie_id string, drip_count int, rate_start timestamp, med_rate double, segment_seq int")
+    samples = [(0, 30.0, 1), (6, 60.0, 2), (6, 60.0, 2), (20, 100.0, 3), (21, 70.0, 4), (60, 101.0, 5), (61, None, 6)]
+    samples = spark.createDataFrame([("a", at(h), v, i) for h, v, i in samples], "pie_id string, lab_datetime timestamp, lab_result double, event_id long")
+    found = {(r.pie_id, r.drip_count): (r.samples, r.hours, r.target_rate) for r in time_to_target(infusions, segments, samples, 60, 100).collect()}
+    assert found == {("a", 1): (3, 6.0, 1100.0), ("a", 2): (1, None, None), ("b", 1): (0, None, None)}

@@ -27,6 +27,8 @@ def test_plan_shape(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+    # only names that are real patterns are compared with every drug
+    assert plan.count("NestedLoopJoin") == (name == "classes_of_meds")
     assert not UNPARTITIONED_WINDOW.search(plan), "window without partition keys"
 
 
