@@ -113,16 +113,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
         possible = possible | maybe(F.col(f"seed{m}"))
     hits = (_single(doc_seeds.filter(possible), "doc_id")
             .join(item_seeds.withColumnRenamed("at", "item_at"), "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct())
+            .groupBy("doc_id", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("places")))
 
-    def equal_words(words: Column) -> Column:
-        return F.transform("item", lambda w, i: F.when(F.get(words, F.col("doc_word") + i) == w, 1).otherwise(0))
+    def aligned(words: Column) -> Column:
+        return F.transform("places", lambda place: F.struct(place.alias("doc_word"), F.transform(
+            "item", lambda w, i: F.when(F.get(words, place + i) == w, 1).otherwise(0)).alias("equal")))
 
-    length = F.least(F.size("item"), F.lit(STRETCH))
+    # a text is split into words once for all places of an item, of which there are at most as many as words
     found = (hits.join(docs, "doc_id").join(items, "item_id")
-             .select("doc_id", "item_id", "doc_word", _let(word_hashes(F.col("text")), equal_words).alias("equal"),
-                     length.alias("length"), F.size("item").alias("item_words"))
-             .distinct())
+             .select("doc_id", "item_id", F.size("item").alias("item_words"), F.least(F.size("item"), F.lit(STRETCH)).alias("length"),
+                     F.inline(_let(word_hashes(F.col("text")), aligned))))
 
     def best(equal: Column) -> Column:
         return F.array_max(F.transform(
@@ -131,5 +131,5 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     return (found.filter(_let(F.col("equal"), best) >= F.col("length") - F.floor(F.col("length") * MISMATCHES / STRETCH))
             .select("doc_id", "item_id", "doc_word",
-                    F.aggregate("equal", F.lit(0), lambda a, x: a + x).alias("matched_words"), "item_words")
+                    F.aggregate("equal", F.lit(0), lambda a, x: a + x).alias("matched_words"), "item_words").distinct()
             .unionByName(exact))

@@ -33,6 +33,8 @@ ORDERS, COUNTED_SHARE = 2, 0.25
 #: An n-gram of more documents in one task counts as common everywhere.
 COMMON_IN_TASK = 64
 _COMMON = 1 << 40
+#: Tasks' worth of parts that the copies of one text are dealt to.
+COPY_PARTS = 16
 #: Documents of a group that are compared with as many others at once.
 BLOCK = 250
 #: Columns of the comparison matrix at once.
@@ -240,8 +242,11 @@ def similar_documents(documents: DataFrame, work: Workspace, size: int = 5, perc
     """
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = work.table(_sets(texts, size), "sets")
-    firsts = sets.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    named = work.table(sets.join(firsts, "digest", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "named")
+    # the copies of one text are spread over tasks, each of which is told the first
+    firsts = (sets.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last").select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")))
+    parted = sets.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
+    named = work.table(parted.join(firsts, ["digest", "part"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "named")
     copies = named.filter("first != doc_id or n_shingles = 0").select("doc_id").distinct()
     distinct = texts.join(copies, "doc_id", "left_anti")
     prefixes = work.table(_prefixes(distinct, size, percent), "prefixes")

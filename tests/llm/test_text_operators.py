@@ -218,6 +218,14 @@ def test_masks_hit_every_stretch_with_permitted_replacements():
         assert all(any(seed.isdisjoint(places) for seed in seeds) for places in itertools.combinations(range(length), replaced))
 
 
+def test_a_repeated_word_is_found_at_every_place(spark):
+    docs = spark.createDataFrame([(1, "buy " * 3000), (2, "sell " * 3000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "buy " * 20)], "item_id long, text string")
+    found = {r.doc_word: r.matched_words for r in decontamination.find_passages(docs, items).collect()}
+    # at least 13 of 16 aligned words are equal, also where the item sticks out by up to 7
+    assert found == {at: min(20, 20 + at, 3000 - at) for at in range(-7, 3000 - 13 + 1)}
+
+
 def test_short_and_unspaced_passages_are_found(spark):
     docs = [(1, "He said: what is the capital of Peru? Lima."), (2, "What is the capital of Chile"), (3, "老师说今天天气很好我们走吧"),
             (4, "the capital"), (5, "因为昨天晚上下了大雪所以学校今天不上课"), (6, None), (1, "He said: what is the capital of Peru? Lima.")]
