@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators.measures import (clean_labs, lab_changes, lab_runtime, lab_summary,
                                             renal_function, time_in_range, time_to_target, trailing_count)
+from cohortspark.operators.series import trapezoid
 from tests.helpers import at
 
 LAB_SCHEMA = "pie_id string, lab_datetime timestamp, lab string, lab_result string, event_id long"
@@ -62,3 +63,17 @@ def test_time_to_target_takes_the_rate_at_that_time(spark):
     samples = spark.createDataFrame([("a", at(h), v, i) for h, v, i in samples], "pie_id string, lab_datetime timestamp, lab_result double, event_id long")
     found = {(r.pie_id, r.drip_count): (r.samples, r.hours, r.target_rate) for r in time_to_target(infusions, segments, samples, 60, 100).collect()}
     assert found == {("a", 1): (3, 6.0, 1100.0), ("a", 2): (1, None, None), ("b", 1): (0, None, None)}
+
+
+def test_summary_of_a_series_over_many_months_shuffles_samples_once_for_the_area(spark):
+    # made-up results, some missing, two at one time, with gaps of several months
+    points = [(0, 4.0), (0, 6.0), (30, None), (700, 8.0), (730, None), (3000, 2.0), (3001, 3.0), (9000, 1.0)]
+    rows = [(k, at(t), "hgb", v, float(t)) for k in ("a", None) for t, v in points] + [("b", at(5), "hgb", 1.0, 0.0), ("c", at(0), "hgb", None, 0.0), ("c", at(9), "hgb", 1.0, 9.0)]
+    rows = spark.createDataFrame(rows, "pie_id string, lab_datetime timestamp, lab string, lab_result double, run_time double")
+    got = {r.pie_id: (r.auc, r.median_result) for r in lab_summary(rows).collect()}
+    curve = [(0, 5.0), (700, 8.0), (3000, 2.0), (3001, 3.0), (9000, 1.0)]
+    area = sum((x - px) * (y + py) / 2 for (px, py), (x, y) in zip(curve, curve[1:]))
+    assert got == {"a": (area, 3.5), None: (area, 3.5), "b": (None, 1.0), "c": (None, 1.0)}
+    plan = trapezoid(rows, ["pie_id", "lab"], "run_time", "lab_result")._jdf.queryExecution().sparkPlan().toString()
+    executed = trapezoid(rows, ["pie_id", "lab"], "run_time", "lab_result")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and executed.count("Exchange hashpartitioning") == 2
