@@ -5,16 +5,17 @@ were taken, so a restarted job resumes where it stopped and never takes a
 file twice. Each micro-batch is parsed with the labs layout, made distinct,
 and appended without the rows already in the table, so a batch replayed
 after a failure adds nothing twice and the table stays one row per distinct
-parsed row across all files. The table is partitioned by result day, and a
-batch compares itself only with the days it touches. The table keeps the lab name as charted; read
-it with :func:`read_lab_table` for lower-cased names.
+parsed row across all files. The table is partitioned by result day; only rows of
+days that it has already are compared with it. The table keeps the lab name as
+charted; read it with :func:`read_lab_table` for lower-cased names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,6 +31,10 @@ KEY = ["pie_id", "lab_datetime", "lab", "lab_result"]
 
 #: Partition column of the ingested table: the day of the result time.
 DAY = "lab_date"
+#: Name of the partition of rows without a time.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+#: Tasks, and so files, that the rows of a day in one batch are dealt to at most.
+DAY_PARTS = 4
 
 
 def _parse(batch: DataFrame) -> DataFrame:
@@ -41,24 +46,26 @@ def _parse(batch: DataFrame) -> DataFrame:
         if kind == "ts":
             v = F.try_to_timestamp(v, F.lit(TIME_FORMAT))
         cols.append(v.alias(c))
-    return batch.select(*cols).distinct()
+    return _by_day(batch.select(*cols).withColumn(DAY, F.to_date("lab_datetime")))
 
 
-def _days_of(rows: DataFrame):
-    """Filter on the table's day partitions that a batch touches.
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Distinct rows, dealt to tasks by day, so that a day is written as a few files
+    and not as one by every task. A day of any size has several tasks."""
+    parts = rows.withColumn("_part", F.pmod(F.hash(*KEY), F.lit(DAY_PARTS))).repartition(DAY, "_part")
+    return parts.distinct().drop("_part")
 
-    A batch holds the files of a few days, so the set is small; the
-    already-written rows are read only from those partitions instead of the
-    whole, ever-growing table.
-    """
-    days = [r[0] for r in rows.select(DAY).distinct().collect()]
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(*known) if known else F.lit(False)
-    return cond | F.col(DAY).isNull() if None in days else cond
+
+def _written_days(spark: SparkSession, table_dir: str) -> set[date | None]:
+    """The days that the table has rows of; None stands for missing times."""
+    names = [name.split("=", 1)[1] for name, _, is_dir in list_entries(spark, table_dir) if is_dir and name.startswith(f"{DAY}=")]
+    return {None if name == NO_DAY else date.fromisoformat(name) for name in names}
 
 
-def _table_exists(spark: SparkSession, table_dir: str) -> bool:
-    return any(name.startswith(f"{DAY}=") for name, _, is_dir in list_entries(spark, table_dir) if is_dir)
+def _in_days(days: set[date | None]) -> Column:
+    """Whether a row is of one of ``days``; never NULL."""
+    known = F.coalesce(F.col(DAY).isin(*[d for d in days if d is not None]), F.lit(False))
+    return known | F.col(DAY).isNull() if None in days else known
 
 
 def ingest_lab_files(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -77,12 +84,15 @@ def ingest_lab_files(spark: SparkSession, source_dir: str, table_dir: str, check
               .csv(source_dir))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = parsed = _parse(batch).withColumn(DAY, F.to_date("lab_datetime")).persist()
+        rows = parsed = _parse(batch).persist()
         try:
-            if _table_exists(spark, table_dir):
-                written = spark.read.parquet(table_dir).filter(_days_of(rows))
-                cond = [rows[c].eqNullSafe(written[c]) for c in [DAY, *KEY]]
-                rows = rows.join(written, cond, "left_anti")
+            written_days = _written_days(spark, table_dir)
+            again = written_days & {r[0] for r in parsed.select(DAY).distinct().collect()} if written_days else set()
+            if again:
+                written = spark.read.schema(parsed.schema).parquet(table_dir).filter(_in_days(again))
+                known = parsed.filter(_in_days(again))
+                cond = [known[c].eqNullSafe(written[c]) for c in [DAY, *KEY]]
+                rows = parsed.filter(~_in_days(again)).unionByName(_by_day(known.join(written, cond, "left_anti")))
             rows.write.mode("append").partitionBy(DAY).parquet(table_dir)
         finally:
             parsed.unpersist()

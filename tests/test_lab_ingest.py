@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from cohortspark.streaming.lab_ingest import LAB_FILE_HEADERS, ingest_lab_files, read_lab_table
+from cohortspark.streaming.lab_ingest import DAY_PARTS, LAB_FILE_HEADERS, ingest_lab_files, read_lab_table
 
 HEADER = ",".join(f'"{h}"' for h in LAB_FILE_HEADERS)
 
@@ -40,3 +40,24 @@ def test_waves_replays_and_missing_times(spark):
                    ("e2", "2020-01-02 23:59:59", "inr", "2.0"),
                    ("e2", "2020-01-03 00:00:00", "inr", "2.2"),
                    ("e2", "None", "inr", "1.4")]
+
+
+def test_a_day_is_written_as_few_files(spark):
+    # made-up results of three days in one file each; results of a day arrive twice
+    base = tempfile.mkdtemp(prefix="cohortspark-ingest-")
+    source, table, checkpoint = (os.path.join(base, d) for d in ("arrivals", "table", "checkpoint"))
+    os.makedirs(source)
+    days = {d: [(f"e{i}", f"2020/1/{d} {i % 24}:00:00", "INR", str(i), str(i)) for i in range(400)] for d in (1, 2, 3)}
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        _write(source, "labs_1.csv", days[1])
+        _write(source, "labs_2.csv", days[2])
+        ingest_lab_files(spark, source, table, checkpoint)
+        files = [f for d in os.listdir(table) if d.startswith("lab_date=") for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")]
+        _write(source, "labs_3.csv", days[2][:200] + [("new", "2020/1/2 5:00:00", "INR", "1", "1")] + days[3])
+        ingest_lab_files(spark, source, table, checkpoint)
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len(files) <= 2 * DAY_PARTS
+    assert read_lab_table(spark, table).count() == read_lab_table(spark, table).distinct().count() == 1201
