@@ -103,11 +103,11 @@ def training_sequences(documents: DataFrame, work: Workspace, tokenizers: str |
     """As :func:`pack_documents`, with the ids of every piece: those of one
     ``sequence_id``, in the order of ``offset``, are a training sequence."""
     path = _tokenizer(tokenizers, "word_bpe_49k.json")
-    pieces = work.table(packing.token_pieces(documents, path, end_id=1, with_ids=True), "pieces")
-    # places are found without the ids; rows that repeat a document are alike, so any may take any place
+    pieces = packing.token_pieces(documents, path, end_id=1, with_ids=True)
+    pieces = work.table(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # places are found without the ids; these then move once and are neither sorted nor held
     places = packing.pack(pieces.drop("ids"))
-    ids = pieces.select("doc_id", "piece", "ids").dropDuplicates(["doc_id", "piece"])
-    return places.join(ids, ["doc_id", "piece"])
+    return places.hint("shuffle_hash").join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE_LENGTH) -> list[
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of ``PIECE_SCHEMA``.
+    """Add ``sequence_id`` and ``offset`` to pieces of ``PIECE_SCHEMA``; further
+    columns pass through.
 
     ``pieces`` is a written table: it is read for the counts and again for the
     ranks. An empty table stays empty.
@@ -117,4 +118,4 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
                                             pa.array(row[:, 4] + turn % row[:, 2] * length)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return ranked.mapInArrow(place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
+    return ranked.mapInArrow(place, ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long"))

@@ -67,6 +67,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
     """Cut batches into runs of rows of about ``max_bytes`` of text.
 
     Yields the rows, their bytes and their offsets. A longer text comes alone.
+    After the last one, buffers that Arrow keeps for reuse are freed: a worker may
+    stay idle for long.
     """
     for batch in batches:
         data, offsets = string_bytes(batch.column(column))
@@ -77,6 +79,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             yield (batch.slice(row, end - row), data[offsets[row]:offsets[end]],
                    offsets[row:end + 1] - offsets[row])
             row = end
+        del batch, data, offsets
+    pa.default_memory_pool().release_unused()
 
 
 def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ Texts where the split depends on more than one word are encoded whole.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 
@@ -42,11 +41,9 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as file:
-            parts = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
-        self.keeps_space = parts["normalizer"] is None
-        odd = [re.escape(t["content"]) for t in parts["added_tokens"]] + [r"[\x00\x01]"]
+        self.keeps_space = self.tokenizer.normalizer is None
+        odd = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()] + [r"[\x00\x01]"]
         self.odd_text = "|".join(odd + [_SPACE * 2] * self.keeps_space)
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}

@@ -5,9 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cohortspark.session import Workspace
 
 #: Columns with names that stages use for their own values.
 SCHEMA = "doc_id long, text string, n_chars long, kept string, removed int, scored_text string, quality_score double"
@@ -56,6 +59,26 @@ def test_sequences_hold_their_ids(spark):
     assert sum(r.length for r in rows) == 3 + 9000 + 3
 
 
+def test_ids_are_joined_to_their_own_rows_without_sorting_them(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (1, "others"), (2, "word")], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortAggregate" not in plan
+    rows = packed.collect()
+    assert len(rows) == 3
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("words "), 1000).alias("text"))
+    found = [r.size for r in Workspace(spark, "test").table(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) >= 3000 * 6000 and max(found) < 5 << 20
+
+
 def test_good_quality_keeps_all_columns(spark, scratch):
     rng = random.Random(4)
     words = ["".join(rng.choices("aeiourstln", k=rng.randint(2, 8))) for _ in range(300)]
